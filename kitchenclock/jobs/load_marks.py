@@ -1,0 +1,42 @@
+"""Remembering how far into the feeds a table has got.
+
+The mark is the greatest loaded_at taken in, in microseconds. It is kept in the tag of the very commit that holds the
+rows, so rows and progress cannot get out of step. Feeds must only grow, by rows with later loaded_at.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kitchenclock.sources.inputs import Feeds
+from kitchenclock.sources.versioned import VersionedTable
+
+TAG_PREFIX = "loaded_"
+
+
+def mark_tag(mark: int) -> str:
+    return f"{TAG_PREFIX}{mark}"
+
+
+def marks_after(table: VersionedTable, after: int | None) -> list[int]:
+    """The table's marks that lie past the given one, oldest first."""
+    marks = {int(commit.tag.removeprefix(TAG_PREFIX)) for commit in table.commits()}
+    return sorted(mark for mark in marks if after is None or mark > after)
+
+
+def last_mark(table: VersionedTable) -> int | None:
+    return max(marks_after(table, None), default=None)
+
+
+def loaded_between(feeds: Feeds, after: int | None, up_to: int | None = None) -> Feeds:
+    """The feed rows past one mark and not past another. The bounds reach the scan."""
+    if after is not None:
+        feeds = feeds.where(F.col("loaded_at") > F.timestamp_micros(F.lit(after)))
+    if up_to is not None:
+        feeds = feeds.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(up_to)))
+    return feeds
+
+
+def load_times(feeds: Feeds) -> DataFrame:
+    """loaded_at of every row of both feeds, and the same as ``mark``."""
+    times = feeds.rule.select("loaded_at").unionByName(feeds.menu.select("loaded_at"))
+    return times.withColumn("mark", F.unix_micros("loaded_at"))
