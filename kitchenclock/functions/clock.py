@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kitchenclock.functions.evaluation import takes_names
 from kitchenclock.functions.payload import scalar_text
 
 # The weekdays in the order of the menu feed's day flags.
@@ -16,6 +17,7 @@ VALID_CLOCK = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]\z"
 CLOCK_LENGTH = len("HH:MM")
 
 
+@takes_names
 def weekday_name(index: Column) -> Column:
     """'monday' to 'sunday' for 0 to 6, else null."""
     return F.get(F.lit(list(WEEKDAYS)), index)
@@ -32,6 +34,7 @@ def truncate_clock(time: Column) -> Column:
     return F.substring(time, 1, CLOCK_LENGTH)
 
 
+@takes_names
 def clock_columns(opening: Column, closing: Column) -> list[Column]:
     """open_time and close_time for two raw JSON times, each cut to five characters."""
     return [
@@ -44,6 +47,7 @@ def is_valid_clock(clock: Column) -> Column:
     return clock.rlike(VALID_CLOCK)
 
 
+@takes_names
 def parse_clock(clock: Column) -> Column:
     """Minutes since midnight, or null if the text is no valid clock."""
     hour = F.substring_index(clock, ":", 1).try_cast("int")
@@ -56,11 +60,13 @@ def format_clock(minutes: Column) -> Column:
     return F.format_string("%02d:%02d", F.floor(minutes / 60), minutes % 60)
 
 
+@takes_names
 def clock_diff_minutes(clock: Column, other: Column) -> Column:
     """The first clock minus the second on one and the same date: '23:59' minus '00:00' is 1439."""
     return parse_clock(clock) - parse_clock(other)
 
 
+@takes_names
 def clock_gap_minutes(clock: Column, other: Column) -> Column:
     """The size of ``clock_diff_minutes``."""
     return F.abs(clock_diff_minutes(clock, other))

@@ -17,15 +17,15 @@ UNKNOWN = "Unknown"
 
 
 class Times(NamedTuple):
-    """The opening and closing time of a window, as clock text."""
+    """The names of the columns that hold a window's opening and closing time as clock text."""
 
-    open: Column
-    close: Column
+    open: str
+    close: str
 
     @classmethod
     def of(cls, feed: str) -> "Times":
         """The report's time columns for the feed 'rule' or 'menu'."""
-        return cls(F.col(f"{feed}_open_time"), F.col(f"{feed}_close_time"))
+        return cls(f"{feed}_open_time", f"{feed}_close_time")
 
 
 def near_label(tolerance_minutes: int = DEFAULT_TOLERANCE_MINUTES) -> str:
@@ -37,7 +37,7 @@ def near_label(tolerance_minutes: int = DEFAULT_TOLERANCE_MINUTES) -> str:
 
 def hours_equal(rule: Times, menu: Times) -> Column:
     """Whether both ends are equal as text; null if a missing time leaves that open."""
-    return (rule.open == menu.open) & (rule.close == menu.close)
+    return (F.col(rule.open) == F.col(menu.open)) & (F.col(rule.close) == F.col(menu.close))
 
 
 def hours_differ(rule: Times, menu: Times) -> Column:

@@ -10,8 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kitchenclock.functions.clock import WEEKDAYS, clock_columns, weekday_name
+from kitchenclock.functions.evaluation import takes_names
 from kitchenclock.functions.payload import Document, flatten_present, is_truthy
-from kitchenclock.functions.schedule import build_schedule, pack_times
+from kitchenclock.functions.schedule import build_schedule
 
 # Only these members are decoded; the dishes, which make up most of a response, are stepped over.
 BLOCK_TYPE = "struct<startTime:variant,endTime:variant,daysBitArray:array<variant>>"
@@ -19,6 +20,7 @@ MENU_TYPE = f"struct<sections:array<struct<regularHours:array<{BLOCK_TYPE}>>>>"
 TITLED_MENU_TYPE = f"struct<sections:array<struct<title:variant,regularHours:array<{BLOCK_TYPE}>>>>"
 
 
+@takes_names
 def is_usable(response: Document) -> Column:
     """Whether the platform answered with its menus, even none, and not with an error."""
     container = response.at("data", "menus")
@@ -40,6 +42,7 @@ def keyed_menus(response: Document) -> Column:
     return F.coalesce(F.map_entries(container.get(f"map<string,{TITLED_MENU_TYPE}>")), by_position)
 
 
+@takes_names
 def hour_blocks(response: Document) -> Column:
     """Every hour block of every section of every menu. Missing or wrongly typed containers are skipped."""
     sections = flatten_present(menu_values(response)["sections"])
@@ -50,6 +53,7 @@ def has_times(block: Column) -> Column:
     return is_truthy(block["startTime"]) & is_truthy(block["endTime"])
 
 
+@takes_names
 def is_complete(block: Column) -> Column:
     """Whether a block has both times and an array of day flags."""
     return block["daysBitArray"].isNotNull() & has_times(block)
@@ -60,6 +64,7 @@ def active_positions(flags: Column) -> Column:
     return F.array_compact(F.transform(flags, lambda flag, position: F.when(is_truthy(flag), position)))
 
 
+@takes_names
 def windows(blocks: Column) -> Column:
     """An array of hour blocks as an array of (day, open_time, close_time), one per truthy flag of a complete block."""
 
@@ -72,9 +77,8 @@ def windows(blocks: Column) -> Column:
     return flatten_present(F.zip_with(times, positions, on_each_day))
 
 
+@takes_names
 def schedule(blocks: Column) -> Column:
     """The schedule of an array of hour blocks."""
-    return build_schedule(
-        times=F.transform(blocks, lambda block: pack_times(block["startTime"], block["endTime"])),
-        days=F.transform(blocks["daysBitArray"], lambda flags: active_positions(F.slice(flags, 1, len(WEEKDAYS)))),
-    )
+    days = F.transform(blocks["daysBitArray"], lambda flags: active_positions(F.slice(flags, 1, len(WEEKDAYS))))
+    return build_schedule(blocks["startTime"], blocks["endTime"], days)

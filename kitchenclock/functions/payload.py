@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
+from kitchenclock.functions.evaluation import takes_names, with_computed
+
 # The JSON values that count as "off", as Spark writes them. Everything else is truthy, "0" and [] included.
 FALSY_JSON = ("false", "null", "0", "0.0", "-0.0", '""')
 
 # Spark's parser stops after the first value and overlooks any text behind it. Text is therefore parsed as the array
-# [text, END_MARK]: the mark comes second only if the text was exactly one complete value.
-END_MARK = "end-5f0c9e27"
+# [text, {END_MARK: {}}]: the mark comes second only if the text was exactly one complete value.
+END_MARK = "end_5f0c9e27"
 
 # Casts to these types check a node's kind without reading its content.
 ANY_OBJECT = "struct<>"
@@ -52,32 +54,27 @@ class Document:
         return F.col(self.column).isNotNull()
 
 
+def json_text(rows: DataFrame, column: str) -> Column:
+    """A column as JSON text, whether it holds text, a variant or nested Spark types."""
+    is_parsed = isinstance(rows.schema[column].dataType, VariantType | StructType | MapType | ArrayType)
+    return F.to_json(column, {"ignoreNullFields": "false"}) if is_parsed else F.col(column).cast("string")
+
+
 def parse_json_column(rows: DataFrame, column: str) -> tuple[DataFrame, Document]:
-    """Parse a column of JSON text once per row, and return the rows with the place of the result.
+    """Parse a JSON column once per row, unless it is a variant already, and return the rows with the result's place.
 
-    A column that is parsed already, as a variant or as nested Spark types, is accepted too. Text that is not one
-    complete JSON value gives a null document.
+    Text that is not one complete JSON value gives a null document.
     """
-    given_type = rows.schema[column].dataType
-    if isinstance(given_type, VariantType):
+    if isinstance(rows.schema[column].dataType, VariantType):
         return rows, Document(column)
     parsed = f"parsed_{column}"
-    if isinstance(given_type, StructType | MapType | ArrayType):
-        return with_computed(rows, parsed, F.to_variant_object(column)), Document(parsed)
-    wrapped = F.concat(F.lit("["), F.col(column).cast("string"), F.lit(f',"{END_MARK}"]'))
-    complete = F.try_variant_get(parsed, "$[1]", "string") == END_MARK
+    wrapped = F.concat(F.lit("["), json_text(rows, column), F.lit(f',{{"{END_MARK}":{{}}}}]'))
+    is_complete = Document(parsed, "$[1]").at(END_MARK).is_object()
     rows = with_computed(rows, parsed, F.try_parse_json(wrapped))
-    return rows.withColumn(parsed, F.when(complete, F.col(parsed))), Document(parsed, "$[0]")
-
-
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is evaluated exactly once per row.
-
-    The optimiser copies a projected expression into every filter that uses it, but not a generator's output.
-    """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(parsed, F.when(is_complete, F.col(parsed))), Document(parsed, "$[0]")
 
 
+@takes_names
 def is_truthy(node: Column) -> Column:
     """Whether a variant is present and not false, null, zero or the empty string."""
     return ~F.coalesce(F.to_json(node), F.lit("null")).isin(*FALSY_JSON)

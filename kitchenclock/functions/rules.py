@@ -10,8 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kitchenclock.functions.clock import clock_columns, weekday_index
+from kitchenclock.functions.evaluation import takes_names
 from kitchenclock.functions.payload import Document, scalar_text
-from kitchenclock.functions.schedule import build_schedule, pack_times
+from kitchenclock.functions.schedule import build_schedule
 
 DEFAULT_CATALOG = "STANDARD_DELIVERY"
 
@@ -19,11 +20,13 @@ RULE_TYPE = "struct<days_of_week:array<variant>,from:variant,to:variant>"
 CATALOG_TYPE = f"struct<schedule_rules:array<{RULE_TYPE}>>"
 
 
+@takes_names
 def is_usable(response: Document) -> Column:
     """Whether the platform answered with its catalogs, even none, and not with an error."""
     return response.at("availability_by_catalog").is_object()
 
 
+@takes_names
 def catalogs(response: Document) -> Column:
     """A map from each catalog's name to a struct with its schedule_rules."""
     return response.at("availability_by_catalog").get(f"map<string,{CATALOG_TYPE}>")
@@ -45,19 +48,20 @@ def first_day(rule: Column) -> Column:
     return day_text(F.get(rule["days_of_week"], 0))
 
 
+@takes_names
 def window_columns(rule: Column) -> list[Column]:
     """A rule's day, open_time and close_time; null where they are missing or are no scalars."""
     return [first_day(rule).alias("day"), *clock_columns(rule["from"], rule["to"])]
 
 
+@takes_names
 def windows(rules: Column) -> Column:
     """An array of rules as an array of (day, open_time, close_time)."""
     return F.transform(rules, lambda rule: F.struct(*window_columns(rule)))
 
 
+@takes_names
 def schedule(rules: Column) -> Column:
     """The schedule of an array of rules, counting every weekday of each rule."""
-    return build_schedule(
-        times=F.transform(rules, lambda rule: pack_times(rule["from"], rule["to"])),
-        days=F.transform(rules["days_of_week"], lambda days: F.transform(days, lambda d: weekday_index(day_text(d)))),
-    )
+    days = F.transform(rules["days_of_week"], lambda names: F.transform(names, lambda day: weekday_index(day_text(day))))
+    return build_schedule(rules["from"], rules["to"], days)

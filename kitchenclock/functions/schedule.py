@@ -9,21 +9,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kitchenclock.functions.clock import MINUTES_PER_DAY, parse_clock, truncate_clock, weekday_name
+from kitchenclock.functions.evaluation import takes_names
+from kitchenclock.functions.payload import flatten_present
 
 CODES_PER_DAY = MINUTES_PER_DAY * MINUTES_PER_DAY
 
 
-def pack_times(opening: Column, closing: Column) -> Column:
-    """Pack two raw JSON times, or give null unless both start with a valid clock."""
-    open_min, close_min = (parse_clock(truncate_clock(time.try_cast("string"))) for time in (opening, closing))
-    return open_min * MINUTES_PER_DAY + close_min
+def build_schedule(openings: Column, closings: Column, days: Column) -> Column:
+    """The schedule for parallel arrays of raw JSON opening times, closing times and arrays of weekday indexes."""
 
+    def minutes(times: Column) -> Column:
+        return F.transform(F.transform(times, lambda time: truncate_clock(time.try_cast("string"))), parse_clock)
 
-def build_schedule(times: Column, days: Column) -> Column:
-    """The schedule for parallel arrays of ``pack_times`` values and of the weekday indexes each one applies to."""
-    windows = F.zip_with(times, days, lambda packed, indexes: F.transform(indexes, lambda i: i * CODES_PER_DAY + packed))
-    distinct = F.array_distinct(F.flatten(F.array_compact(windows)))
-    return or_empty(F.sort_array(F.array_compact(distinct)))
+    def on_each_day(packed: Column, indexes: Column) -> Column:
+        return F.transform(indexes, lambda index: index * CODES_PER_DAY + packed)
+
+    times = F.zip_with(minutes(openings), minutes(closings), lambda start, end: start * MINUTES_PER_DAY + end)
+    windows = F.array_compact(flatten_present(F.zip_with(times, days, on_each_day)))
+    return or_empty(F.sort_array(F.array_distinct(windows)))
 
 
 def or_empty(schedule: Column) -> Column:
@@ -40,14 +43,17 @@ def week_minute(window: Column) -> Column:
     return (window / MINUTES_PER_DAY).cast("int")
 
 
+@takes_names
 def open_minute(window: Column) -> Column:
     return week_minute(window) % MINUTES_PER_DAY
 
 
+@takes_names
 def close_minute(window: Column) -> Column:
     return window % MINUTES_PER_DAY
 
 
+@takes_names
 def unpack_window(window: Column) -> list[Column]:
     """The columns day, open_min and close_min."""
     return [

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kitchenclock.functions.clock import MINUTES_PER_DAY, MINUTES_PER_WEEK
+from kitchenclock.functions.evaluation import takes_names
 from kitchenclock.functions.schedule import close_minute, or_empty, week_minute
 
 HOURS_PER_WEEK = 7 * 24
@@ -18,11 +19,13 @@ def window_length(window: Column) -> Column:
     return F.pmod(close_minute(window) - week_minute(window) - 1, MINUTES_PER_DAY) + 1
 
 
+@takes_names
 def window_end(window: Column) -> Column:
     """One past the window's last minute; more than 10080 if it runs from Sunday into Monday."""
     return week_minute(window) + window_length(window)
 
 
+@takes_names
 def open_edges(schedule: Column) -> Column:
     """The edges of the minutes that a schedule covers. Sunday night wraps to Monday."""
 
@@ -36,6 +39,7 @@ def open_edges(schedule: Column) -> Column:
     return F.aggregate(schedule, or_empty(F.when(into_monday > 0, F.array(F.lit(0), into_monday))), add_window)
 
 
+@takes_names
 def either_edges(schedule: Column, other: Column) -> Column:
     """The edges of the minutes that either of two possibly missing schedules covers."""
     return open_edges(F.sort_array(F.array_union(or_empty(schedule), or_empty(other))))
@@ -46,6 +50,7 @@ def exclusive_edges(edges: Column, other: Column) -> Column:
     return F.sort_array(F.concat(F.array_except(edges, other), F.array_except(other, edges)))
 
 
+@takes_names
 def as_spans(edges: Column) -> Column:
     """The runs as an array of (start_minute, end_minute)."""
     starts = F.filter(edges, lambda _, position: position % 2 == 0)
@@ -58,6 +63,7 @@ def edge_step(position: Column) -> Column:
     return 1 - 2 * (position % 2)
 
 
+@takes_names
 def total_minutes(edges: Column) -> Column:
     """The size of the set: the alternating sum of its edges."""
     return F.aggregate(edges, F.lit(0), lambda total, edge: edge - total)

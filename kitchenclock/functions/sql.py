@@ -18,9 +18,9 @@ def _scalar_text(node: str) -> str:
 
 _MENUS = f"""
     transform(
-        array(try_parse_json('[' || response || ',"{END_MARK}"]')),
+        array(try_parse_json('[' || response || ',{{"{END_MARK}":{{}}}}]')),
         wrapped -> if(
-            try_variant_get(wrapped, '$[1]', 'string') = '{END_MARK}',
+            try_variant_get(wrapped, '$[1].{END_MARK}', '{ANY_OBJECT}') IS NOT NULL,
             coalesce(
                 map_values(try_variant_get(wrapped, '$[0].data.menus', 'map<string,{MENU_TYPE}>')),
                 try_variant_get(wrapped, '$[0].data.menus', 'array<{MENU_TYPE}>')),

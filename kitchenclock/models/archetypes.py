@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenclock.functions.spans import hourly_profile, open_edges
-from kitchenclock.operators.fetches import LISTING, last_schedules, menu_schedules
+from kitchenclock.operators.fetches import LISTING, current_menu_schedules
 from kitchenclock.sources.storage import materialize, materialize_counted
 from kitchenclock.sources.versioned import VersionedTable
 
@@ -25,8 +25,8 @@ class ScheduleArchetypes:
         Returns each listing's cluster_no and its squared distance to that cluster's mean. Many listings share their
         hours, so k-means runs on the distinct sets of open minutes, weighted by their listings.
         """
-        current = last_schedules(menu_schedules(menu_feed), *LISTING).where(F.size("schedule") > 0)
-        listings, count = materialize_counted(current.select(*LISTING, open_edges(F.col("schedule")).alias("edges")))
+        current = current_menu_schedules(menu_feed).where(F.size("schedule") > 0)
+        listings, count = materialize_counted(current.select(*LISTING, open_edges("schedule").alias("edges")))
         patterns = materialize(
             listings.groupBy("edges")
             .agg(F.count("*").alias("listings"))

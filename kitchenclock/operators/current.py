@@ -11,12 +11,11 @@ from kitchenclock.functions.schedule import close_minute, count_missing, open_mi
 from kitchenclock.operators.fetches import (
     FEED_LISTING,
     LISTING,
+    current_menu_schedules,
     current_schedules,
     fetch_outcomes,
     fetched_schedules,
-    last_schedules,
     latest_fetches,
-    menu_schedules,
     rule_fetches,
     with_listing,
 )
@@ -28,7 +27,7 @@ from kitchenclock.sources.storage import materialize
 def schedule_rows(schedules: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
     """One row per window of the column ``schedule``; with ``keep_empty``, one of nulls for a schedule without any."""
     explode = F.explode_outer if keep_empty else F.explode
-    return schedules.select(*keep, explode("schedule").alias("window")).select(*keep, *unpack_window(F.col("window")))
+    return schedules.select(*keep, explode("schedule").alias("window")).select(*keep, *unpack_window("window"))
 
 
 def clean_hours(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
@@ -102,13 +101,13 @@ def weekly_schedule_grid(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFram
 
 def catalog_agreement(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
     """Compare the current menu schedule with every current rule catalog, to spot hours entered under the wrong one."""
-    menu = last_schedules(menu_schedules(menu_feed), *LISTING).select(*LISTING, "schedule")
+    menu = current_menu_schedules(menu_feed).select(*LISTING, "schedule")
     menu_schedule, catalog_schedule = F.col("schedule"), F.col("catalog_schedule")
     return (
         latest_fetches(rule_fetches(rule_feed), "catalogs")
         .join(menu, list(LISTING))
         .select(*LISTING, "schedule", F.explode("catalogs").alias("catalog", "content"))
-        .withColumn("catalog_schedule", rules.schedule(F.col("content.schedule_rules")))
+        .withColumn("catalog_schedule", rules.schedule("content.schedule_rules"))
         .select(
             *LISTING,
             "catalog",

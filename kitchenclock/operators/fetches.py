@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kitchenclock.functions import menus, rules
 from kitchenclock.functions.aggregates import last_fetch
+from kitchenclock.functions.evaluation import with_computed
 from kitchenclock.functions.schedule import agreement_status
 from kitchenclock.operators.windows import parse_responses, stack_feeds
 
@@ -48,12 +49,12 @@ def menu_fetches(menu_feed: DataFrame) -> DataFrame:
 
 def rule_schedules(rule_feed: DataFrame, *more: str) -> DataFrame:
     """fetch_id, slug, brand, fetched_at, schedule and any further columns of the rule feed's usable, listed rows."""
-    return _schedules(rule_fetches(rule_feed), rules.schedule(F.col("rules")), more)
+    return _schedules(rule_fetches(rule_feed), rules.schedule("rules"), more)
 
 
 def menu_schedules(menu_feed: DataFrame, *more: str) -> DataFrame:
     """fetch_id, slug, brand, fetched_at, schedule and any further columns of the menu feed's usable, listed rows."""
-    return _schedules(menu_fetches(menu_feed), menus.schedule(F.col("blocks")), more)
+    return _schedules(menu_fetches(menu_feed), menus.schedule("blocks"), more)
 
 
 def _schedules(fetches: DataFrame, schedule: Column, more: tuple[str, ...]) -> DataFrame:
@@ -88,9 +89,21 @@ def last_schedules(schedules: DataFrame, *keys: str) -> DataFrame:
     return schedules.groupBy(*keys).agg(last_fetch("schedule").alias("last")).select(*keys, "last.*")
 
 
+def current_rule_schedules(rule_feed: DataFrame) -> DataFrame:
+    """slug, brand, fetched_at, fetch_id and schedule. Only the chosen fetch's rules are turned into a schedule."""
+    latest = latest_fetches(rule_fetches(rule_feed), "rules")
+    return with_computed(latest, "schedule", rules.schedule("rules")).drop("rules")
+
+
+def current_menu_schedules(menu_feed: DataFrame) -> DataFrame:
+    """slug, brand, fetched_at, fetch_id and schedule. Only the chosen fetch's blocks are turned into a schedule."""
+    latest = latest_fetches(menu_fetches(menu_feed), "blocks")
+    return with_computed(latest, "schedule", menus.schedule("blocks")).drop("blocks")
+
+
 def current_schedules(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
     """One row per feed and listing that has a current schedule."""
-    return last_schedules(fetched_schedules(rule_feed, menu_feed), *FEED_LISTING)
+    return stack_feeds(current_rule_schedules(rule_feed), current_menu_schedules(menu_feed))
 
 
 def last_of_each_feed() -> list[Column]:
@@ -110,10 +123,11 @@ def status_columns() -> list[Column]:
 def current_pairs(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
     """One row per listing with its current schedules side by side: ``rule`` and ``menu``, null where it has none.
 
-    This takes a single shuffle, after which any comparison of the two platforms is local to the row.
+    Each feed is shuffled once, and the join reuses that. After it, any comparison of the platforms is local to a row.
     """
-    latest = fetched_schedules(rule_feed, menu_feed).groupBy(*LISTING).agg(*last_of_each_feed())
-    return latest.select(*LISTING, *(F.col(f"{feed}.schedule").alias(feed) for feed in FEEDS))
+    rule = current_rule_schedules(rule_feed).select(*LISTING, F.col("schedule").alias("rule"))
+    menu = current_menu_schedules(menu_feed).select(*LISTING, F.col("schedule").alias("menu"))
+    return rule.join(menu, list(LISTING), "full_outer")
 
 
 def on_both_feeds(pairs: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def hours_change_log(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
             "fetch_id",
             F.col("fetched_at").alias("changed_at"),
             "change_type",
-            *unpack_window(F.col("window")),
+            *unpack_window("window"),
         )
     )
 

@@ -10,20 +10,15 @@ from pyspark.sql import functions as F
 from kitchenclock.functions import spans
 from kitchenclock.functions.aggregates import sum_where
 from kitchenclock.functions.clock import MINUTES_PER_DAY, MINUTES_PER_WEEK
+from kitchenclock.functions.evaluation import with_computed
 from kitchenclock.functions.labels import DEFAULT_TOLERANCE_MINUTES
-from kitchenclock.functions.payload import with_computed
 from kitchenclock.functions.schedule import unpack_window, week_minute
 from kitchenclock.operators.fetches import FEED_LISTING, FEEDS, LISTING, last_of_each_feed, on_both_feeds, per_feed
 
 
 def _with_edges(pairs: DataFrame) -> DataFrame:
     """Add the struct ``edges`` to ``current_pairs``: the minutes open on the rule feed, the menu feed and either."""
-    rule, menu = F.col("rule"), F.col("menu")
-    edges = F.struct(
-        spans.open_edges(rule).alias("rule"),
-        spans.open_edges(menu).alias("menu"),
-        spans.either_edges(rule, menu).alias("either"),
-    )
+    edges = F.struct(*(spans.open_edges(feed).alias(feed) for feed in FEEDS), spans.either_edges(*FEEDS).alias("either"))
     return with_computed(pairs, "edges", edges)
 
 
@@ -34,8 +29,8 @@ def kitchen_metros(kitchens: DataFrame, metros: DataFrame) -> DataFrame:
 
 def weekly_open_spans(schedules: DataFrame) -> DataFrame:
     """Merge the windows of each ``current_schedules`` row into maximal runs, which stop at the week's end."""
-    with_edges = with_computed(schedules, "edges", spans.open_edges(F.col("schedule")))
-    return with_edges.select(*FEED_LISTING, F.inline(spans.as_spans(F.col("edges"))))
+    with_edges = with_computed(schedules, "edges", spans.open_edges("schedule"))
+    return with_edges.select(*FEED_LISTING, F.inline(spans.as_spans("edges")))
 
 
 def open_minutes_overlap(pairs: DataFrame) -> DataFrame:
@@ -64,15 +59,15 @@ def disagreement_spans(pairs: DataFrame) -> DataFrame:
     return (
         _with_edges(pairs.where(F.col("rule") != F.col("menu")))
         .select(*LISTING, per_feed(closed_on("menu"), closed_on("rule")).alias("open_feed", "one_sided"))
-        .select(*LISTING, "open_feed", F.inline(spans.as_spans(F.col("one_sided"))))
+        .select(*LISTING, "open_feed", F.inline(spans.as_spans("one_sided")))
     )
 
 
 def containment_check(pairs: DataFrame, tolerance_minutes: int = DEFAULT_TOLERANCE_MINUTES) -> DataFrame:
     """For each current rule window, count the minutes in which the menu platform shows the listing as closed."""
     window, menu_edges, outside = F.col("window"), F.col("menu_edges"), F.col("outside_minutes")
-    this_week = spans.minutes_between(menu_edges, week_minute(window), spans.window_end(window))
-    next_monday = spans.minutes_between(menu_edges, F.lit(0), spans.window_end(window) - MINUTES_PER_WEEK)
+    this_week = spans.minutes_between(menu_edges, week_minute(window), spans.window_end("window"))
+    next_monday = spans.minutes_between(menu_edges, F.lit(0), spans.window_end("window") - MINUTES_PER_WEEK)
     verdict = (
         F.when(outside.isNull(), "unknown")
         .when(outside == 0, "inside")
@@ -80,10 +75,10 @@ def containment_check(pairs: DataFrame, tolerance_minutes: int = DEFAULT_TOLERAN
         .otherwise("outside")
     )
     return (
-        pairs.withColumn("menu_edges", spans.open_edges(F.col("menu")))
+        pairs.withColumn("menu_edges", spans.open_edges("menu"))
         .select("*", F.explode("rule").alias("window"))
         .withColumn("outside_minutes", spans.window_length(window) - this_week - next_monday)
-        .select(*LISTING, *unpack_window(window), "outside_minutes", verdict.alias("verdict"))
+        .select(*LISTING, *unpack_window("window"), "outside_minutes", verdict.alias("verdict"))
     )
 
 
@@ -98,7 +93,7 @@ def overlapping_windows(schedules: DataFrame) -> DataFrame:
     has_overlap = listed_minutes > spans.total_minutes(spans.open_edges(schedule))
 
     # The week is a circle, so windows near its seam also appear one week earlier or later.
-    start, end = week_minute(window), spans.window_end(window)
+    start, end = week_minute(window), spans.window_end("window")
     shifts = F.array(
         F.lit(0), F.when(end > MINUTES_PER_WEEK, -MINUTES_PER_WEEK), F.when(start < MINUTES_PER_DAY, MINUTES_PER_WEEK)
     )
@@ -128,7 +123,7 @@ def overlapping_windows(schedules: DataFrame) -> DataFrame:
             (F.max("crowded") - F.min("crowded")).cast("int").alias("shared_minutes"),
         )
         .where("other_windows > 0")
-        .select(*FEED_LISTING, *unpack_window(window), "other_windows", "shared_minutes")
+        .select(*FEED_LISTING, *unpack_window("window"), "other_windows", "shared_minutes")
     )
 
 

@@ -62,8 +62,8 @@ def listing_coverage(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
         return F.coalesce(current, F.when(F.bool_or(is_feed(feed)), "failed").otherwise("absent"))
 
     fetches = stack_feeds(
-        describe(rule_fetches(rule_feed), rules.schedule(F.col("rules"))),
-        describe(menu_fetches(menu_feed), menus.schedule(F.col("blocks"))),
+        describe(rule_fetches(rule_feed), rules.schedule("rules")),
+        describe(menu_fetches(menu_feed), menus.schedule("blocks")),
     )
     return (
         fetches.distinct()
@@ -127,7 +127,7 @@ def window_quality_profile(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFr
         all_windows(rule_feed, menu_feed)
         .groupBy("feed", null_name.alias("null_name"), "day", "open_time", "close_time")
         .count()
-        .withColumns({"open_min": parse_clock(F.col("open_time")), "close_min": parse_clock(F.col("close_time"))})
+        .withColumns({"open_min": parse_clock("open_time"), "close_min": parse_clock("close_time")})
         .withColumns(issues)
         .agg(F.array(*(tally(feed, issue) for feed in FEEDS for issue in issues)).alias("tallies"))
         .select(F.inline("tallies"))

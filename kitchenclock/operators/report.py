@@ -62,9 +62,9 @@ def hours_mismatch_report(
 def latest_mismatch_report(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
     """The main report over each listing's last usable fetch per feed, so that old responses don't pair with new ones."""
 
-    def latest_hours(fetches: DataFrame, entries: str, windows: Callable[[Column], Column], feed: str) -> DataFrame:
+    def latest_hours(fetches: DataFrame, entries: str, windows: Callable[[str], Column], feed: str) -> DataFrame:
         latest = latest_fetches(fetches, "vb_name", entries).withColumnRenamed("slug", "b_name")
-        return name_for_report(latest.select("*", F.inline(windows(F.col(entries)))), feed)
+        return name_for_report(latest.select("*", F.inline(windows(entries))), feed)
 
     return reconcile_hours(
         latest_hours(rule_fetches(rule_feed), "rules", rules.windows, "rule"),

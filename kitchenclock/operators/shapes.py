@@ -1,65 +1,76 @@
 """Which JSON paths and value types the platforms send, to catch format changes before they break extraction."""
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitchenclock.functions.payload import flatten_present
-from kitchenclock.operators.windows import parse_responses, stack_feeds
+from kitchenclock.functions.payload import json_text
+from kitchenclock.operators.windows import stack_feeds
+from kitchenclock.session import spread_if_small
 
 # The menu platform chooses the keys of this object freely, so they are all written '*'.
-MENU_KEYS_PATH = "$.data.menus"
+MENUS_PATH = "$.data.menus"
 
 
-def _children(node: Column, wildcard_under: str | None) -> Column:
-    """The (path, value) nodes one level down; null for a scalar."""
-    path, value = node["path"], node["value"]
+def json_shape(text: Column, wildcard_under: str | None = None) -> Column:
+    """A document's distinct [path, type] pairs as sorted JSON text; null unless the text is valid JSON.
 
-    def member(entry: Column) -> Column:
-        key = F.when(path == wildcard_under, "*").otherwise(entry["key"])
-        return F.struct(F.concat(path, F.lit("."), key).alias("path"), entry["value"].alias("value"))
+    Spark's expressions cannot recurse, so this is a pandas UDF. It is self-contained, so that executors need not have
+    this package installed.
+    """
+    type_names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
-    def element(item: Column) -> Column:
-        return F.struct(F.concat(path, F.lit("[]")).alias("path"), item.alias("value"))
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
 
-    return F.coalesce(
-        F.transform(F.map_entries(value.try_cast("map<string,variant>")), member),
-        F.transform(value.try_cast("array<variant>"), element),
-    )
+    def shape(document: object) -> str:
+        found, pending = set(), [("$", document)]
+        for path, value in pending:
+            kind = type(value)
+            found.add((path, type_names[kind]))
+            if kind is dict:
+                pending += [(f"{path}.{'*' if path == wildcard_under else key}", item) for key, item in value.items()]
+            elif kind is list:
+                pending += zip([f"{path}[]"] * len(value), value, strict=True)
+        return json.dumps(sorted(found))
 
+    @F.pandas_udf("string")
+    def shapes(texts: pd.Series) -> pd.Series:
+        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
 
-def _describe(node: Column) -> Column:
-    value = node["value"]
-    json_type = (
-        F.when(value.try_cast("struct<>").isNotNull(), "object")
-        .when(value.try_cast("array<struct<>>").isNotNull(), "array")
-        .otherwise(F.call_function("decode", F.substring(F.to_json(value), 1, 1), *map(F.lit, ('"', "string", "t", "boolean", "f", "boolean", "n", "null", "number"))))
-    )
-    return F.struct(node["path"].alias("json_path"), json_type.alias("json_type"))
+        def try_shape(document_text: str) -> str | None:
+            try:
+                return shape(decoder.decode(document_text))
+            except (ValueError, RecursionError):
+                return None
 
+        return texts.map(try_shape, na_action="ignore")
 
-def _shapes(feed: DataFrame, wildcard_under: str | None) -> DataFrame:
-    parsed, response = parse_responses(feed)
+    return shapes(text)
 
-    def descend(state: Column, _: Column) -> Column:
-        return F.when(F.size(state["level"]) == 0, state).otherwise(F.struct(
-            flatten_present(F.transform(state["level"], lambda node: _children(node, wildcard_under))).alias("level"),
-            F.array_union(state["seen"], F.transform(state["level"], _describe)).alias("seen"),
-        ))
 
-    start = F.struct(
-        F.array(F.struct(F.lit("$").alias("path"), response.get().alias("value"))).alias("level"),
-        F.array().cast("array<struct<json_path:string,json_type:string>>").alias("seen"),
-    )
-    shape = F.aggregate(F.sequence(F.lit(0), F.lit(20)), start, descend)["seen"]
-    return parsed.where(response.is_parsed()).select("fetch_id", "fetched_at", shape.alias("shape"))
+def payload_shape_drift(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
+    """One row per feed, JSON path and value type: how many fetches held it, and when it was first and last seen.
 
+    Paths are written like ``$.data.menus.*.sections[].title``. Fetches are counted per whole shape, of which there are
+    few, before shapes are taken apart.
+    """
+
+    def shapes(feed: DataFrame, wildcard_under: str | None) -> DataFrame:
+        shape = json_shape(json_text(feed, "response"), wildcard_under)
+        return spread_if_small(feed).select("fetch_id", "fetched_at", shape.alias("shape"))
+
+    def seen(first: str, last: str) -> list[Column]:
+        return [F.min(first).alias("first_seen"), F.max(last).alias("last_seen")]
 
-def payload_shape_drift(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
-    """One row per feed, JSON path and value type: how many fetches held it, and when it was first and last seen."""
     return (
-        stack_feeds(_shapes(rule_feed, None), _shapes(menu_feed, MENU_KEYS_PATH))
+        stack_feeds(shapes(rule_feed, None), shapes(menu_feed, MENUS_PATH))
         .distinct()
-        .select("feed", "fetched_at", F.inline("shape"))
-        .groupBy("feed", "json_path", "json_type")
-        .agg(F.count("*").alias("fetches"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+        .groupBy("feed", "shape")
+        .agg(F.count("*").alias("fetches"), *seen("fetched_at", "fetched_at"))
+        .select("*", F.explode(F.from_json("shape", "array<array<string>>")).alias("entry"))
+        .groupBy("feed", F.col("entry")[0].alias("json_path"), F.col("entry")[1].alias("json_type"))
+        .agg(F.sum("fetches").alias("fetches"), *seen("first_seen", "last_seen"))
     )

@@ -50,7 +50,7 @@ def paired_shifts(pairs: DataFrame, tolerance_minutes: int = DEFAULT_TOLERANCE_M
         pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("day_index"))
         .select(*LISTING, "day_index", F.posexplode(shifts).alias("position", "shift"))
         .select(
-            *LISTING, weekday_name(F.col("day_index")).alias("day"), (F.col("position") + 1).alias("shift_no"), *minutes
+            *LISTING, weekday_name("day_index").alias("day"), (F.col("position") + 1).alias("shift_no"), *minutes
         )
         .withColumn("verdict", verdict)
     )
@@ -100,9 +100,9 @@ def nearest_windows(pairs: DataFrame) -> DataFrame:
         .select(
             "feed",
             *LISTING,
-            *unpack_window(window),
-            open_minute(F.col("nearest.window")).alias("other_open_min"),
-            close_minute(F.col("nearest.window")).alias("other_close_min"),
+            *unpack_window("window"),
+            open_minute("nearest.window").alias("other_open_min"),
+            close_minute("nearest.window").alias("other_close_min"),
             F.col("nearest.distance").alias("distance_minutes"),
         )
     )
@@ -121,5 +121,5 @@ def hours_fix_list(pairs: DataFrame, tolerance_minutes: int = DEFAULT_TOLERANCE_
         on_both_feeds(pairs)
         .select(*LISTING, F.explode(edits).alias("edit", "windows"))
         .select(*LISTING, "edit", F.explode("windows").alias("window"))
-        .select(*LISTING, "edit", *unpack_window(F.col("window")))
+        .select(*LISTING, "edit", *unpack_window("window"))
     )

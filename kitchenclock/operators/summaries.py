@@ -15,7 +15,7 @@ SWEPT_TOLERANCES = (0, 1, 5, 10, 15, 30, 60)
 
 
 def _diff_at(edge: str) -> Column:
-    return clock_diff_minutes(F.col(f"rule_{edge}_time"), F.col(f"menu_{edge}_time"))
+    return clock_diff_minutes(f"rule_{edge}_time", f"menu_{edge}_time")
 
 
 def _edge_diffs(counted: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from kitchenclock.functions import menus, rules
 from kitchenclock.functions.clock import clock_columns, weekday_name
 from kitchenclock.functions.payload import Document, is_truthy, parse_json_column
 from kitchenclock.functions.sql import register_functions
+from kitchenclock.session import spread_if_small
 from kitchenclock.sources.inputs import REQUIRED_FEED_COLUMNS, require_columns
 
 NAMES = ("b_name", "vb_name")
@@ -17,7 +18,8 @@ NAMES = ("b_name", "vb_name")
 
 def parse_responses(feed: DataFrame) -> tuple[DataFrame, Document]:
     """Check a feed's columns and parse its responses, unless they are parsed already."""
-    return parse_json_column(require_columns(feed, REQUIRED_FEED_COLUMNS, "a feed"), "response")
+    require_columns(feed, REQUIRED_FEED_COLUMNS, "a feed")
+    return parse_json_column(spread_if_small(feed), "response")
 
 
 def store_identity(feed: str) -> list[Column]:
@@ -43,13 +45,12 @@ def unnest_blocks(menu_feed: DataFrame, *keep: str) -> DataFrame:
 
 def expand_day_flags(blocks: DataFrame, *keep: str) -> DataFrame:
     """One window per truthy flag of each complete ``block``: the kept columns, day, open_time and close_time."""
-    block = F.col("block")
     return (
-        blocks.where(menus.is_complete(block))
-        .select(*keep, *clock_columns(block["startTime"], block["endTime"]), block["daysBitArray"].alias("flags"))
-        .select("*", F.posexplode("flags").alias("position", "flag"))
-        .where(is_truthy(F.col("flag")))
-        .select(*keep, weekday_name(F.col("position")).alias("day"), "open_time", "close_time")
+        blocks.where(menus.is_complete("block"))
+        .select(*keep, *clock_columns("block.startTime", "block.endTime"), "block.daysBitArray")
+        .select("*", F.posexplode("daysBitArray").alias("position", "flag"))
+        .where(is_truthy("flag"))
+        .select(*keep, weekday_name("position").alias("day"), "open_time", "close_time")
     )
 
 
@@ -65,7 +66,7 @@ def name_for_report(windows: DataFrame, feed: str) -> DataFrame:
 
 def rule_windows(rule_feed: DataFrame, catalog: str = rules.DEFAULT_CATALOG) -> DataFrame:
     """b_name, vb_name, day, open_time and close_time of every rule of one catalog."""
-    return unnest_rules(rule_feed, *NAMES, catalog=catalog).select(*NAMES, *rules.window_columns(F.col("rule")))
+    return unnest_rules(rule_feed, *NAMES, catalog=catalog).select(*NAMES, *rules.window_columns("rule"))
 
 
 def menu_windows(menu_feed: DataFrame) -> DataFrame:
@@ -101,13 +102,13 @@ def rule_hours_all_catalogs(rule_feed: DataFrame) -> DataFrame:
     A rule that names no weekday keeps one row. Copies of a fetch are dropped before its rules are unnested.
     """
     parsed, response = parse_responses(rule_feed)
-    fetch, rule = ("fetch_id", "b_name", "vb_name"), F.col("rule")
+    fetch = ("fetch_id", *NAMES)
     return (
         parsed.select(*fetch, rules.catalogs(response).alias("catalogs"))
         .dropDuplicates(["fetch_id"])
         .select(*fetch, F.explode("catalogs").alias("catalog", "content"))
         .select("*", F.posexplode("content.schedule_rules").alias("rule_no", "rule"))
-        .select("*", *clock_columns(rule["from"], rule["to"]))
+        .select("*", *clock_columns("rule.from", "rule.to"))
         .select("*", F.posexplode_outer("rule.days_of_week").alias("day_no", "day"))
         .select(
             *fetch,
@@ -127,6 +128,6 @@ def apply_regular_hours(menu_feed: DataFrame, keep_empty: bool = True) -> DataFr
     With ``keep_empty``, a response without windows keeps one row.
     """
     register_functions(menu_feed.sparkSession)
-    lists = menu_feed.selectExpr("fetch_id", "regular_hours(response) AS windows")
+    lists = spread_if_small(menu_feed).selectExpr("fetch_id", "regular_hours(response) AS windows")
     entries = lists.select("fetch_id", F.size("windows").alias("window_count"), F.posexplode_outer("windows"))
     return (entries if keep_empty else entries.where("pos IS NOT NULL")).select("fetch_id", "window_count", "col.*")

@@ -71,7 +71,7 @@ def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _complete_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _blocks(spark, data_dir).where(menus.is_complete(F.col("block")))
+    return _blocks(spark, data_dir).where(menus.is_complete("block"))
 
 
 def _block_fields(blocks: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def filter_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekday_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday that each flag position stands for, and how often that flag is set."""
     flags = filter_active_days(spark, data_dir).groupBy("flag_no")
-    return flags.agg(clock.weekday_name(F.col("flag_no")).alias("day"), F.count("*").alias("windows"))
+    return flags.agg(clock.weekday_name("flag_no").alias("day"), F.count("*").alias("windows"))
 
 
 def expand_day_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def expand_day_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def unnest_menu_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each menu response's list of windows, joined back to its fetch and names."""
     fetches = menu_fetches(read_feed(spark, data_dir, "menu"))
-    return fetches.select("fetch_id", *windows.NAMES, F.inline(menus.windows(F.col("blocks"))))
+    return fetches.select("fetch_id", *windows.NAMES, F.inline(menus.windows("blocks")))
 
 
 def project_window_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def truncate_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each five-character clock text with its minutes since midnight; null if it is no valid clock."""
     texts = truncate_clock(spark, data_dir).groupBy("clock_text")
-    return texts.agg(clock.parse_clock(F.col("clock_text")).alias("minutes"), F.sum("uses").alias("uses"))
+    return texts.agg(clock.parse_clock("clock_text").alias("minutes"), F.sum("uses").alias("uses"))
 
 
 def _hours(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

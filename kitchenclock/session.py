@@ -2,17 +2,25 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Schedules are tiny in a shuffle but costly to work on, so partitions should not be merged too eagerly.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Most jobs share their extraction code; keeping it compiled spares each of them the warm-up.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark gives a scan task at least about this much of a file, and a task is worth starting for this much compressed JSON.
+SCAN_TASK_BYTES = 4 * 1024**2
+PARSE_TASK_BYTES = 256 * 1024
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without ``master``, the one chosen by ``spark-submit`` applies."""
@@ -23,3 +31,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks should share work that is large although its input is small in bytes."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a table out to all cores if it is too small for its scan to occupy them; leave any other as it is.
+
+    Parsing JSON costs far more than moving it, so this pays. A table that fills the cores by itself is never shuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(cores, size // PARSE_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * SCAN_TASK_BYTES else rows

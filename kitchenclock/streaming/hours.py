@@ -6,14 +6,7 @@ from pyspark.sql import functions as F
 from kitchenclock.functions import menus, rules
 from kitchenclock.functions.labels import DEFAULT_TOLERANCE_MINUTES, OUT_OF_RANGE, UNKNOWN, near_label
 from kitchenclock.functions.schedule import day_index, has_near_window, or_empty, unpack_window, windows_on
-from kitchenclock.operators.fetches import (
-    LISTING,
-    last_schedules,
-    menu_fetches,
-    menu_schedules,
-    rule_fetches,
-    rule_schedules,
-)
+from kitchenclock.operators.fetches import LISTING, current_menu_schedules, menu_fetches, rule_fetches, rule_schedules
 from kitchenclock.operators.windows import NAMES, stack_feeds
 from kitchenclock.sources.inputs import Feeds
 from kitchenclock.sources.versioned import VersionedTable
@@ -31,8 +24,8 @@ class FeedHoursStream(StreamingJob):
     def stream(self, feeds: Feeds) -> DataFrame:
         fetch = ("fetch_id", *NAMES)
         fetches = stack_feeds(
-            rule_fetches(feeds.rule).select(*fetch, rules.windows(F.col("rules")).alias("windows")),
-            menu_fetches(feeds.menu).select(*fetch, menus.windows(F.col("blocks")).alias("windows")),
+            rule_fetches(feeds.rule).select(*fetch, rules.windows("rules").alias("windows")),
+            menu_fetches(feeds.menu).select(*fetch, menus.windows("blocks").alias("windows")),
         )
         return fetches.dropDuplicates(["feed", "fetch_id"]).select("feed", *fetch, F.inline("windows"))
 
@@ -53,7 +46,7 @@ class RuleCheckStream(StreamingJob):
 
     def store_menu_hours(self, menu_feed: DataFrame) -> None:
         """Store the current menu schedules. A running stream uses them from its next batch on."""
-        self.menu_hours.replace(last_schedules(menu_schedules(menu_feed), *LISTING).withColumnRenamed("schedule", "menu"))
+        self.menu_hours.replace(current_menu_schedules(menu_feed).withColumnRenamed("schedule", "menu"))
 
     def stream(self, feeds: Feeds) -> DataFrame:
         if not self.menu_hours.commits():
@@ -72,6 +65,6 @@ class RuleCheckStream(StreamingJob):
             self.menu_hours.read()
             .join(batch, list(LISTING), "right")
             .select("*", F.explode(F.array_except("schedule", menu)).alias("window"))
-            .select("fetch_id", *LISTING, *unpack_window(window), label.alias("label"))
+            .select("fetch_id", *LISTING, *unpack_window("window"), label.alias("label"))
         )
         self.table.append(alerts, tag)
