@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kitchenclock.functions.spans import hourly_profile, open_edges
 from kitchenclock.operators.fetches import LISTING, current_menu_schedules
-from kitchenclock.sources.storage import materialize, materialize_counted
+from kitchenclock.sources.storage import materialize
 from kitchenclock.sources.versioned import VersionedTable
 
 
@@ -26,26 +26,28 @@ class ScheduleArchetypes:
         hours, so k-means runs on the distinct sets of open minutes, weighted by their listings.
         """
         current = current_menu_schedules(menu_feed).where(F.size("schedule") > 0)
-        listings, count = materialize_counted(current.select(*LISTING, open_edges("schedule").alias("edges")))
-        patterns = materialize(
-            listings.groupBy("edges")
-            .agg(F.count("*").alias("listings"))
-            .withColumn("profile", array_to_vector(hourly_profile(F.col("edges"))))
+        listings = materialize(current.select(*LISTING, open_edges("schedule").alias("edges")))
+        patterns = listings.groupBy("edges").agg(F.count("*").alias("listings"))
+        assigned = _cluster(materialize(patterns.withColumn("profile", hourly_profile(F.col("edges")))), clusters, seed)
+
+        mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("listings").cast("double")))
+        self.table.replace(
+            assigned.groupBy("cluster_no").agg(F.sum("listings").alias("listings"), mean.alias("mean_profile"))
         )
-        if count:
-            k_means = KMeans(
-                k=clusters, seed=seed, maxIter=100, featuresCol="profile", weightCol="listings", predictionCol="cluster_no"
-            )
-            assigned = k_means.fit(patterns).transform(patterns)
-        else:
-            assigned = patterns.withColumn("cluster_no", F.lit(0))
-
-        mean = vector_to_array(Summarizer.mean(F.col("profile"), F.col("listings").cast("double")))
-        self.table.replace(assigned.groupBy("cluster_no").agg(F.sum("listings").alias("listings"), mean.alias("mean_profile")))
-
-        squares = F.zip_with(vector_to_array(F.col("profile")), "mean_profile", lambda own, usual: F.pow(own - usual, 2))
+
+        squares = F.zip_with("profile", "mean_profile", lambda own, usual: F.pow(own - usual, 2))
         distances = assigned.join(self.table.read().drop("listings"), "cluster_no").select(
             "edges", "cluster_no", F.aggregate(squares, F.lit(0.0), lambda total, each: total + each).alias("distance")
         )
         # With both sides stored, Spark broadcasts the patterns if they are few and otherwise splits a dominant one.
         return listings.join(materialize(distances), "edges").drop("edges")
+
+
+def _cluster(patterns: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Add each profile as the vector ``features``, and its cluster_no."""
+    points = patterns.withColumn("features", array_to_vector(F.col("profile")))
+    # MLlib's k-means fails unless there are at least two different points.
+    if not patterns.agg(F.min("profile") != F.max("profile")).first()[0]:
+        return points.withColumn("cluster_no", F.lit(0))
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, weightCol="listings", predictionCol="cluster_no")
+    return k_means.fit(points).transform(points)

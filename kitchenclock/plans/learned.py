@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenclock.models import listing_match, mismatch_risk
+from kitchenclock.models import listing_match, mismatch_risk, unusual
 from kitchenclock.models.archetypes import ScheduleArchetypes
 from kitchenclock.operators.fetches import fetched_schedules
 from kitchenclock.sources.inputs import read_feed, read_feeds, read_table
@@ -41,3 +41,8 @@ def mismatch_risk_model(
     schedules = materialize(fetched_schedules(*read_feeds(spark, data_dir)))
     mismatch_risk.train_risk_model(schedules, cutoff, model_path)
     return mismatch_risk.backtest_risk(schedules, cutoff, model_path)
+
+
+def unusual_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current schedules that are implausible for their metro area, their brand and their own past."""
+    return unusual.unusual_schedules(*read_feeds(spark, data_dir), read_table(spark, data_dir, "kitchens"))

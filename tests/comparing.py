@@ -1,14 +1,17 @@
-"""Comparing results."""
+"""Comparing results, and running code under special conditions."""
 
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from kitchenclock.plans.catalog import duckdb_sql
+from kitchenclock.sources.versioned import VersionedTable
 from tests.builders import TABLES
 
 
@@ -55,3 +58,17 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def interrupted_at(table: VersionedTable) -> Iterator[None]:
+    """Expect the enclosed job to write to a table, and stop it just before that write."""
+    write = VersionedTable._write
+
+    def write_or_stop(self, *arguments):
+        if self.path == table.path:
+            raise InterruptedError("stopped by the test")
+        return write(self, *arguments)
+
+    with patch.object(VersionedTable, "_write", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
