@@ -63,5 +63,8 @@ def windows(rules: Column) -> Column:
 @takes_names
 def schedule(rules: Column) -> Column:
     """The schedule of an array of rules, counting every weekday of each rule."""
-    days = F.transform(rules["days_of_week"], lambda names: F.transform(names, lambda day: weekday_index(day_text(day))))
-    return build_schedule(rules["from"], rules["to"], days)
+
+    def indexes(days: Column) -> Column:
+        return F.transform(days, lambda day: weekday_index(day_text(day)))
+
+    return build_schedule(rules["from"], rules["to"], F.transform(rules["days_of_week"], indexes))

@@ -11,8 +11,6 @@ from kitchenclock.functions.clock import MINUTES_PER_DAY, MINUTES_PER_WEEK
 from kitchenclock.functions.evaluation import takes_names
 from kitchenclock.functions.schedule import close_minute, or_empty, week_minute
 
-HOURS_PER_WEEK = 7 * 24
-
 
 def window_length(window: Column) -> Column:
     """1 to 1440 minutes: a window that does not close later than it opens closes on the next day."""

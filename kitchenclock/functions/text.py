@@ -24,5 +24,5 @@ def jaccard(items: Column, other: Column) -> Column:
 
 
 def edit_similarity(name: Column, other: Column) -> Column:
-    """1 for equal texts, falling to 0 as the edits between them reach the longer one's length; null if both are empty."""
+    """1 minus the edits between two texts per character of the longer one; null if both are empty."""
     return 1 - F.try_divide(F.levenshtein(name, other), F.greatest(F.length(name), F.length(other)))

@@ -17,7 +17,7 @@ SCHEMA = (
 
 
 class CurrentHours:
-    """``current_hours`` rows with their origin: 'kept' since the last rebuild, or 'inserted' or 'replaced' by a merge."""
+    """``current_hours`` rows with their origin: 'kept' since the last rebuild, else 'inserted' or 'replaced'."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = VersionedTable(spark, f"{folder}/current_hours", SCHEMA, keys=FEED_LISTING)
@@ -32,7 +32,8 @@ class CurrentHours:
         Only the changed listings are written. Merging a delivery again changes nothing.
         """
         stored = self.read().groupBy(*FEED_LISTING).agg(F.max("fetched_at").alias("stored_at"))
-        origin = F.when(F.col("stored_at").isNull(), "inserted").when(F.col("fetched_at") > F.col("stored_at"), "replaced")
+        stored_at = F.col("stored_at")
+        origin = F.when(stored_at.isNull(), "inserted").when(F.col("fetched_at") > stored_at, "replaced")
         changed = (
             _newest_schedules(lines)
             .join(stored, list(FEED_LISTING), "left")

@@ -9,7 +9,9 @@ from kitchenclock.operators.reconcile import REPORT_SCHEMA, reconcile_hours
 from kitchenclock.operators.windows import menu_feed_hours, rule_feed_hours
 from kitchenclock.sources.versioned import VersionedTable
 
-HOURS_SCHEMA = "{0}_slug string, virtual_restaurant_name string, day string, {0}_open_time string, {0}_close_time string"
+HOURS_SCHEMA = (
+    "{0}_slug string, virtual_restaurant_name string, day string, {0}_open_time string, {0}_close_time string"
+)
 
 
 class PublishedReport:

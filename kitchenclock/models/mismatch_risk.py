@@ -16,7 +16,7 @@ from kitchenclock.operators.fetches import FEEDS, LISTING, is_feed, last_of_each
 
 HORIZON = timedelta(days=7)
 
-# What makes a mismatch likely to start differs from what makes it likely to last, so each signal has a weight per state.
+# What starts a mismatch differs from what makes it last, so each signal has a weight of its own in either state.
 SIGNALS = ("rule_changed", "menu_changed", "both_changed", "days_unseen", "days_apart")
 FEATURES = (
     "mismatched",
@@ -80,4 +80,4 @@ def backtest_risk(schedules: DataFrame, instant: datetime, model_path: str) -> D
     """``forecast_risk`` beside what then happened, mismatched_later."""
     outcomes = listing_states(schedules, [instant + HORIZON])
     later = outcomes.select(*LISTING, (F.col("mismatched") == 1).alias("mismatched_later"))
-    return forecast_risk(schedules, instant, model_path).join(later, list(LISTING))
+    return forecast_risk(schedules, instant, model_path).join(later.hint("merge"), list(LISTING))

@@ -39,6 +39,7 @@ def unusual_schedules(
     listings = materialize(_current_patterns(fetched_schedules(rule_feed, menu_feed)).join(metros, "slug", "left"))
     scored = listings
     for level, keys in PEER_KEYS.items():
+        # With both sides stored, Spark broadcasts the histograms if they are few and otherwise splits a dominant group.
         histograms = listings.groupBy(*keys, "pattern").count().groupBy(*keys).agg(_histogram(level))
         scored = scored.join(materialize(histograms), keys, "left").transform(_count_peers, level)
 
@@ -50,7 +51,7 @@ def unusual_schedules(
         "metro_id",
         F.translate(F.lpad(F.bin("pattern"), DAY_PARTS, "0"), "01", ".#").alias("usual_hours"),
         "weekly_minutes",
-        *(F.try_divide(f"{level}_alike", f"{level}_peers").alias(f"{level}_share") for level in ("metro", "brand", "past")),
+        *(_share_alike(level) for level in ("metro", "brand", "past")),
         plausibility.alias("plausibility"),
         "platforms_agree",
     ).where(F.col("plausibility") < max_plausibility)
@@ -76,13 +77,14 @@ def _current_patterns(schedules: DataFrame) -> DataFrame:
 
 
 def _with_pattern(schedules: DataFrame) -> DataFrame:
-    """Add ``pattern``: a bit for each day part that is open at least half as long as the busiest; null without hours."""
+    """Add ``pattern``: a bit per day part that is open at least half as long as the busiest; null without hours."""
+
+    def add_part(total: Column, start: Column) -> Column:
+        return total + spans.minutes_between(F.col("edges"), start, start + PART_MINUTES)
 
     def weekly_minutes(part_start: Column) -> Column:
         starts = F.sequence(part_start, F.lit(MINUTES_PER_WEEK - 1), F.lit(MINUTES_PER_DAY))
-        return F.aggregate(
-            starts, F.lit(0), lambda total, start: total + spans.minutes_between(F.col("edges"), start, start + PART_MINUTES)
-        )
+        return F.aggregate(starts, F.lit(0), add_part)
 
     parts = F.transform(F.sequence(F.lit(0), F.lit(MINUTES_PER_DAY - 1), F.lit(PART_MINUTES)), weekly_minutes)
     busiest = F.array_max("parts")
@@ -91,13 +93,17 @@ def _with_pattern(schedules: DataFrame) -> DataFrame:
     return with_parts.withColumn("pattern", F.when(busiest > 0, bits))
 
 
+def _share_alike(level: str) -> Column:
+    return F.try_divide(f"{level}_alike", f"{level}_peers").alias(f"{level}_share")
+
+
 def _histogram(level: str) -> Column:
     """An aggregate over a group's (pattern, count) rows, of which there are at most 256."""
     return F.collect_list(F.struct("pattern", "count")).alias(f"{level}_histogram")
 
 
 def _count_peers(listings: DataFrame, level: str) -> DataFrame:
-    """Replace a histogram, which includes the row's own schedule, by the number of other schedules and of alike ones."""
+    """Replace a histogram that includes the row's own schedule by the number of other schedules and of alike ones."""
 
     def others(entries: Column) -> Column:
         return F.zeroifnull(F.aggregate(entries, F.lit(-1).cast("bigint"), lambda total, entry: total + entry["count"]))

@@ -105,7 +105,7 @@ def catalog_agreement(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
     menu_schedule, catalog_schedule = F.col("schedule"), F.col("catalog_schedule")
     return (
         latest_fetches(rule_fetches(rule_feed), "catalogs")
-        .join(menu, list(LISTING))
+        .join(menu.hint("merge"), list(LISTING))
         .select(*LISTING, "schedule", F.explode("catalogs").alias("catalog", "content"))
         .withColumn("catalog_schedule", rules.schedule("content.schedule_rules"))
         .select(

@@ -36,9 +36,8 @@ def is_feed(feed: str) -> Column:
 def rule_fetches(rule_feed: DataFrame) -> DataFrame:
     """The rule feed with slug, brand, usable, the default catalog's ``rules`` and all ``catalogs``."""
     parsed, response = parse_responses(with_listing(rule_feed))
-    return parsed.withColumns(
-        {"usable": rules.is_usable(response), "rules": rules.schedule_rules(response), "catalogs": rules.catalogs(response)}
-    )
+    contents = {"rules": rules.schedule_rules(response), "catalogs": rules.catalogs(response)}
+    return parsed.withColumns({"usable": rules.is_usable(response), **contents})
 
 
 def menu_fetches(menu_feed: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def menu_schedules(menu_feed: DataFrame, *more: str) -> DataFrame:
 
 def _schedules(fetches: DataFrame, schedule: Column, more: tuple[str, ...]) -> DataFrame:
     usable = fetches.where(is_listed() & F.col("usable"))
-    return usable.select("fetch_id", *LISTING, "fetched_at", schedule.alias("schedule"), *more)
+    return with_computed(usable, "schedule", schedule).select("fetch_id", *LISTING, "fetched_at", "schedule", *more)
 
 
 def fetched_schedules(rule_feed: DataFrame, menu_feed: DataFrame, *more: str) -> DataFrame:
@@ -127,7 +126,7 @@ def current_pairs(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
     """
     rule = current_rule_schedules(rule_feed).select(*LISTING, F.col("schedule").alias("rule"))
     menu = current_menu_schedules(menu_feed).select(*LISTING, F.col("schedule").alias("menu"))
-    return rule.join(menu, list(LISTING), "full_outer")
+    return rule.join(menu.hint("merge"), list(LISTING), "full_outer")
 
 
 def on_both_feeds(pairs: DataFrame) -> DataFrame:

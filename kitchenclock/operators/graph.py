@@ -19,7 +19,8 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     Returns node, end and hops; the last two are null if the walk runs into a loop. Every pass doubles the length of
     the jumps. While a walk that can end is unfinished, each pass finishes one, so the rest then are loops.
     """
-    jumps, unfinished = materialize_counted(successors.selectExpr("node", "successor AS end", "1L AS hops", "false AS done"))
+    first_steps = successors.selectExpr("node", "successor AS end", "1L AS hops", "false AS done")
+    jumps, unfinished = materialize_counted(first_steps)
     unfinished_before = None
     while unfinished not in (0, unfinished_before):
         onward = jumps.toDF("end", "next_end", "next_hops", "next_done")

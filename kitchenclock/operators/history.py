@@ -191,7 +191,8 @@ def daily_agreement_trend(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFra
         .select("report_date", "status", F.lag("status").over(listing_so_far).alias("previous"))
     )
     dates = F.sequence(utc_date(F.min("fetched_at")), utc_date(F.max("fetched_at")))
-    calendar = fetch_times(rule_feed, menu_feed).agg(dates.alias("dates")).select(F.explode("dates").alias("report_date"))
+    span = fetch_times(rule_feed, menu_feed).agg(dates.alias("dates"))
+    calendar = span.select(F.explode("dates").alias("report_date"))
     net_changes = [
         (F.count_if(F.col("status") == status) - F.count_if(F.col("previous") == status)).alias(name)
         for name, status in statuses.items()

@@ -2,7 +2,8 @@
 
 ::
 
-    {"feed": "rule" or "menu", "b_name": "...", "vb_name": "...", "fetched_at": "2024-04-01T08:30:00Z", "response": {...}}
+    {"feed": "rule" or "menu", "b_name": "...", "vb_name": "...",
+     "fetched_at": "2024-04-01T08:30:00Z", "response": {...}}
 """
 
 from pyspark.sql import Column, DataFrame

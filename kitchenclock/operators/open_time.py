@@ -18,8 +18,8 @@ from kitchenclock.operators.fetches import FEED_LISTING, FEEDS, LISTING, last_of
 
 def _with_edges(pairs: DataFrame) -> DataFrame:
     """Add the struct ``edges`` to ``current_pairs``: the minutes open on the rule feed, the menu feed and either."""
-    edges = F.struct(*(spans.open_edges(feed).alias(feed) for feed in FEEDS), spans.either_edges(*FEEDS).alias("either"))
-    return with_computed(pairs, "edges", edges)
+    per_side = [*(spans.open_edges(feed).alias(feed) for feed in FEEDS), spans.either_edges(*FEEDS).alias("either")]
+    return with_computed(pairs, "edges", F.struct(*per_side))
 
 
 def kitchen_metros(kitchens: DataFrame, metros: DataFrame) -> DataFrame:
@@ -145,7 +145,9 @@ def worst_listings_per_metro(pairs: DataFrame, kitchens: DataFrame, metros: Data
     )
 
 
-def open_listings_by_slot(pairs: DataFrame, kitchens: DataFrame, metros: DataFrame, slot_minutes: int = 30) -> DataFrame:
+def open_listings_by_slot(
+    pairs: DataFrame, kitchens: DataFrame, metros: DataFrame, slot_minutes: int = 30
+) -> DataFrame:
     """Count each metro area's listings that are open on the rule feed, the menu feed and both at every slot's start.
 
     A listing adds 1 at the first slot of each run and takes it away after the last; running sums give the counts.

@@ -1,5 +1,6 @@
 """Audits of the feeds: what was fetched, what failed, and why windows find no partner."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +26,9 @@ from kitchenclock.operators.fetches import (
 from kitchenclock.operators.windows import all_windows, stack_feeds
 
 
-def feed_health_daily(rule_feed: DataFrame, menu_feed: DataFrame, late_after: timedelta = timedelta(hours=1)) -> DataFrame:
+def feed_health_daily(
+    rule_feed: DataFrame, menu_feed: DataFrame, late_after: timedelta = timedelta(hours=1)
+) -> DataFrame:
     """Per feed and UTC date of fetching: stored rows, and distinct fetches that failed, lack a name or loaded late."""
     return (
         fetch_outcomes(rule_feed, menu_feed, "loaded_at")
@@ -99,7 +102,7 @@ def window_quality_profile(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFr
     """Count, per feed, the windows with each flaw that keeps them from pairing or distorts their label."""
     open_min, close_min = F.col("open_min"), F.col("close_min")
 
-    def either_time(flaw) -> Column:
+    def either_time(flaw: Callable[[Column, Column], Column]) -> Column:
         return flaw(F.col("open_time"), open_min) | flaw(F.col("close_time"), close_min)
 
     issues = {

@@ -60,7 +60,7 @@ def hours_mismatch_report(
 
 
 def latest_mismatch_report(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
-    """The main report over each listing's last usable fetch per feed, so that old responses don't pair with new ones."""
+    """The main report over each listing's last usable fetch per feed, so that old responses pair with nothing."""
 
     def latest_hours(fetches: DataFrame, entries: str, windows: Callable[[str], Column], feed: str) -> DataFrame:
         latest = latest_fetches(fetches, "vb_name", entries).withColumnRenamed("slug", "b_name")

@@ -105,7 +105,9 @@ def _candidate_pairs(names: DataFrame, may_lack: Column, same: Sequence[str] = (
         .select("*", F.explode(F.slice("prefix", F.col("position") + 2, F.size("prefix"))).alias("second"))
         .select(*names.columns, F.xxhash64(*same, "first", "second").alias("signature"))
     )
-    return signed.where(is_feed("rule")).alias("rule").join(signed.where(is_feed("menu")).alias("menu"), ["signature", *same])
+    rule, menu = (signed.where(is_feed(feed)).alias(feed) for feed in FEEDS)
+    # Spark's size estimates overlook the signatures, so it must not be left to choose a broadcast.
+    return rule.join(menu.hint("merge"), ["signature", *same])
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:

@@ -89,7 +89,9 @@ def _busy_listing_hashes(rule_feed: DataFrame, menu_feed: DataFrame) -> list[int
     return [row["listing"] for row in busiest.collect()]
 
 
-def _scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+def _scan_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
+) -> DataFrame:
     # Slice borders come from a sample, so the sliced rows are stored: both readers below must see the same borders.
     ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))

@@ -1,5 +1,7 @@
 """What a strict run of the report refuses. A normal run skips these responses and labels these times."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,12 @@ class StrictModeError(ValueError):
     """A strict run met a malformed response or an unreadable clock time."""
 
 
-def _count(nodes: Column, condition) -> Column:
+def _members(nodes: Column, name: str, as_type: str) -> Column:
+    """One member of each variant in an array; null where it is missing or does not fit."""
+    return nodes.try_cast(f"array<struct<{name}:{as_type}>>")[name]
+
+
+def _count(nodes: Column, condition: Callable[[Column], Column]) -> Column:
     return F.array_size(F.filter(nodes, condition))
 
 
@@ -44,8 +51,8 @@ def _menu_faults(menu_feed: DataFrame, identity: list[str]) -> DataFrame:
     menu_nodes, section_nodes, hours_nodes, block_nodes = map(F.col, ("menus", "sections", "hours", "blocks"))
     nodes = (
         parsed.withColumn("menus", menus.menu_values(response, "variant"))
-        .withColumn("sections", flatten_present(menu_nodes.try_cast("array<struct<sections:array<variant>>>")["sections"]))
-        .withColumn("hours", section_nodes.try_cast("array<struct<regularHours:variant>>")["regularHours"])
+        .withColumn("sections", flatten_present(_members(menu_nodes, "sections", "array<variant>")))
+        .withColumn("hours", _members(section_nodes, "regularHours", "variant"))
         .withColumn("blocks", flatten_present(hours_nodes.try_cast("array<array<variant>>")))
     )
     is_null = F.col("response").isNull() | (~response.is_object() & F.is_variant_null(response.get()))

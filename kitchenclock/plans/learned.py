@@ -23,7 +23,7 @@ def schedule_archetypes(spark: SparkSession, data_dir: str, output: str | None =
 def listing_match_model(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Learn from the verdicts given before the cut-off which listings are the same store, and score all other reviews."""
+    """Learn from the verdicts before the cut-off which listings are the same store, and score all other reviews."""
     model_path = f"{output_folder(spark, output)}/listing_match_model"
     reviews = read_table(spark, data_dir, "match_reviews")
     present_slugs = listing_match.present_plain_slugs(read_table(spark, data_dir, "slug_renames"))

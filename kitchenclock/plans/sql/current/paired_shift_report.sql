@@ -8,7 +8,8 @@ SELECT slug, brand, day, shift_no, r.open_min AS rule_open_min, r.close_min AS r
         WHEN m.feed IS NULL THEN 'Rule only'
         WHEN r.feed IS NULL THEN 'Menu only'
         WHEN r.open_min = m.open_min AND r.close_min = m.close_min THEN 'In Range'
-        WHEN abs(r.open_min - m.open_min) NOT BETWEEN 6 AND 1434 AND abs(r.close_min - m.close_min) NOT BETWEEN 6 AND 1434
+        WHEN abs(r.open_min - m.open_min) NOT BETWEEN 6 AND 1434
+            AND abs(r.close_min - m.close_min) NOT BETWEEN 6 AND 1434
             THEN 'Out of Range with 5 mins difference'
         ELSE 'Out of Range' END AS verdict
 FROM (SELECT * FROM shifts WHERE feed = 'rule') r

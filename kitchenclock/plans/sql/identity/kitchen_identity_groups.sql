@@ -7,7 +7,8 @@ WITH RECURSIVE slugs AS (
     WHERE slug IS NOT NULL
 ), links AS (
     SELECT unnest([old_slug, new_slug]) AS a, unnest([new_slug, old_slug]) AS b FROM slug_renames
-    UNION SELECT unnest([rule_b_name, menu_b_name]), unnest([menu_b_name, rule_b_name]) FROM match_reviews WHERE same_store
+    UNION SELECT unnest([rule_b_name, menu_b_name]), unnest([menu_b_name, rule_b_name])
+        FROM match_reviews WHERE same_store
     UNION SELECT x.slug, y.slug FROM slugs x JOIN slugs y ON lower(x.slug) = lower(y.slug)
 ), reach AS (
     SELECT slug, slug AS other FROM slugs

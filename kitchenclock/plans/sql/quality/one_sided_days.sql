@@ -8,7 +8,8 @@ one_sided AS (
 SELECT *,
     CASE
         WHEN [missing_feed, slug, brand] NOT IN (SELECT [feed, slug, brand] FROM fetches) THEN 'not_listed'
-        WHEN [missing_feed, slug, brand] NOT IN (SELECT [feed, slug, brand] FROM fetches WHERE usable) THEN 'never_usable'
+        WHEN [missing_feed, slug, brand] NOT IN (SELECT [feed, slug, brand] FROM fetches WHERE usable)
+            THEN 'never_usable'
         WHEN missing_feed = 'rule' AND [slug, brand, day] IN (SELECT [slug, brand, day] FROM later) THEN 'later_weekday'
         WHEN [missing_feed, slug, brand] NOT IN (SELECT [feed, slug, brand] FROM windows) THEN 'no_hours'
         ELSE 'day_closed' END AS cause

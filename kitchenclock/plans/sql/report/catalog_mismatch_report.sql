@@ -1,8 +1,9 @@
 -- The main report with the pickup catalog in the place of the delivery catalog, and a tolerance of 15 minutes.
 WITH pickup AS (
     SELECT fetch_id, b_name, vb_name,
-        to_json({'availability_by_catalog': {'STANDARD_DELIVERY': (doc -> '$.availability_by_catalog.PICKUP')}})::VARCHAR
-            AS response
+        to_json({
+            'availability_by_catalog': {'STANDARD_DELIVERY': (doc -> '$.availability_by_catalog.PICKUP')}
+        })::VARCHAR AS response
     FROM ${feed_rows} WHERE feed = 'rule'
 )
 SELECT * EXCLUDE (open_diff, close_diff) REPLACE (

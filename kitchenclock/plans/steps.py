@@ -148,7 +148,8 @@ def lower_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truncate_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time text in a rule or complete block, the five characters kept of it, and how often it occurs."""
-    entries = windows.stack_feeds(json_extract_scalar(spark, data_dir), filter_complete_blocks(spark, data_dir).drop("flags"))
+    blocks = filter_complete_blocks(spark, data_dir).drop("flags")
+    entries = windows.stack_feeds(json_extract_scalar(spark, data_dir), blocks)
     return (
         entries.select("feed", F.explode(F.array("start_time", "end_time")).alias("time_text"))
         .groupBy("feed", "time_text")

@@ -1,4 +1,4 @@
-"""Complete runs of the jobs that store tables. Several also rehearse a restart or a repeat, which must change nothing."""
+"""Complete runs of the jobs that store tables. Several rehearse a restart or a repeat, which must change nothing."""
 
 from datetime import UTC, datetime
 

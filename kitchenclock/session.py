@@ -1,5 +1,6 @@
 """A Spark session with settings that suit these jobs. Any other session gives the same results."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Spark gives a scan task at least about this much of a file, and a task is worth starting for this much compressed JSON.
+# Spark gives a scan task at least about this much of a file.
 SCAN_TASK_BYTES = 4 * 1024**2
+
+# A task is worth starting for this much compressed JSON.
 PARSE_TASK_BYTES = 256 * 1024
 
 
@@ -28,6 +31,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks should share work that is large although its input is small in bytes."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

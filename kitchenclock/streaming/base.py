@@ -5,8 +5,10 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kitchenclock.session import is_local
 from kitchenclock.sources.inputs import FEED_SCHEMA, Feeds
 from kitchenclock.sources.storage import make_folder
 from kitchenclock.sources.versioned import VersionedTable
@@ -36,6 +38,16 @@ def read_feed_streams(spark: SparkSession, landing_folder: str, batch_bytes: int
     return Feeds(stream("rule"), stream("menu"))
 
 
+def first_copies(fetches: DataFrame, *keys: str) -> DataFrame:
+    """Drop the rows of a stream whose keys have been seen before, in this or any earlier batch.
+
+    A streaming ``dropDuplicates`` does not combine rows before its shuffle, so a flood of copies would land in one
+    task. They are therefore first thinned out to one per input partition.
+    """
+    thinned = fetches.withColumn("input_partition", F.spark_partition_id()).dropDuplicates([*keys, "input_partition"])
+    return thinned.drop("input_partition").dropDuplicates(list(keys))
+
+
 class StreamingJob(ABC):
     """A stream that maintains a table. Its progress and its table lie under one folder.
 
@@ -68,7 +80,7 @@ class StreamingJob(ABC):
         return self.table.read()
 
     def start(self, feeds: Feeds, every: str | None = None) -> StreamingQuery:
-        """Go on from the saved progress: at an interval such as '5 minutes', or else until the files at hand are done."""
+        """Go on from the saved progress: at an interval such as '5 minutes', or else just for the files at hand."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.stream(feeds)
@@ -77,7 +89,11 @@ class StreamingJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._write_once)
         )
-        with _session_defaults(self.spark, STATE_SETTINGS):
+        defaults = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            # Every partition has state stores of its own, and Spark's default of 200 would swamp one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _session_defaults(self.spark, defaults):
             return writer.start()
 
     def _write_once(self, batch: DataFrame, batch_id: int) -> None:

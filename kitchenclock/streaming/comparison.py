@@ -19,7 +19,7 @@ from kitchenclock.operators.fetches import (
 from kitchenclock.operators.reconcile import label_counts, report_listing
 from kitchenclock.operators.windows import NAMES, all_windows
 from kitchenclock.sources.inputs import Feeds
-from kitchenclock.streaming.base import StreamingJob, cached
+from kitchenclock.streaming.base import StreamingJob, cached, first_copies
 
 
 class MismatchCountStream(StreamingJob):
@@ -76,8 +76,8 @@ class FetchPairStream(StreamingJob):
     def stream(self, feeds: Feeds) -> DataFrame:
         period = period_number(F.col("fetched_at"), self.within)
         nearby_periods = F.explode(F.sequence(period - 1, period + 1))
-        rule = rule_schedules(feeds.rule).dropDuplicates(["fetch_id"]).withColumn("period", nearby_periods)
-        menu = menu_schedules(feeds.menu).dropDuplicates(["fetch_id"]).withColumn("period", period)
+        rule = first_copies(rule_schedules(feeds.rule), "fetch_id").withColumn("period", nearby_periods)
+        menu = first_copies(menu_schedules(feeds.menu), "fetch_id").withColumn("period", period)
         apart = F.abs(seconds_between(F.col("rule.fetched_at"), F.col("menu.fetched_at")))
         return (
             rule.alias("rule")
@@ -85,7 +85,8 @@ class FetchPairStream(StreamingJob):
             .where(apart <= self.within.total_seconds())
             .select(
                 *LISTING,
-                *(F.col(f"{feed}.{name}").alias(f"{feed}_{name}") for feed in FEEDS for name in ("fetch_id", "fetched_at")),
+                *(F.col(f"{feed}.fetch_id").alias(f"{feed}_fetch_id") for feed in FEEDS),
+                *(F.col(f"{feed}.fetched_at").alias(f"{feed}_fetched_at") for feed in FEEDS),
                 (F.col("rule.schedule") == F.col("menu.schedule")).alias("agrees"),
             )
         )

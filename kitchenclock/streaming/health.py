@@ -2,17 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitchenclock.functions.instants import period_number, seconds_between, utc_hour_start
 from kitchenclock.operators.fetches import FEED_LISTING, fetch_outcomes, is_listed
 from kitchenclock.sources.inputs import Feeds
-from kitchenclock.streaming.base import StreamingJob, cached
+from kitchenclock.streaming.base import StreamingJob, cached, first_copies
 
 
 class HourlyHealthStream(StreamingJob):
-    """Keeps each feed's share of failed fetches per UTC hour, to tell outages from closures. Late rows correct their hour."""
+    """Keeps each feed's share of failed fetches per UTC hour of fetching, to tell outages from real closures."""
 
     table_name = "hourly_health"
     schema = "feed string, hour_start timestamp, fetches bigint, failed_fetches bigint, failure_rate double"
@@ -22,7 +22,7 @@ class HourlyHealthStream(StreamingJob):
         return (
             fetch_outcomes(*feeds)
             .select("feed", "fetch_id", utc_hour_start(F.col("fetched_at")).alias("hour_start"), "usable")
-            .dropDuplicates(["feed", "fetch_id"])
+            .transform(first_copies, "feed", "fetch_id")
             .groupBy(*self.keys)
             .agg(F.count("*").alias("fetches"), F.count_if(~F.col("usable")).alias("failed_fetches"))
             .withColumn("failure_rate", F.col("failed_fetches") / F.col("fetches"))
@@ -45,14 +45,14 @@ class FailureBurstStream(StreamingJob):
         self.max_gap = max_gap
 
     def stream(self, feeds: Feeds) -> DataFrame:
-        return fetch_outcomes(*feeds).where(is_listed() & ~F.col("usable")).dropDuplicates(["feed", "fetch_id"])
+        return first_copies(fetch_outcomes(*feeds).where(is_listed() & ~F.col("usable")), "feed", "fetch_id")
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         with cached(batch) as failures:
             # Failures in one period as long as the gap share a burst, so a listing has at most one row per period.
             pieces = (
                 failures.groupBy(*FEED_LISTING, period_number(F.col("fetched_at"), self.max_gap).alias("period"))
-                .agg(*self._burst_columns("fetched_at", "fetched_at"), F.count("*").alias("failures"))
+                .agg(*_burst_span("fetched_at", "fetched_at"), F.count("*").alias("failures"))
                 .drop("period")
             )
             stored = self.table.read().join(failures.select(*FEED_LISTING).distinct(), list(FEED_LISTING), "left_semi")
@@ -68,9 +68,9 @@ class FailureBurstStream(StreamingJob):
             pieces.withColumn("gap", seconds_between(reached, F.col("started_at")))
             .withColumn("burst", F.count_if(F.col("gap") > self.max_gap.total_seconds()).over(in_order))
             .groupBy(*FEED_LISTING, "burst")
-            .agg(*self._burst_columns("started_at", "ended_at"), F.sum("failures").alias("failures"))
+            .agg(*_burst_span("started_at", "ended_at"), F.sum("failures").alias("failures"))
         )
 
-    @staticmethod
-    def _burst_columns(start: str, end: str):
-        return F.min(start).alias("started_at"), F.max(end).alias("ended_at")
+
+def _burst_span(start: str, end: str) -> list[Column]:
+    return [F.min(start).alias("started_at"), F.max(end).alias("ended_at")]

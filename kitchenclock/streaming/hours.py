@@ -10,7 +10,7 @@ from kitchenclock.operators.fetches import LISTING, current_menu_schedules, menu
 from kitchenclock.operators.windows import NAMES, stack_feeds
 from kitchenclock.sources.inputs import Feeds
 from kitchenclock.sources.versioned import VersionedTable
-from kitchenclock.streaming.base import StreamingJob
+from kitchenclock.streaming.base import StreamingJob, first_copies
 
 
 class FeedHoursStream(StreamingJob):
@@ -27,7 +27,7 @@ class FeedHoursStream(StreamingJob):
             rule_fetches(feeds.rule).select(*fetch, rules.windows("rules").alias("windows")),
             menu_fetches(feeds.menu).select(*fetch, menus.windows("blocks").alias("windows")),
         )
-        return fetches.dropDuplicates(["feed", "fetch_id"]).select("feed", *fetch, F.inline("windows"))
+        return first_copies(fetches, "feed", "fetch_id").select("feed", *fetch, F.inline("windows"))
 
 
 class RuleCheckStream(StreamingJob):
@@ -42,7 +42,8 @@ class RuleCheckStream(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, tolerance_minutes: int = DEFAULT_TOLERANCE_MINUTES):
         super().__init__(spark, folder)
         self.tolerance_minutes = tolerance_minutes
-        self.menu_hours = VersionedTable(spark, f"{folder}/menu_schedules", "slug string, brand string, menu array<int>")
+        menu_schema = "slug string, brand string, menu array<int>"
+        self.menu_hours = VersionedTable(spark, f"{folder}/menu_schedules", menu_schema)
 
     def store_menu_hours(self, menu_feed: DataFrame) -> None:
         """Store the current menu schedules. A running stream uses them from its next batch on."""
@@ -51,7 +52,7 @@ class RuleCheckStream(StreamingJob):
     def stream(self, feeds: Feeds) -> DataFrame:
         if not self.menu_hours.commits():
             raise FileNotFoundError(f"no menu hours have been stored at {self.menu_hours.path}")
-        return rule_schedules(feeds.rule).dropDuplicates(["fetch_id"])
+        return first_copies(rule_schedules(feeds.rule), "fetch_id")
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         window, menu = F.col("window"), or_empty(F.col("menu"))

@@ -17,11 +17,13 @@ NAMES = [
     *('Say "hi", 🌶\\', "two\nlines\r\n", " padded ", "ab", "b", "aaaa", "aaaaaa", "食堂", "", None),
 ]
 CLOCKS = ["00:00", "00:03", "02:00", "9:00", "09:00", "09:05", "09:06", "10:00", "17:00", "18:00", "21:00", "23:59"]
-ODD_TIMES = ["24:00", "9:30:00", "9:5", "", " 9:30", "9:30\n", "٠٩:٣٠", "closed", "[1]", "null", 930, 0, 9.5, True, False]
+ODD_TIMES = ["24:00", "9:30:00", "9:5", "", " 9:30", "9:30\n", "٠٩:٣٠", "closed", "[1]", "null"]
+ODD_TIMES += [930, 0, 9.5, True, False]
 ODD_FLAGS = [0, 1, 2, 0.0, -0.0, None, "", "0", "false", "a,b", '"', [], [0, 0], {}, {"a": 0, "b": [1]}]
 ODD_DAYS = ["MON", " monday", "", 1, True, None, ["MONDAY"]]
 ODD_NODES = [None, "", "text", "[1,1]", 0, 7, True, False, [], {}, [None], {"sections": 1}]
 BROKEN_RESPONSES = [None, "", " ", "null", "[]", "7", "<html>", '{"error":{"code":429}}', '{"data":{"menus":{']
+METROS = [(1, "Bay", "America/New_York"), (2, "Bay", "Asia/Kolkata"), (3, "Lost", "No/Zone"), (4, "Far", "UTC")]
 HOURS = [0, 0.1, 0.2, 1, 1 + 1 / 6, 1.3, 2, 23.5, 24, 73, 150, 151.5, 300, 480, 490, 600, 601, 648, 658]
 
 
@@ -59,12 +61,15 @@ class Generator:
         ]
         return self.node({"schedule_rules": [self.node(rule) for rule in rules]})
 
+    def flags(self, days: list[int]) -> list:
+        return [self.spoil(day % 7 in days, ODD_FLAGS) for day in range(self.spoil(7, [0, 3, 9], 0.1))]
+
     def menu(self, week):
         blocks = [
             {
                 "startTime": self.time(start),
                 "endTime": self.time(end),
-                "daysBitArray": [self.spoil(day % 7 in days, ODD_FLAGS) for day in range(self.spoil(7, [0, 3, 9], 0.1))],
+                "daysBitArray": self.flags(days),
             }
             for days, start, end in week
         ]
@@ -79,7 +84,8 @@ class Generator:
             catalogs = [name for name in ("STANDARD_DELIVERY", "PICKUP", "a.b c") if self.sometimes(0.9)]
             document = {"availability_by_catalog": self.spoil({name: self.catalog(week) for name in catalogs})}
         else:
-            menus = {key: self.menu(week) for key in self.random.sample(["m", "0", "a.b", ""], self.spoil(1, [0, 3], 0.2))}
+            keys = self.random.sample(["m", "0", "a.b", ""], self.spoil(1, [0, 3], 0.2))
+            menus = {key: self.menu(week) for key in keys}
             document = {"data": self.node({"menus": list(menus.values()) if self.sometimes(0.2) else menus})}
         text = json.dumps(document, indent=self.random.choice([None, 1]))
         return text + self.spoil("", [" ", " x", "{}", ",1", "]"])
@@ -107,6 +113,10 @@ class Generator:
         text = json.dumps(self.node({**members, "response": "@"}))
         return self.spoil(text.replace('"@"', (self.response(feed) or "null").replace("\n", "")), ["", "  ", "# note"])
 
+    def review(self, number: int) -> tuple:
+        names = (*self.names(), *self.names())
+        return number, *names, self.random.choice([True, *[False] * 8, None]), self.spoil(at(number * 15), [None], 0.1)
+
     def tables(self) -> dict[str, list[tuple]]:
         lines = [self.line() for _ in range(200)]
         lines += self.random.choices(lines, k=60)
@@ -114,18 +124,14 @@ class Generator:
         renames = [(f"c{step}", f"c{step + 1}") for step in range(20)]
         renames += [("c20", "k-3"), ("old-4", "k-4"), ("k_1", "k-1"), ("x", "y"), ("y", "x"), ("#5", "x"), ("C3", None)]
         renames += [("k-2", "k-2"), ("z", "k-2"), ("z", "k-3"), ("z", "k-4")]
-        verdicts = [True, *[False] * 8, None]
         return {
             "rule_feed": self.feed("rule"),
             "menu_feed": self.feed("menu"),
             "feed_lines": [(number, f"part-{number % 3}.jsonl", line) for number, line in enumerate(lines)],
             "kitchens": [(slug, self.random.choice([1, 1, 1, 2, 3, 9, None]), None) for slug in slugs[:-1]],
-            "metros": [(1, "Bay", "America/New_York"), (2, "Bay", "Asia/Kolkata"), (3, "Lost", "No/Zone"), (4, "Far", "UTC")],
+            "metros": METROS,
             "slug_renames": [(number, *pair, at(-number % 2)) for number, pair in enumerate(renames)] * 2,
-            "match_reviews": [
-                (number, *self.names(), *self.names(), self.random.choice(verdicts), self.spoil(at(number * 15), [None], 0.1))
-                for number in range(40)
-            ],
+            "match_reviews": [self.review(number) for number in range(40)],
         }
 
 

@@ -13,7 +13,11 @@ from kitchenclock.functions.clock import WEEKDAYS
 START = datetime(2024, 3, 4, tzinfo=UTC)
 
 NUMBER, TEXT, INSTANT = pa.int64(), pa.string(), pa.timestamp("us", "UTC")
-FEED = {"fetch_id": NUMBER, "b_name": TEXT, "vb_name": TEXT, "response": TEXT, "fetched_at": INSTANT, "loaded_at": INSTANT}
+FEED = {
+    "fetch_id": NUMBER,
+    **dict.fromkeys(("b_name", "vb_name", "response"), TEXT),
+    **dict.fromkeys(("fetched_at", "loaded_at"), INSTANT),
+}
 TABLES = {
     "rule_feed": FEED,
     "menu_feed": FEED,

@@ -41,7 +41,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected) -> None:
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """Check a result's columns, types and rows against the DuckDB statement of that name."""
     actual, expected = result.toArrow(), run_sql(data_dir, duckdb_sql(name))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
 
 

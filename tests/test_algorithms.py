@@ -37,7 +37,8 @@ def edges_of(minutes: set[int]) -> list[int]:
 
 def test_span_arithmetic_equals_sets_of_minutes(spark):
     random = Random(1)
-    cases = [(random_schedule(random), random_schedule(random), random.choice([0, 60, 1439, 10079])) for _ in range(200)]
+    minutes = random.choices([0, 60, 1439, 10079], k=200)
+    cases = [(random_schedule(random), random_schedule(random), minute) for minute in minutes]
     edges = spans.open_edges("first")
     computed = spark.createDataFrame(cases, "first array<int>, second array<int>, minute int").select(
         edges,
@@ -50,7 +51,8 @@ def test_span_arithmetic_equals_sets_of_minutes(spark):
     for (first, second, minute), row in zip(cases, computed.collect(), strict=True):
         own, other = minutes_of(*first), minutes_of(*second)
         profile = [len(own.intersection(range(start, start + 60))) / 60 for start in range(0, 10080, 60)]
-        assert tuple(row) == (edges_of(own), edges_of(own | other), edges_of(own ^ other), len(own), minute in own, profile)
+        assert row[:3] == (edges_of(own), edges_of(own | other), edges_of(own ^ other))
+        assert row[3:] == (len(own), minute in own, profile)
 
 
 def test_overlap_sweep_equals_comparing_all_pairs(spark):
@@ -61,9 +63,11 @@ def test_overlap_sweep_equals_comparing_all_pairs(spark):
         for window in schedule:
             shared = [minutes_of(window) & minutes_of(other) for other in schedule if other != window]
             if any(shared):
-                expected.append((slug, window // 1440 % 1440, window % 1440, sum(map(bool, shared)), len(set().union(*shared))))
+                times = window // 1440 % 1440, window % 1440
+                expected.append((slug, *times, sum(map(bool, shared)), len(set().union(*shared))))
     rows = [("rule", slug, "brand", schedule) for slug, schedule in schedules.items()]
-    result = overlapping_windows(spark.createDataFrame(rows, "feed string, slug string, brand string, schedule array<int>"))
+    schema = "feed string, slug string, brand string, schedule array<int>"
+    result = overlapping_windows(spark.createDataFrame(rows, schema))
     assert_same_rows(result.drop("feed", "brand", "day"), expected)
 
 
@@ -71,11 +75,12 @@ def test_overlap_sweep_equals_comparing_all_pairs(spark):
 def test_running_aggregates_equal_loops(spark, part):
     random = Random(3)
     # Values are sparse, so that some have to be carried across slices that hold none.
-    rows = [(random.choice("aaaaaabc"), step, random.randrange(99) if random.random() < 0.03 else None) for step in range(400)]
+    values = [random.randrange(99) if random.random() < 0.03 else None for _ in range(400)]
+    rows = [(random.choice("aaaaaabc"), step, value) for step, value in enumerate(values)]
     table = spark.createDataFrame(rows, "slug string, step int, value int")
     timeline = Timeline(table, None) if part == "quiet" else Timeline(table.limit(0), table)
     variants = list(product((min, max, sum), ("before", "after")))
-    columns = {f"{function.__name__}_{side}": Running(function.__name__, F.col("value"), side) for function, side in variants}
+    columns = {f"{how.__name__}_{side}": Running(how.__name__, F.col("value"), side) for how, side in variants}
 
     def running(row, function, side):
         others = [other for other in rows if other[0] == row[0] and other[2] is not None]
@@ -105,7 +110,8 @@ def test_chains_equal_walking_step_by_step(spark):
 
 def test_components_equal_merging_sets(spark):
     random = Random(5)
-    edges = [(f"path-{step}", f"path-{step + 1}") for step in range(200)] + [("hub", f"leaf-{leaf}") for leaf in range(200)]
+    edges = [(f"path-{step}", f"path-{step + 1}") for step in range(200)]
+    edges += [("hub", f"leaf-{leaf}") for leaf in range(200)]
     edges += [(f"n{random.randrange(300)}", f"n{random.randrange(300)}") for _ in range(170)]
     groups = {}
     for a, b in edges:
@@ -121,9 +127,9 @@ def test_components_equal_merging_sets(spark):
 
 @pytest.fixture(scope="module")
 def crowded_names():
-    """Two overlapping sets of names over a tiny alphabet, from one character to several dozen, with many near copies."""
+    """Two overlapping sets of short and long names over a tiny alphabet, with many near copies."""
     random = Random(6)
-    stems = ["".join(random.choices("abc", k=length)) for length in (1, 2, 3, 4, 5, 6, 8, 10, 14, 20, 60) for _ in range(3)]
+    stems = ["".join(random.choices("abc", k=length)) for length in (1, 2, 3, 4, 5, 6, 8, 10, 14, 20, 60) * 3]
 
     def vary(name: str) -> str:
         for _ in range(random.randrange(3)):
@@ -161,7 +167,8 @@ def test_near_misses_equal_comparing_all_pairs(spark, crowded_names, max_edits):
 def test_similar_brands_equal_comparing_all_pairs(spark, crowded_names, least):
     rule, menu = crowded_names
     pieces = {name: {name[start : start + 3] for start in range(len(name) - 2)} for name in rule | menu}
-    pairs = [(r, m, len(pieces[r] & pieces[m]) / len(pieces[r] | pieces[m])) for r, m in product(rule - menu, menu) if pieces[r]]
+    candidates = product([name for name in rule - menu if pieces[name]], menu)
+    pairs = [(r, m, len(pieces[r] & pieces[m]) / len(pieces[r] | pieces[m])) for r, m in candidates]
     expected = [(r, m, round(similarity, 9)) for r, m, similarity in pairs if similarity >= least]
     assert len(expected) > 50
     assert_same_rows(similar_brand_names(*one_kitchen_feeds(spark, crowded_names), least), expected)

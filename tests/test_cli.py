@@ -38,7 +38,7 @@ def test_refusals_are_explained(spark, capsys, awkward_dir, command, complaint):
 
 def test_sql_sees_the_feeds_the_report_and_the_function(spark, capsys, awkward_dir):
     statement = """
-        SELECT (SELECT count(*) FROM hours_mismatch_report) > (SELECT sum(size(regular_hours(response))) FROM menu_feed)"""
+        SELECT count(*) > (SELECT sum(size(regular_hours(response))) FROM menu_feed) FROM hours_mismatch_report"""
     assert main(["sql", statement, "--data", awkward_dir]) == 0
     assert "true|" in capsys.readouterr().out
 

@@ -27,7 +27,8 @@ def test_audit_sample_is_an_even_draw_of_distinct_rows(spark, request, tables):
         drawn = [row for row in sample if row[8] == label]
         assert [row[9] for row in drawn] == [size] * min(size, 200)
         for has_trait in (lambda row: row[3] == "monday", lambda row: (row[1] or "") < "Q"):
-            assert sum(map(has_trait, drawn)) / len(drawn) == pytest.approx(sum(map(has_trait, population)) / size, abs=0.12)
+            true_share = sum(map(has_trait, population)) / size
+            assert sum(map(has_trait, drawn)) / len(drawn) == pytest.approx(true_share, abs=0.12)
 
 
 def test_audit_sample_depends_on_the_seed_but_not_on_the_layout(spark, awkward_dir):

@@ -25,14 +25,23 @@ def with_flags(flags_json: str) -> str:
 
 RULE_CASES = {
     "seconds are cut": ('[{"days_of_week":["MONDAY"],"from":"09:00:59.000","to":"17:00:00.000"}]', [MONDAY]),
-    "first day only": ('[{"days_of_week":["FRIDAY","SATURDAY"],"from":"18:00","to":"02:00"}]', [("friday", "18:00", "02:00")]),
+    "first day only": (
+        '[{"days_of_week":["FRIDAY","SATURDAY"],"from":"18:00","to":"02:00"}]',
+        [("friday", "18:00", "02:00")],
+    ),
     "no day": ('[{"days_of_week":[],"from":"09:00","to":"17:00"}]', [(None, "09:00", "17:00")]),
     "days as text": ('[{"days_of_week":"MONDAY","from":"09:00","to":"17:00"}]', [(None, "09:00", "17:00")]),
     "no closing time": ('[{"days_of_week":["MONDAY"],"from":"09:00"}]', [("monday", "09:00", None)]),
-    "unpadded and object times": ('[{"days_of_week":["MONDAY"],"from":"9:30:00","to":{"h":17}}]', [("monday", "9:30:", None)]),
+    "unpadded and object times": (
+        '[{"days_of_week":["MONDAY"],"from":"9:30:00","to":{"h":17}}]',
+        [("monday", "9:30:", None)],
+    ),
     "numbers and booleans": ('[{"days_of_week":[1],"from":930,"to":false}]', [("1", "930", "false")]),
     "text that looks like JSON": ('[{"days_of_week":["null"],"from":"[1]","to":"{}"}]', [("null", "[1]", "{}")]),
-    "rule that is no object": ('[5,{"days_of_week":["MONDAY"],"from":"09:00","to":"17:00"}]', [(None, None, None), MONDAY]),
+    "rule that is no object": (
+        '[5,{"days_of_week":["MONDAY"],"from":"09:00","to":"17:00"}]',
+        [(None, None, None), MONDAY],
+    ),
     "no rules": ("[]", []),
     "null rules": ("null", []),
     "rules as text": ('"[1,2]"', []),
@@ -62,7 +71,7 @@ MENU_CASES = {
     "no response": (None, [], {"null_response": 1}),
     "empty text": ("", [], {"invalid_json": 1}),
     "cut off": (with_flags("[true]")[:-1], [], {"invalid_json": 1}),
-    **{f"followed by {tail}": (with_flags("[true]") + tail, [], {"invalid_json": 1}) for tail in ("x", "{}", ",1", "]")},
+    **{f"tail {tail}": (with_flags("[true]") + tail, [], {"invalid_json": 1}) for tail in ("x", "{}", ",1", "]")},
 }
 
 
@@ -92,7 +101,9 @@ def test_sql_function_keeps_whole_times_and_takes_a_variant(spark):
 @pytest.mark.parametrize("catalog", ["PICKUP", "standard_delivery", "a.b `c` [0]"])
 def test_only_the_chosen_catalog_is_read(spark, catalog):
     rule_feed = feed(
-        spark, fetch(1, rule_response("monday 09:00 17:00", catalog=catalog)), fetch(2, rule_response("friday 10:00 11:00"))
+        spark,
+        fetch(1, rule_response("monday 09:00 17:00", catalog=catalog)),
+        fetch(2, rule_response("friday 10:00 11:00")),
     )
     assert_same_rows(rule_feed_hours(rule_feed, catalog), [("k", "Brand", *MONDAY)])
 

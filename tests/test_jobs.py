@@ -59,7 +59,8 @@ def test_report_from_files_quarantines_what_does_not_count(spark, tmp_path):
 
 def test_ingesting_stores_every_line_once(spark, tmp_path):
     job, rule_line = LineIngest(spark, str(tmp_path)), export_line("rule", RULE)
-    delivery = lines(spark, rule_line, export_line("menu", MENU), rule_line, "{", export_line("rule", RULE, "2023-02-29T00:00:00Z"))
+    impossible_date = export_line("rule", RULE, "2023-02-29T00:00:00Z")
+    delivery = lines(spark, rule_line, export_line("menu", MENU), rule_line, "{", impossible_date)
     with interrupted_at(job.feeds["menu"]):
         job.load(delivery)
     assert job.load(delivery) == 4
@@ -86,7 +87,12 @@ def test_merging_a_delivery_into_current_hours(spark, tmp_path):
         export_line("rule", rule_response(), slug="closed"),
         *(export_line("rule", response, slug="new") for response in (RULE, friday, RULE)),
     )
-    expected = [("moved", "friday", "replaced"), ("late", "monday", "kept"), ("closed", None, "replaced"), ("new", "friday", "inserted")]
+    expected = [
+        ("moved", "friday", "replaced"),
+        ("late", "monday", "kept"),
+        ("closed", None, "replaced"),
+        ("new", "friday", "inserted"),
+    ]
     for _ in range(2):
         job.merge_delivery(delivery)
         assert_same_rows(job.read().select("slug", "day", "origin"), expected)
@@ -111,7 +117,8 @@ def test_refreshing_reports_the_net_change_once(spark, tmp_path):
 
 
 def test_backfilling_resumes_and_takes_in_late_rows(spark, tmp_path):
-    rule_feed = feed(spark, fetch(1, RULE), fetch(1, RULE), fetch(2, RULE, loaded_hour=170), fetch(200, RULE), fetch(400, RULE))
+    late = fetch(2, RULE, loaded_hour=170)
+    rule_feed = feed(spark, fetch(1, RULE), fetch(1, RULE), late, fetch(200, RULE), fetch(400, RULE))
     menu_feed, job = feed(spark, fetch(3, MENU)), HoursArchive(spark, str(tmp_path))
     assert job.backfill(rule_feed, menu_feed, max_batches=1) == 1
     assert job.backfill(rule_feed.where("fetch_id < 200"), menu_feed) == 1
@@ -123,7 +130,7 @@ def test_backfilling_resumes_and_takes_in_late_rows(spark, tmp_path):
 
 def test_exported_text_survives_unchanged(spark, tmp_path):
     texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", 'a\\"', "\\N", "null", "#x", "9:30:", "007", "食堂 🌶"]
-    texts += ["a\nb", "a\rb", "a\r\nb", "\n", "\r", "\t", "\x00", "﻿a", '",\n"']
+    texts += ["a\nb", "a\rb", "a\r\nb", "\n", "\r", "\t", "\x00", "\ufeffa", '",\n"']
     findings = [(*[text] * 8, label, 2) for text in texts for label in ("Unknown", "Out of Range")]
     counted = spark.createDataFrame([*findings, (*"abcdefgh", "In Range", 1)], COUNTED_REPORT_SCHEMA)
     job = MismatchExport(spark, str(tmp_path))

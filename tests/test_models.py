@@ -20,7 +20,8 @@ from tests.comparing import assert_same_rows, rows_of, run_sql
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_archetypes_are_tight_clusters_about_their_stored_means(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(f"{tables}_dir")
-    hours = f"SELECT slug, brand, minute // 60, count(*) FROM ({duckdb_sql('listing_minutes')}) WHERE on_menu GROUP BY ALL"
+    open_minutes = duckdb_sql("listing_minutes")
+    hours = f"SELECT slug, brand, minute // 60, count(*) FROM ({open_minutes}) WHERE on_menu GROUP BY ALL"
     profiles = defaultdict(lambda: np.zeros(168))
     for slug, brand, hour, minutes in rows_of(run_sql(data_dir, hours)):
         profiles[slug, brand][hour] = minutes / 60
@@ -44,14 +45,17 @@ def test_archetypes_are_tight_clusters_about_their_stored_means(spark, request,
 def test_archetypes_of_fewer_patterns_than_clusters(spark, tmp_path):
     whole, cut = menu_response("monday 09:00 17:00"), menu_response("monday 09:00 12:00", "monday 12:00 17:00")
     menu_feed = feed(spark, fetch(1, whole, "a"), fetch(2, cut, "b"), fetch(3, menu_response(), "closed"))
-    assert_same_rows(ScheduleArchetypes(spark, str(tmp_path)).fit(menu_feed), [(slug, "brand", 0, 0.0) for slug in "ab"])
+    assigned = ScheduleArchetypes(spark, str(tmp_path)).fit(menu_feed)
+    assert_same_rows(assigned, [("a", "brand", 0, 0.0), ("b", "brand", 0, 0.0)])
 
 
 def test_match_model_ranks_held_out_reviews(spark, sample_dir):
     scored = learned.listing_match_model(spark, sample_dir).collect()
-    held_out = "SELECT review_id FROM match_reviews WHERE (same_store IS NOT NULL AND reviewed_at < '2024-03-25') IS NOT TRUE"
+    for_training = "same_store IS NOT NULL AND reviewed_at < '2024-03-25'"
+    held_out = f"SELECT review_id FROM match_reviews WHERE ({for_training}) IS NOT TRUE"
     assert sorted(row[:1] for row in scored) == sorted(rows_of(run_sql(sample_dir, held_out)))
-    same, different = ([row.match_probability for row in scored if row.same_store is verdict] for verdict in (True, False))
+    same = [row.match_probability for row in scored if row.same_store]
+    different = [row.match_probability for row in scored if row.same_store is False]
     assert np.greater.outer(same, different).mean() > 0.9
     assert all(row.predicted_same == (row.match_probability >= 0.5) for row in scored)
 
@@ -64,7 +68,7 @@ def test_match_model_sees_through_renames_and_scores_odd_rows(spark, tmp_path):
     training = []
     for number in range(30):
         slug, brand = f"kitchen-{number}", f"Tacos {number}"
-        pairs = [(slug.upper(), brand, slug, brand), (slug, brand, slug, "Pies"), (f"diner-{number}", brand, slug, brand)]
+        pairs = [(slug, brand, *other) for other in [(slug.upper(), brand), (slug, "Pies"), (f"diner-{number}", brand)]]
         training += [review(number * 3 + kind, names, kind == 0, 1) for kind, names in enumerate(pairs)]
     renamed, unrelated = ("Old_Name", "Soup", "new-name", "soup"), ("other-name", "Soup", "new-name", "soup")
     queue = [review(100, renamed, None, None), review(101, renamed, False, 600), review(102, unrelated, True, None)]
@@ -117,7 +121,8 @@ def test_unusual_schedules_finds_planted_mistakes_and_spares_honest_differences(
     listings += [(f"owl-{n}", "Owl", night) for n in range(3)]
     listings += [("closed", "Chain", []), ("no-name", None, breakfast)]
     # The mistakes: AM and PM mixed up at one kitchen of a dinner chain, and hours that nobody else keeps.
-    listings += [("swapped", "Chain", dinner), ("swapped", "Chain", breakfast), ("typo", "Lone", daily("00:00", "17:00"))]
+    listings += [("swapped", "Chain", dinner), ("swapped", "Chain", breakfast)]
+    listings += [("typo", "Lone", daily("00:00", "17:00"))]
     menu_feed = feed(spark, *(fetch(n, menu_response(*hours), *names) for n, (*names, hours) in enumerate(listings)))
     rule_feed = feed(spark, fetch(1, rule_response(*breakfast), "swapped", "Chain"), fetch(2, None, "typo", "Lone"))
     kitchens = table(spark, "kitchens", [(slug, 1, None) for slug in {slug for slug, *_ in listings} - {"typo"}])

@@ -99,10 +99,17 @@ def test_pairing_equals_nested_loops(spark, rule_windows, menu_windows):
 
 @pytest.mark.parametrize(
     "name",
-    ["hours_mismatch_report", "latest_mismatch_report", "catalog_mismatch_report", "report_from_json_files", "sort_report"],
+    [
+        "hours_mismatch_report",
+        "latest_mismatch_report",
+        "catalog_mismatch_report",
+        "report_from_json_files",
+        "sort_report",
+    ],
 )
 def test_reports_are_sorted_by_name_and_day_with_nulls_first(spark, sample_dir, name):
-    keys = [[(value is not None, value) for value in (row[1], row[3])] for row in named_queries()[name](spark, sample_dir).collect()]
+    rows = named_queries()[name](spark, sample_dir).collect()
+    keys = [[(value is not None, value) for value in (row.virtual_restaurant_name, row.day)] for row in rows]
     assert keys == sorted(keys)
 
 

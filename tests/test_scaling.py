@@ -57,10 +57,11 @@ def test_report_reads_three_columns_and_shuffles_only_counted_windows(spark, sam
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("name", ["paired_shift_report", "open_minutes_overlap", "weekly_open_spans", "catalog_agreement"])
+@pytest.mark.parametrize(
+    "name", ["paired_shift_report", "open_minutes_overlap", "weekly_open_spans", "catalog_agreement"]
+)
 def test_comparing_current_hours_shuffles_each_feed_once(spark, sample_dir, as_if_large, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert plan_of(QUERIES[name](spark, sample_dir)).count("Exchange") == 2
+    assert plan_of(QUERIES[name](spark, sample_dir)).count("Exchange") == 2
 
 
 @pytest.mark.parametrize("name", ["audit_sample", "worst_listings_per_metro"])
