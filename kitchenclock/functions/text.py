@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GRAM_LENGTH = 3
+BITMAP_WORDS = 4
 
 
 def reduce_name(name: Column) -> Column:
@@ -23,6 +24,25 @@ def jaccard(items: Column, other: Column) -> Column:
     return F.try_divide(F.array_size(F.array_intersect(items, other)), F.array_size(F.array_union(items, other)))
 
 
+def set_bitmap(items: Column) -> Column:
+    """A set as an array of four 64-bit words, in which each element flips the one bit that its hash picks."""
+
+    def word(index: Column) -> Column:
+        def flip(bits: Column, item: Column) -> Column:
+            bit = F.pmod(F.hash(item), 64 * BITMAP_WORDS) - 64 * index
+            mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+            return F.when(bit.between(0, 63), bits.bitwiseXOR(mask)).otherwise(bits)
+
+        return F.aggregate(items, F.lit(0).cast("bigint"), flip)
+
+    return F.transform(F.sequence(F.lit(0), F.lit(BITMAP_WORDS - 1)), word)
+
+
+def least_difference(bitmap: Column, other: Column) -> Column:
+    """A cheap lower bound on the elements that only one of two sets has: shared ones flip the same bits in both."""
+    return sum(F.bit_count(bitmap[index].bitwiseXOR(other[index])) for index in range(BITMAP_WORDS))
+
+
 def edit_similarity(name: Column, other: Column) -> Column:
     """1 minus the edits between two texts per character of the longer one; null if both are empty."""
     return 1 - F.try_divide(F.levenshtein(name, other), F.greatest(F.length(name), F.length(other)))

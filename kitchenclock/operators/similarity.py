@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitchenclock.functions.text import GRAM_LENGTH, jaccard, reduce_name, trigrams
+from kitchenclock.functions.evaluation import with_computed
+from kitchenclock.functions.text import GRAM_LENGTH, jaccard, least_difference, reduce_name, set_bitmap, trigrams
 from kitchenclock.operators.fetches import FEEDS, LISTING, is_feed, is_listed, with_listing
 from kitchenclock.operators.windows import stack_feeds
 from kitchenclock.sources.storage import materialize
@@ -19,6 +20,9 @@ from kitchenclock.sources.storage import materialize
 # So many of the most frequent trigrams are ranked. All others count as equally rare, which loses no pair.
 RANKED_TRIGRAMS = 200_000
 
+# Added to bounds, so that floating-point error cannot make them too tight.
+FLOAT_SLACK = 1e-6
+
 
 def near_miss_listings(rule_feed: DataFrame, menu_feed: DataFrame, max_edits: int = 2) -> DataFrame:
     """Propose partners for listings that are on one feed only.
@@ -68,18 +72,16 @@ def similar_brand_names(rule_feed: DataFrame, menu_feed: DataFrame, min_similari
             trigrams(F.col("brand")).alias("grams"),
         )
     )
-    # The slack keeps floating-point error from making the count one too small.
-    may_lack = F.floor(F.size("grams") * (1 - min_similarity) + 1e-6).cast("int")
-    return (
-        _candidate_pairs(brands, may_lack)
-        .select(
-            F.col("rule.brand").alias("rule_brand"),
-            F.col("menu.brand").alias("menu_brand"),
-            jaccard(F.col("rule.grams"), F.col("menu.grams")).alias("similarity"),
-        )
-        .where(F.col("similarity") >= min_similarity)
+    may_lack = F.floor(F.size("grams") * (1 - min_similarity) + FLOAT_SLACK).cast("int")
+    may_differ = (F.col("rule.size") + F.col("menu.size")) * (1 - min_similarity) / (1 + min_similarity) + FLOAT_SLACK
+    likely = (
+        _candidate_pairs(brands.withColumns({"size": F.size("grams"), "bitmap": set_bitmap(F.col("grams"))}), may_lack)
+        .where(least_difference(F.col("rule.bitmap"), F.col("menu.bitmap")) <= may_differ)
+        .select(*(F.col(f"{feed}.brand").alias(f"{feed}_brand") for feed in FEEDS))
         .distinct()
     )
+    similarity = jaccard(trigrams(F.col("rule_brand")), trigrams(F.col("menu_brand")))
+    return with_computed(likely, "similarity", similarity).where(F.col("similarity") >= min_similarity)
 
 
 def _names(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
@@ -104,6 +106,7 @@ def _candidate_pairs(names: DataFrame, may_lack: Column, same: Sequence[str] = (
         .select("*", F.posexplode("prefix").alias("position", "first"))
         .select("*", F.explode(F.slice("prefix", F.col("position") + 2, F.size("prefix"))).alias("second"))
         .select(*names.columns, F.xxhash64(*same, "first", "second").alias("signature"))
+        .drop("grams")
     )
     rule, menu = (signed.where(is_feed(feed)).alias(feed) for feed in FEEDS)
     # Spark's size estimates overlook the signatures, so it must not be left to choose a broadcast.
@@ -111,7 +114,7 @@ def _candidate_pairs(names: DataFrame, may_lack: Column, same: Sequence[str] = (
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Sort each row's ``grams`` by how many rows hold them."""
+    """Sort each row's ``grams`` by how many rows hold them. Each collected list is the trigrams of one name."""
     identity = [column for column in names.columns if column != "grams"]
     grams = names.select(*identity, F.explode("grams").alias("gram"))
     frequent = grams.groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(RANKED_TRIGRAMS)
