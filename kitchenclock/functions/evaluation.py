@@ -17,7 +17,7 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
     The optimiser copies a projected expression into every filter that uses it, but not a generator's output.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def takes_names(build: Callable[..., Built]) -> Callable[..., Built]:

@@ -14,7 +14,7 @@ from kitchenclock.functions.evaluation import takes_names
 from kitchenclock.functions.payload import Document, flatten_present, is_truthy
 from kitchenclock.functions.schedule import build_schedule
 
-# Only these members are decoded; the dishes, which make up most of a response, are stepped over.
+# Only these members are copied out of a parsed response; the dishes, which make up most of it, are not.
 BLOCK_TYPE = "struct<startTime:variant,endTime:variant,daysBitArray:array<variant>>"
 MENU_TYPE = f"struct<sections:array<struct<regularHours:array<{BLOCK_TYPE}>>>>"
 TITLED_MENU_TYPE = f"struct<sections:array<struct<title:variant,regularHours:array<{BLOCK_TYPE}>>>>"

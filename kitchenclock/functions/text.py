@@ -12,6 +12,11 @@ def reduce_name(name: Column) -> Column:
     return F.regexp_replace(F.lower(name), "[^a-z0-9]", "")
 
 
+def letters_and_digits(name: Column) -> Column:
+    """Lower-case a name and keep only its letters and digits, of any script."""
+    return F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", "")
+
+
 def trigrams(name: Column) -> Column:
     """The distinct runs of three consecutive code points; none for a shorter name."""
     starts = F.sequence(F.lit(1), F.length(name) - (GRAM_LENGTH - 1))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kitchenclock.operators.fetches import FEEDS, is_feed
 from kitchenclock.operators.lines import ACCEPTED, classify_lines
 from kitchenclock.operators.windows import NAMES, stack_feeds
-from kitchenclock.sources.storage import materialize_counted
+from kitchenclock.sources.storage import materialize
 from kitchenclock.sources.versioned import VersionedTable
 
 ACCEPTED_SCHEMA = "line_id bigint, b_name string, vb_name string, fetched_at timestamp, response string, digest binary"
@@ -28,8 +28,8 @@ class LineIngest:
         new_lines = lines.join(self.statuses().select("line_id"), "line_id", "left_anti")
         accepted = F.col("status") == ACCEPTED
         contents = {"response": F.when(accepted, F.to_json("response")), "line": F.when(~accepted, F.col("line"))}
-        classified, count = materialize_counted(classify_lines(new_lines, self.accepted()).withColumns(contents))
-        if count:
+        classified = materialize(classify_lines(new_lines, self.accepted()).withColumns(contents))
+        if count := classified.count():
             for feed, table in self.feeds.items():
                 table.append(classified.where(accepted & is_feed(feed)), "lines")
             self.quarantine.append(classified.where(~accepted), "lines")

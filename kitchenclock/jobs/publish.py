@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kitchenclock.operators.reconcile import REPORT_SCHEMA, reconcile_hours
 from kitchenclock.operators.windows import menu_feed_hours, rule_feed_hours
+from kitchenclock.session import WRITE_WITHOUT_SORTING, session_defaults
 from kitchenclock.sources.versioned import VersionedTable
 
 HOURS_SCHEMA = (
@@ -36,7 +37,8 @@ class PublishedReport:
         due = [name for name, (table, _) in stages.items() if not table.has(run)][:max_stages]
         for name in due:
             table, build = stages[name]
-            table.replace(build(), run)
+            with session_defaults(table.spark, WRITE_WITHOUT_SORTING):
+                table.replace(build(), run)
         return due
 
     def read(self) -> DataFrame:

@@ -6,7 +6,7 @@ The features depend only on a pair's four names and on the log of slug renames,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitchenclock.functions.text import edit_similarity, jaccard, reduce_name, trigrams
+from kitchenclock.functions.text import edit_similarity, jaccard, letters_and_digits, trigrams
 from kitchenclock.models.classifier import train_classifier, with_chance
 from kitchenclock.operators.fetches import FEEDS
 from kitchenclock.operators.identity import resolve_slug_renames, with_present_slug
@@ -15,8 +15,8 @@ FEATURES = ("same_kitchen", "slug_similarity", "brand_similarity", "brand_overla
 
 
 def present_plain_slugs(slug_renames: DataFrame) -> DataFrame:
-    """``resolve_slug_renames`` over reduced slugs, so that an old slug is recognised however it is punctuated."""
-    reduced = {column: reduce_name(F.col(column)) for column in ("old_slug", "new_slug")}
+    """``resolve_slug_renames`` over bare slugs, so that an old slug is recognised however it is punctuated."""
+    reduced = {column: letters_and_digits(F.col(column)) for column in ("old_slug", "new_slug")}
     return resolve_slug_renames(slug_renames.withColumns(reduced))
 
 
@@ -24,7 +24,7 @@ def with_pair_features(pairs: DataFrame, present_slugs: DataFrame) -> DataFrame:
     """Add the model's features to rows with rule_b_name, rule_vb_name, menu_b_name and menu_vb_name."""
     rows = pairs
     for feed in FEEDS:
-        slug, brand = (reduce_name(F.col(f"{feed}_{name}")) for name in ("b_name", "vb_name"))
+        slug, brand = (letters_and_digits(F.col(f"{feed}_{name}")) for name in ("b_name", "vb_name"))
         rows = rows.withColumns({f"{feed}_slug": slug, f"{feed}_kitchen": slug, f"{feed}_brand": brand})
         rows = with_present_slug(rows, f"{feed}_kitchen", present_slugs)
 

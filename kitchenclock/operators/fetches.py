@@ -1,4 +1,4 @@
-"""Responses reduced to what later steps need, so that no JSON text reaches a shuffle.
+"""Responses reduced to what later steps need, before those steps shuffle them.
 
 A *listing* is a kitchen's slug with a lower-cased brand name. A *fetch* is one fetch_id of one feed; it is *usable* if
 the platform answered with hours data, and has *failed* otherwise. *Fetch order* is by fetched_at, then fetch_id. A

@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchenclock.sources.storage import materialize, materialize_counted
+from kitchenclock.sources.storage import materialize
 
 
 def follow_chains(successors: DataFrame) -> DataFrame:
@@ -19,10 +19,9 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     Returns node, end and hops; the last two are null if the walk runs into a loop. Every pass doubles the length of
     the jumps. While a walk that can end is unfinished, each pass finishes one, so the rest then are loops.
     """
-    first_steps = successors.selectExpr("node", "successor AS end", "1L AS hops", "false AS done")
-    jumps, unfinished = materialize_counted(first_steps)
-    unfinished_before = None
-    while unfinished not in (0, unfinished_before):
+    jumps = materialize(successors.selectExpr("node", "successor AS end", "1L AS hops", "false AS done"))
+    unfinished = None
+    while True:
         onward = jumps.toDF("end", "next_end", "next_hops", "next_done")
         doubled = jumps.join(onward, "end", "left").select(
             "node",
@@ -30,8 +29,10 @@ def follow_chains(successors: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
             F.coalesce("next_done", F.lit(True)).alias("done"),
         )
-        unfinished_before = unfinished
-        jumps, unfinished = materialize_counted(doubled, where="NOT done")
+        jumps = materialize(doubled)
+        unfinished_before, unfinished = unfinished, jumps.where("NOT done").count()
+        if unfinished in (0, unfinished_before):
+            break
     return jumps.select("node", *(F.when(F.col("done"), F.col(name)).alias(name) for name in ("end", "hops")))
 
 
@@ -45,10 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         simple = edges.where(F.col("a") != F.col("b"))
-        edges, remaining = materialize_counted(
-            simple.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        )
-        if not remaining:
+        edges = materialize(simple.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        if edges.isEmpty():
             break
         merges.append(materialize(_merge_targets(edges, seed)))
         edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])

@@ -16,7 +16,7 @@ ACCEPTED = "accepted"
 
 # The members of a line that must be JSON strings. Its response must be an object, and other members are ignored.
 TEXT_MEMBERS = ("feed", "b_name", "vb_name", "fetched_at")
-UTC_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+UTC_INSTANT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

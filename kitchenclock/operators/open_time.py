@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from zoneinfo import available_timezones
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -192,8 +191,8 @@ def open_at_instants(
     Hours are read in the local time of the kitchen's metro area; listings without a known zone are left out. A feed
     that had not answered yet gives null.
     """
-    known_zones = F.split(F.lit(" ".join(sorted(available_timezones()))), " ")
-    zoned_metros = metros.where(F.array_contains(known_zones, F.col("time_zone")))
+    zone = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), F.col("time_zone"))
+    zoned_metros = metros.where(zone.isNotNull())
     wall_clock = F.convert_timezone(F.lit("UTC"), F.col("time_zone"), _utc_wall_clock(F.col("instant")))
     local_minute = F.weekday(wall_clock) * MINUTES_PER_DAY + F.hour(wall_clock) * 60 + F.minute(wall_clock)
     return (

@@ -1,6 +1,6 @@
 """Flattening responses into opening windows: rows of a weekday, an opening time and a closing time.
 
-Windows are taken as published. Nothing is validated or de-duplicated, and nothing here shuffles unless it says so.
+Windows are taken as published. Unless a function says otherwise, nothing is validated or de-duplicated.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -15,6 +15,11 @@ from kitchenclock.sources.storage import materialize, output_folder
 DEFAULT_CUTOFF = datetime(2024, 3, 25, tzinfo=UTC)
 
 
+def _new_model_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """A folder named after the time of training, so that earlier models stay as they are."""
+    return f"{output_folder(spark, output)}/{name}/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
+
+
 def schedule_archetypes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn eight typical weekly opening patterns and assign each listing to one."""
     return ScheduleArchetypes(spark, output_folder(spark, output)).fit(read_feed(spark, data_dir, "menu"))
@@ -24,7 +29,7 @@ def listing_match_model(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Learn from the verdicts before the cut-off which listings are the same store, and score all other reviews."""
-    model_path = f"{output_folder(spark, output)}/listing_match_model"
+    model_path = _new_model_path(spark, output, "listing_match_model")
     reviews = read_table(spark, data_dir, "match_reviews")
     present_slugs = listing_match.present_plain_slugs(read_table(spark, data_dir, "slug_renames"))
     for_training = (F.col("same_store").isNotNull() & (F.col("reviewed_at") < F.lit(cutoff))).eqNullSafe(True)
@@ -37,7 +42,7 @@ def mismatch_risk_model(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Predict at the cut-off which listings will be mismatched a week later, and show what happened."""
-    model_path = f"{output_folder(spark, output)}/mismatch_risk_model"
+    model_path = _new_model_path(spark, output, "mismatch_risk_model")
     schedules = materialize(fetched_schedules(*read_feeds(spark, data_dir)))
     mismatch_risk.train_risk_model(schedules, cutoff, model_path)
     return mismatch_risk.backtest_risk(schedules, cutoff, model_path)

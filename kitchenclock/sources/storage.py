@@ -3,8 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from kitchenclock.session import is_local
 
@@ -17,6 +16,11 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, located = _locate(spark, path)
     file_system.mkdirs(located)
@@ -67,10 +71,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'stage')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
-    """``materialize``, also counting the rows that meet a condition while they are written."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(F.expr(where)).alias("rows")))
-    return stored, observation.get["rows"]

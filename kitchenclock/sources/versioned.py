@@ -22,13 +22,17 @@ UPSERTS_BEFORE_COMPACTION = 32
 
 
 class Commit(NamedTuple):
-    """One finished write. Its folder is named ``commit=<number>.<kind>.<tag>.<attempt>``."""
+    """One write. Its folder is named ``commit=<number>.<kind>.<tag>.<attempt>``."""
 
     number: str
     kind: str
     tag: str
     attempt: str
 
+    @classmethod
+    def of(cls, folder: str) -> "Commit":
+        return cls(*folder.rpartition("/commit=")[2].split("."))
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -47,10 +51,14 @@ class VersionedTable:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if re.search(r"[][{}*?\\]", self.path):
+            raise ValueError(f"Spark would read {self.path!r} as a pattern; choose a folder without []{{}}*?\\")
+
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
         markers = glob(self.spark, f"{self.path}/commit=*/_SUCCESS")
-        return sorted(Commit(*marker.split("/")[-2].removeprefix("commit=").split(".")) for marker in markers)
+        return sorted(Commit.of(marker.removesuffix("/_SUCCESS")) for marker in markers)
 
     def has(self, tag: str) -> bool:
         return any(commit.tag == tag for commit in self.commits())
@@ -59,9 +67,10 @@ class VersionedTable:
         return f"{self.path}/commit={'.'.join(commit)}"
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that ``read`` no longer needs, for a retention policy to remove."""
-        commits = self.commits()
-        return [self.folder(commit) for commit in commits[: len(commits) - len(_live(commits))]]
+        """The folders of replaced and of abandoned writes, for a retention policy to remove."""
+        live = _live(self.commits())
+        writes = sorted(map(Commit.of, glob(self.spark, f"{self.path}/commit=*"))) if live else []
+        return [self.folder(write) for write in writes if write.number <= live[-1].number and write not in live]
 
     def replace(self, rows: DataFrame, tag: str = "all") -> Commit:
         """Make the rows the table's whole content."""
@@ -74,11 +83,15 @@ class VersionedTable:
         """Replace all stored rows of the keys that occur in the given rows. Only the given rows are written."""
         if not self.keys:
             raise ValueError(f"the table at {self.path} has no keys to upsert by")
-        live = _live(self.commits())
-        if sum(commit.kind == "upsert" for commit in live) >= UPSERTS_BEFORE_COMPACTION:
-            self.replace(self.read(), live[-1].tag)
+        if sum(commit.kind == "upsert" for commit in _live(self.commits())) >= UPSERTS_BEFORE_COMPACTION:
+            self.compact()
         return self._write(rows, "upsert", tag)
 
+    def compact(self) -> None:
+        """Rewrite the table in one piece under its last tag, which makes all earlier folders obsolete."""
+        if commits := self.commits():
+            self.replace(self.read(commits), commits[-1].tag)
+
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The table as it is now, or as the given commits alone would make it. Without commits it is empty."""
         live = _live(self.commits() if commits is None else commits)

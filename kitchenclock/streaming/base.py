@@ -1,16 +1,16 @@
 """What all streaming jobs share: their source, and writing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kitchenclock.session import is_local
+from kitchenclock.session import is_local, session_defaults
 from kitchenclock.sources.inputs import FEED_SCHEMA, Feeds
-from kitchenclock.sources.storage import make_folder
+from kitchenclock.sources.storage import glob, is_on_local_disk, make_folder
 from kitchenclock.sources.versioned import VersionedTable
 
 # Used unless the session says otherwise.
@@ -81,6 +81,9 @@ class StreamingJob(ABC):
 
     def start(self, feeds: Feeds, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at an interval such as '5 minutes', or else just for the files at hand."""
+        if self.table.commits() and not glob(self.spark, f"{self.progress_folder}/offsets/*"):
+            # Batch numbers would start again at 0, and the new batches would be taken for ones already written.
+            raise FileNotFoundError(f"{self.table.path} has rows, but their progress in {self.progress_folder} is gone")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.stream(feeds)
@@ -89,11 +92,8 @@ class StreamingJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._write_once)
         )
-        defaults = dict(STATE_SETTINGS)
-        if is_local(self.spark):
-            # Every partition has state stores of its own, and Spark's default of 200 would swamp one machine.
-            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with _session_defaults(self.spark, defaults):
+        # A stream copies the session's settings when it starts.
+        with session_defaults(self.spark, _default_settings(self.spark, self.progress_folder)):
             return writer.start()
 
     def _write_once(self, batch: DataFrame, batch_id: int) -> None:
@@ -114,14 +114,15 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A stream copies the session's settings when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _default_settings(spark: SparkSession, progress_folder: str) -> dict[str, str]:
+    if not (is_local(spark) and is_on_local_disk(spark, progress_folder)):
+        return STATE_SETTINGS
+    return {
+        **STATE_SETTINGS,
+        # Every partition has state stores of its own, and Spark's default of 200 would swamp one machine.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # On a local disk, the default manager starts several shell commands for each file that it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kitchenclock.jobs.load_marks import load_times, loaded_between
 from kitchenclock.operators.windows import stack_feeds
+from kitchenclock.session import WRITE_WITHOUT_SORTING, session_defaults
 from kitchenclock.sources.inputs import Feeds
 from kitchenclock.streaming.base import StreamingJob, read_feed_streams
 
@@ -22,7 +23,8 @@ def replay(job: StreamingJob, feeds: Feeds, deliveries: int = 3) -> DataFrame:
     streams = read_feed_streams(job.spark, landing_folder)
     for after, up_to in pairwise([None, *_cut_marks(feeds, deliveries), None]):
         delivery = stack_feeds(*loaded_between(feeds, after, up_to))
-        delivery.write.mode("append").partitionBy("feed").parquet(landing_folder)
+        with session_defaults(job.spark, WRITE_WITHOUT_SORTING):
+            delivery.write.mode("append").partitionBy("feed").parquet(landing_folder)
         job.start(streams).awaitTermination()
     return job.read()
 

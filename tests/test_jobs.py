@@ -16,6 +16,7 @@ from kitchenclock.jobs.publish import PublishedReport
 from kitchenclock.jobs.refresh import IncrementalReport
 from kitchenclock.jobs.schedule_history import ScheduleHistory
 from kitchenclock.operators.current import clean_hours
+from kitchenclock.operators.lines import parse_lines
 from kitchenclock.operators.reconcile import COUNTED_REPORT_SCHEMA, REPORT_COLUMNS
 from tests.builders import at, export_line, feed, fetch, menu_response, rule_response, table
 from tests.comparing import assert_same_rows, interrupted_at, rows_of
@@ -74,6 +75,12 @@ def test_ingesting_stores_every_line_once(spark, tmp_path):
     assert [row[-1] for row in rows_of(report)] == ["In Range"]
 
 
+def test_only_real_instants_in_the_one_form_are_accepted(spark):
+    bad = ["0000-01-01T00:00:00Z", "2024-04-01T24:00:00Z", "2024-04-01T08:30:00.5Z", "2024-04-01T08:30:00Z\n", 17]
+    given = lines(spark, *(export_line("rule", RULE, instant) for instant in ["2024-03-10T02:30:00Z", *bad]))
+    assert_same_rows(parse_lines(given).select("fetched_at", "fault"), [(at(146.5), None), *[(None, "bad_time")] * 5])
+
+
 def test_merging_a_delivery_into_current_hours(spark, tmp_path):
     two_days, friday = rule_response("monday 09:00 17:00", "tuesday 09:00 17:00"), rule_response("friday 09:00 17:00")
     stored = [fetch(1, two_days, "moved", hour=0), fetch(2, RULE, "late", hour=0), fetch(3, RULE, "closed", hour=0)]

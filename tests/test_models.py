@@ -83,7 +83,9 @@ def test_match_model_sees_through_renames_and_scores_odd_rows(spark, tmp_path):
 
 def test_match_model_is_undecided_without_both_verdicts(spark, tmp_path):
     data_dir = write_tables(tmp_path, match_reviews=[review(1, "abab", True, 1), review(2, "abcd", False, 600)])
-    assert_same_rows(learned.listing_match_model(spark, data_dir), [(2, 0.5, True, False)])
+    for _ in range(2):
+        assert_same_rows(learned.listing_match_model(spark, data_dir, str(tmp_path)), [(2, 0.5, True, False)])
+    assert len(list(tmp_path.glob("listing_match_model/*"))) == 2
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])

@@ -92,11 +92,19 @@ def test_an_unfinished_write_is_never_seen(table, rows):
     with pytest.raises(PySparkException):
         table.replace(rows(("b", 2)).withColumn("value", F.raise_error("made to fail").cast("int")), "failed")
     # Data files without the marker are what a process leaves behind if it dies while committing.
-    Path(table.folder(table.replace(rows(("c", 3)), "killed")), "_SUCCESS").unlink()
+    abandoned = table.folder(table.replace(rows(("c", 3)), "killed"))
+    Path(abandoned, "_SUCCESS").unlink()
     assert_same_rows(table.read(), [("a", 1)])
     assert not table.has("failed") and not table.has("killed")
-    table.replace(rows(("d", 4)), "killed")
-    assert_same_rows(table.read(), [("d", 4)])
+    assert table.obsolete_folders() == []
+    table.append(rows(("d", 4)), "killed")
+    assert_same_rows(table.read(), [("a", 1), ("d", 4)])
+    assert abandoned in table.obsolete_folders()
+
+
+def test_a_folder_that_spark_would_take_for_a_pattern_is_refused(spark):
+    with pytest.raises(ValueError, match="pattern"):
+        VersionedTable(spark, "/out/report [1]", SCHEMA)
 
 
 def test_a_tag_cannot_leave_the_table_folder(table, rows):

@@ -12,6 +12,7 @@ from kitchenclock.streaming.base import STATE_SETTINGS, read_feed_streams
 from kitchenclock.streaming.comparison import FetchPairStream, ListingStatusStream, MismatchCountStream
 from kitchenclock.streaming.health import FailureBurstStream, HourlyHealthStream
 from kitchenclock.streaming.hours import FeedHoursStream, RuleCheckStream
+from kitchenclock.streaming.replay import replay
 from tests.builders import arrow_table, at, fetch, menu_response, rule_response
 from tests.comparing import assert_matches_sql, assert_same_rows, interrupted_at
 
@@ -120,6 +121,15 @@ def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(sp
         query.stop()
 
 
+def test_a_table_is_neither_resumed_without_its_progress_nor_replayed_into(spark, tmp_path, awkward_dir, landing):
+    job = ListingStatusStream(spark, str(tmp_path))
+    job.table.upsert(job.read(), "batch-0")
+    with pytest.raises(FileNotFoundError, match="progress"):
+        landing.run(job)
+    with pytest.raises(FileExistsError):
+        replay(job, read_feeds(spark, awkward_dir))
+
+
 def test_rule_check_needs_stored_menu_hours(spark, tmp_path, landing):
     with pytest.raises(FileNotFoundError):
         landing.run(RuleCheckStream(spark, str(tmp_path)))
