@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitchenclock.functions.evaluation import with_computed
+from kitchenclock.functions.payload import flatten_present
 from kitchenclock.functions.text import GRAM_LENGTH, jaccard, least_difference, reduce_name, set_bitmap, trigrams
 from kitchenclock.operators.fetches import FEEDS, LISTING, is_feed, is_listed, with_listing
 from kitchenclock.operators.windows import stack_feeds
@@ -20,6 +21,9 @@ from kitchenclock.sources.storage import materialize
 # So many of the most frequent trigrams are ranked. All others count as equally rare, which loses no pair.
 RANKED_TRIGRAMS = 200_000
 
+# A brand with more trigrams than this would have too many pairs of them, so it meets others on single trigrams.
+MOST_PAIRED_TRIGRAMS = 100
+
 # Added to bounds, so that floating-point error cannot make them too tight.
 FLOAT_SLACK = 1e-6
 
@@ -46,7 +50,7 @@ def near_miss_listings(rule_feed: DataFrame, menu_feed: DataFrame, max_edits: in
         .withColumn("grams", trigrams(F.concat(margin, F.col("plain_brand"), margin)))
     )
     # One edit destroys at most as many trigrams as a trigram is long.
-    candidates = _candidate_pairs(listings, F.lit(max_edits * GRAM_LENGTH), same=["plain_slug"])
+    candidates = _candidate_pairs(listings, _gram_pairs(F.lit(max_edits * GRAM_LENGTH)), same=["plain_slug"])
     return (
         candidates.select(
             *(F.col(f"{feed}.{name}").alias(f"{feed}_{name}") for feed in FEEDS for name in LISTING),
@@ -72,10 +76,10 @@ def similar_brand_names(rule_feed: DataFrame, menu_feed: DataFrame, min_similari
             trigrams(F.col("brand")).alias("grams"),
         )
     )
-    may_lack = F.floor(F.size("grams") * (1 - min_similarity) + FLOAT_SLACK).cast("int")
+    measured = brands.withColumns({"size": F.size("grams"), "bitmap": set_bitmap(F.col("grams"))})
     may_differ = (F.col("rule.size") + F.col("menu.size")) * (1 - min_similarity) / (1 + min_similarity) + FLOAT_SLACK
     likely = (
-        _candidate_pairs(brands.withColumns({"size": F.size("grams"), "bitmap": set_bitmap(F.col("grams"))}), may_lack)
+        _candidate_pairs(measured, _brand_signatures(min_similarity))
         .where(least_difference(F.col("rule.bitmap"), F.col("menu.bitmap")) <= may_differ)
         .select(*(F.col(f"{feed}.brand").alias(f"{feed}_brand") for feed in FEEDS))
         .distinct()
@@ -92,34 +96,49 @@ def _found_in() -> list[Column]:
     return [F.bool_or(is_feed(feed)).alias(feed) for feed in FEEDS]
 
 
-def _candidate_pairs(names: DataFrame, may_lack: Column, same: Sequence[str] = ()) -> DataFrame:
-    """Join the distinct rows of the two feeds, aliased ``rule`` and ``menu``, on pairs of rare ``grams``.
+def _gram_pairs(may_lack: Column) -> Column:
+    """The signatures that pair up a row's first ``may_lack`` + 2 trigrams.
 
-    The result holds, possibly several times, every pair that is equal in ``same`` and in which neither side lacks more
-    than ``may_lack`` of the other's trigrams.
+    Two fillers at the end stand in for the shared trigrams of names that are too short to be sure of having two.
     """
-    # Two fillers at the end stand in for the shared trigrams of names too short to be sure of having two.
-    prefix = F.slice(F.concat(F.col("grams"), F.lit(["", ""])), 1, may_lack + 2)
-    signed = (
-        materialize(_rarest_first(materialize(names)))
-        .withColumn("prefix", prefix)
-        .select("*", F.posexplode("prefix").alias("position", "first"))
-        .select("*", F.explode(F.slice("prefix", F.col("position") + 2, F.size("prefix"))).alias("second"))
-        .select(*names.columns, F.xxhash64(*same, "first", "second").alias("signature"))
-        .drop("grams")
+    grams = F.concat(F.col("grams"), F.lit(["", ""]))
+
+    def with_earlier(second: Column, position: Column) -> Column:
+        return F.transform(F.slice(grams, 1, position), lambda first: F.xxhash64(first, second))
+
+    return F.flatten(F.transform(F.slice(grams, 1, may_lack + 2), with_earlier))
+
+
+def _brand_signatures(min_similarity: float) -> Column:
+    """Signatures that two brands share if they are similar enough: pairs of trigrams, or single ones if one is long."""
+    size = F.size("grams")
+    may_lack = F.floor(size * (1 - min_similarity) + FLOAT_SLACK).cast("int")
+    singles = F.transform(F.slice("grams", 1, may_lack + 1), lambda gram: F.xxhash64(gram))
+    may_meet_long = size >= MOST_PAIRED_TRIGRAMS * min_similarity
+    return flatten_present(
+        F.array(F.when(size <= MOST_PAIRED_TRIGRAMS, _gram_pairs(may_lack)), F.when(may_meet_long, singles))
     )
+
+
+def _candidate_pairs(names: DataFrame, signatures: Column, same: Sequence[str] = ()) -> DataFrame:
+    """Join the rows of the two feeds, aliased ``rule`` and ``menu``, once per signature that they share.
+
+    ``signatures`` is an array over the row's ``grams``, sorted rarest first. The columns ``same`` must be equal too.
+    """
+    signed = _rarest_first(names).withColumn("signature", F.explode(signatures)).drop("grams")
     rule, menu = (signed.where(is_feed(feed)).alias(feed) for feed in FEEDS)
     # Spark's size estimates overlook the signatures, so it must not be left to choose a broadcast.
     return rule.join(menu.hint("merge"), ["signature", *same])
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Sort each row's ``grams`` by how many rows hold them. Each collected list is the trigrams of one name."""
-    identity = [column for column in names.columns if column != "grams"]
-    grams = names.select(*identity, F.explode("grams").alias("gram"))
+    """Sort each row's ``grams`` by how many rows hold them, and store the result."""
+    numbered = materialize(names.withColumn("row_id", F.monotonically_increasing_id()))
+    grams = numbered.select("row_id", F.explode("grams").alias("gram"))
     frequent = grams.groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(RANKED_TRIGRAMS)
-    return (
+    ordered = (
         grams.join(F.broadcast(frequent), "gram", "left")
-        .groupBy(*identity)
+        .groupBy("row_id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
     )
+    return materialize(numbered.drop("grams").join(ordered, "row_id").drop("row_id"))

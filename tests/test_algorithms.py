@@ -127,7 +127,7 @@ def test_components_equal_merging_sets(spark):
 
 @pytest.fixture(scope="module")
 def crowded_names():
-    """Two overlapping sets of short and long names over a tiny alphabet, with many near copies."""
+    """Two overlapping sets of short and long names with many near copies, the short ones over a tiny alphabet."""
     random = Random(6)
     stems = ["".join(random.choices("abc", k=length)) for length in (1, 2, 3, 4, 5, 6, 8, 10, 14, 20, 60) * 3]
 
@@ -137,7 +137,9 @@ def crowded_names():
             name = name[:place] + random.choice(["", "a", "b", "z"]) + name[place + random.randrange(2) :]
         return name
 
-    return [{vary(stem) for stem in [*stems, "a" * 12] * 6} - {""} for _ in range(2)]
+    essay = "".join(random.choices("abcdefghijklmnopqrstuvwxy", k=1500))
+    long_names = [{essay[:70], essay[:103], essay[:150], essay}, {essay[:66], essay[:102], essay[:110], essay[1:]}]
+    return [({vary(stem) for stem in [*stems, "a" * 12] * 6} - {""}) | long for long in long_names]
 
 
 def one_kitchen_feeds(spark, names):
