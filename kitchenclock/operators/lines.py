@@ -9,13 +9,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitchenclock.functions.payload import parse_json_column, string_only
+from kitchenclock.functions.payload import Document, parse_json_column, string_only
 from kitchenclock.operators.fetches import FEEDS, is_feed
 
 ACCEPTED = "accepted"
 
-# The members of a line that must be JSON strings. Its response must be an object, and other members are ignored.
-TEXT_MEMBERS = ("feed", "b_name", "vb_name", "fetched_at")
+# The JSON type that each member of a line must have. Other members are ignored.
+LINE_SCHEMA = {"feed": "string", "b_name": "string", "vb_name": "string", "fetched_at": "string", "response": "object"}
 UTC_INSTANT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
@@ -25,12 +25,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The faults are 'not_json', 'bad_feed', 'no_listing', 'bad_time' and 'no_response'. ``response`` is a variant.
     """
     parsed, line = parse_json_column(lines, "line")
-    text = {member: string_only(line.at(member).get()) for member in TEXT_MEMBERS}
+    typed = {member: _typed(line.at(member), json_type) for member, json_type in LINE_SCHEMA.items()}
     members = {
-        **text,
-        "feed": F.when(text["feed"].isin(*FEEDS), text["feed"]),
-        "fetched_at": F.when(text["fetched_at"].rlike(UTC_INSTANT), text["fetched_at"].try_cast("timestamp_ltz")),
-        "response": line.at("response").get(),
+        **typed,
+        "feed": F.when(typed["feed"].isin(*FEEDS), typed["feed"]),
+        "fetched_at": F.when(typed["fetched_at"].rlike(UTC_INSTANT), typed["fetched_at"].try_cast("timestamp_ltz")),
     }
     fault = (
         F.when(~line.is_object(), "not_json")
@@ -42,6 +41,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumns(members).select(*lines.columns, *members, fault.alias("fault"))
 
 
+def _typed(member: Document, json_type: str) -> Column:
+    return F.when(member.is_object(), member.get()) if json_type == "object" else string_only(member.get())
+
+
 def by_feed(rule_value: Column, menu_value: Column) -> Column:
     """The value that belongs to the row's feed, so that lines of both feeds are handled in one pass."""
     return F.when(is_feed("rule"), rule_value).when(is_feed("menu"), menu_value)

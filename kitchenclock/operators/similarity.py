@@ -3,7 +3,7 @@
 Both searches use prefix filtering (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins in data
 cleaning", 2006). Each name's trigrams are put in one common order, rarest first. If a partner can lack at most k of
 them, the first two trigrams that both names have are among the first k + 2 of each. Names therefore meet on pairs of
-rare trigrams, and a word that half of all names contain brings none of them together.
+rare trigrams, so a word that half of all names contain seldom brings two of them together.
 """
 
 from collections.abc import Sequence

@@ -1,5 +1,7 @@
 """Every query that has a DuckDB statement must return exactly what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kitchenclock.operators.timeline import BUSY_ROWS_SETTING
@@ -19,11 +21,25 @@ ALONG_TIMELINES = (
 )
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(f"{tables}_dir")
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+@pytest.fixture(scope="class", params=["sample", "awkward", "empty"])
+def comparisons(spark, request):
+    """The selected comparisons over one set of tables. Small queries mostly wait, so several run at a time."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestEveryStatement:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_query_matches_its_sql(self, comparisons, name):
+        comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ALONG_TIMELINES)
