@@ -57,7 +57,7 @@ def parse_clock(clock: Column) -> Column:
 
 def format_clock(minutes: Column) -> Column:
     """Zero-padded 'HH:MM' for minutes since midnight."""
-    return F.format_string("%02d:%02d", F.floor(minutes / 60), minutes % 60)
+    return F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in (F.floor(minutes / 60), minutes % 60)))
 
 
 @takes_names

@@ -32,19 +32,26 @@ _COMPLETE_BLOCKS = f"""
         block -> block.daysBitArray IS NOT NULL
             AND {_is_truthy("block.startTime")} AND {_is_truthy("block.endTime")})"""
 
+_BLOCKS_WITH_TEXT_TIMES = f"""
+    transform(
+        {_COMPLETE_BLOCKS},
+        block -> struct(
+            {_scalar_text("block.startTime")} AS start_time,
+            {_scalar_text("block.endTime")} AS end_time,
+            block.daysBitArray AS flags))"""
+
+_DAY_NAMES = f"array{tuple(day.capitalize() for day in WEEKDAYS)}"
+
 CREATE_REGULAR_HOURS = f"""
     CREATE OR REPLACE TEMPORARY FUNCTION regular_hours(response STRING)
     RETURNS ARRAY<STRUCT<start_time: STRING, end_time: STRING, day: STRING>>
     COMMENT 'The opening windows of a menu response'
     RETURN coalesce(
         array_compact(flatten(transform(
-            {_COMPLETE_BLOCKS},
-            block -> transform(block.daysBitArray, (flag, position) -> if(
+            {_BLOCKS_WITH_TEXT_TIMES},
+            block -> transform(block.flags, (flag, position) -> if(
                 {_is_truthy("flag")},
-                named_struct(
-                    'start_time', {_scalar_text("block.startTime")},
-                    'end_time', {_scalar_text("block.endTime")},
-                    'day', get(array{tuple(day.capitalize() for day in WEEKDAYS)}, position)),
+                struct(block.start_time AS start_time, block.end_time AS end_time, get({_DAY_NAMES}, position) AS day),
                 NULL))))),
         array())"""
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchenclock.operators.fetches import FEEDS, LISTING, fetched_schedules, last_of_each_feed, status_columns
+from kitchenclock.operators.fetches import LISTING, current_schedules, last_of_each_feed, status_columns
 from kitchenclock.operators.graph import connected_components, follow_chains
 from kitchenclock.sources.storage import materialize
 
@@ -34,11 +34,11 @@ def with_present_slug(rows: DataFrame, column: str, resolved: DataFrame) -> Data
 
 def reconcile_across_renames(rule_feed: DataFrame, menu_feed: DataFrame, slug_renames: DataFrame) -> DataFrame:
     """Compare current schedules by present slug, so that a listing still under an old slug finds its partner."""
-    as_published = fetched_schedules(rule_feed, menu_feed).groupBy(*LISTING).agg(*last_of_each_feed())
+    as_published = current_schedules(rule_feed, menu_feed).withColumn("source_slug", F.col("slug"))
     return (
         with_present_slug(as_published, "slug", resolve_slug_renames(slug_renames))
         .groupBy(*LISTING)
-        .agg(F.count("*").alias("source_slugs"), *(F.max(feed).alias(feed) for feed in FEEDS))
+        .agg(F.count_distinct("source_slug").alias("source_slugs"), *last_of_each_feed())
         .select(*LISTING, "source_slugs", *status_columns())
     )
 

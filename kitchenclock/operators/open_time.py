@@ -66,7 +66,8 @@ def containment_check(pairs: DataFrame, tolerance_minutes: int = DEFAULT_TOLERAN
     """For each current rule window, count the minutes in which the menu platform shows the listing as closed."""
     window, menu_edges, outside = F.col("window"), F.col("menu_edges"), F.col("outside_minutes")
     this_week = spans.minutes_between(menu_edges, week_minute(window), spans.window_end("window"))
-    next_monday = spans.minutes_between(menu_edges, F.lit(0), spans.window_end("window") - MINUTES_PER_WEEK)
+    overhang = spans.window_end("window") - MINUTES_PER_WEEK
+    next_monday = F.when(overhang > 0, spans.minutes_between(menu_edges, F.lit(0), overhang)).otherwise(0)
     verdict = (
         F.when(outside.isNull(), "unknown")
         .when(outside == 0, "inside")

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitchenclock.functions import menus, rules
-from kitchenclock.functions.aggregates import last_fetch
 from kitchenclock.functions.clock import CLOCK_LENGTH, WEEKDAYS, parse_clock, weekday_name
 from kitchenclock.functions.instants import seconds_between, utc_date
 from kitchenclock.functions.payload import flatten_present
@@ -15,6 +14,7 @@ from kitchenclock.operators.fetches import (
     FEED_LISTING,
     FEEDS,
     LISTING,
+    current_pairs,
     fetch_outcomes,
     fetch_times,
     is_feed,
@@ -23,7 +23,7 @@ from kitchenclock.operators.fetches import (
     rule_fetches,
     with_listing,
 )
-from kitchenclock.operators.windows import all_windows, stack_feeds
+from kitchenclock.operators.windows import NAMES, all_windows, stack_feeds
 
 
 def feed_health_daily(
@@ -56,28 +56,32 @@ def feed_health_daily(
 def listing_coverage(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
     """Every listing's state on each feed: 'absent', 'failed' (never usable), 'no_hours' or 'open'."""
 
-    def describe(fetches: DataFrame, schedule: Column) -> DataFrame:
-        state = F.when(F.col("usable"), F.when(F.size(schedule) > 0, "open").otherwise("no_hours"))
-        return fetches.where(is_listed()).select("fetch_id", *LISTING, "fetched_at", state.alias("state"))
-
     def state_on(feed: str) -> Column:
-        current = last_fetch("state", where=is_feed(feed) & F.col("state").isNotNull())["state"]
-        return F.coalesce(current, F.when(F.bool_or(is_feed(feed)), "failed").otherwise("absent"))
+        return (
+            F.when(F.col(f"{feed}_fetches") == 0, "absent")
+            .when(F.col(feed).isNull(), "failed")
+            .when(F.size(feed) == 0, "no_hours")
+            .otherwise("open")
+        )
 
-    fetches = stack_feeds(
-        describe(rule_fetches(rule_feed), rules.schedule("rules")),
-        describe(menu_fetches(menu_feed), menus.schedule("blocks")),
-    )
-    return (
-        fetches.distinct()
+    fetches = stack_feeds(*(feed.select("fetch_id", *NAMES, "fetched_at") for feed in (rule_feed, menu_feed)))
+    activity = (
+        with_listing(fetches.distinct())
+        .where(is_listed())
         .groupBy(*LISTING)
         .agg(
-            *(state_on(feed).alias(f"{feed}_state") for feed in FEEDS),
             *(F.count_if(is_feed(feed)).alias(f"{feed}_fetches") for feed in FEEDS),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )
     )
+    return activity.join(current_pairs(rule_feed, menu_feed).hint("merge"), list(LISTING), "left").select(
+        *LISTING,
+        *(state_on(feed).alias(f"{feed}_state") for feed in FEEDS),
+        *(f"{feed}_fetches" for feed in FEEDS),
+        "first_seen",
+        "last_seen",
+    )
 
 
 def stale_listings(rule_feed: DataFrame, menu_feed: DataFrame, max_age: timedelta = timedelta(days=7)) -> DataFrame:
