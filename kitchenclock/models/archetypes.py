@@ -11,6 +11,9 @@ from kitchenclock.operators.fetches import LISTING, current_menu_schedules
 from kitchenclock.sources.storage import materialize
 from kitchenclock.sources.versioned import VersionedTable
 
+# k-means can settle on poor clusters, so the best of so many starts is kept.
+RANDOM_STARTS = 2
+
 
 class ScheduleArchetypes:
     """Clusters of listings by their hourly profile. ``table`` holds each cluster's size and mean profile."""
@@ -49,5 +52,6 @@ def _cluster(patterns: DataFrame, clusters: int, seed: int) -> DataFrame:
     # MLlib's k-means fails unless there are at least two different points.
     if not patterns.agg(F.min("profile") != F.max("profile")).first()[0]:
         return points.withColumn("cluster_no", F.lit(0))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, weightCol="listings", predictionCol="cluster_no")
-    return k_means.fit(points).transform(points)
+    k_means = KMeans(k=clusters, maxIter=100, weightCol="listings", predictionCol="cluster_no")
+    models = [k_means.setSeed(seed + start).fit(points) for start in range(RANDOM_STARTS)]
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -59,8 +59,8 @@ class ListingStatusStream(StreamingJob):
 class FetchPairStream(StreamingJob):
     """Appends each pair of a rule fetch and a menu fetch of one listing that lie close in time, and if they agree.
 
-    The join key includes the period of the fetch, so a constantly polled listing is spread over many tasks and each
-    fetch meets only those of its own and the two adjacent periods.
+    Time is cut into periods twice as long as ``within``, so a fetch's partners lie in just two of them. The period is
+    part of the join key, which spreads a constantly polled listing over many tasks.
     """
 
     table_name = "fetch_pairs"
@@ -74,8 +74,9 @@ class FetchPairStream(StreamingJob):
         self.within = within
 
     def stream(self, feeds: Feeds) -> DataFrame:
-        period = period_number(F.col("fetched_at"), self.within)
-        nearby_periods = F.explode(F.sequence(period - 1, period + 1))
+        half = period_number(F.col("fetched_at"), self.within)
+        period = F.floor(half / 2)
+        nearby_periods = F.explode(F.array(F.floor((half - 1) / 2), F.floor((half + 1) / 2)))
         rule = first_copies(rule_schedules(feeds.rule), "fetch_id").withColumn("period", nearby_periods)
         menu = first_copies(menu_schedules(feeds.menu), "fetch_id").withColumn("period", period)
         apart = F.abs(seconds_between(F.col("rule.fetched_at"), F.col("menu.fetched_at")))
