@@ -1,8 +1,7 @@
 """A Spark session with settings that suit these jobs. Any other session gives the same results."""
 
 import re
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +12,14 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Schedules are tiny in a shuffle but costly to work on, so partitions should not be merged too eagerly.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The report is stored in one folder per label. Keeping a file open for each spares sorting it by label.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Most jobs share their extraction code; keeping it compiled spares each of them the warm-up.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For output that is split into just a few folders: keep a file open for each, and don't sort all rows by folder.
-WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-
 # Spark gives a scan task at least about this much of a file.
 SCAN_TASK_BYTES = 4 * 1024**2
 
@@ -35,19 +33,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in those of the settings that the session leaves unset, for the duration of the block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -3,12 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kitchenclock.session import is_local, session_defaults
+from kitchenclock.session import is_local
 from kitchenclock.sources.inputs import FEED_SCHEMA, Feeds
 from kitchenclock.sources.storage import glob, is_on_local_disk, make_folder
 from kitchenclock.sources.versioned import VersionedTable
@@ -23,6 +24,8 @@ STATE_SETTINGS = {
 
 DEFAULT_BATCH_BYTES = 64 * 1024**3
 
+_STARTING = Lock()
+
 
 def read_feed_streams(spark: SparkSession, landing_folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> Feeds:
     """Both feeds as streams of the Parquet files that appear in the subfolders ``feed=rule`` and ``feed=menu``.
@@ -92,9 +95,7 @@ class StreamingJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._write_once)
         )
-        # A stream copies the session's settings when it starts.
-        with session_defaults(self.spark, _default_settings(self.spark, self.progress_folder)):
-            return writer.start()
+        return _start_with_defaults(writer, self.spark, _default_settings(self.spark, self.progress_folder))
 
     def _write_once(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
@@ -126,3 +127,16 @@ def _default_settings(spark: SparkSession, progress_folder: str) -> dict[str, st
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
         ),
     }
+
+
+def _start_with_defaults(writer: DataStreamWriter, spark: SparkSession, settings: dict[str, str]) -> StreamingQuery:
+    """Fill in the session's unset settings just while a stream starts, which is when it takes its own copy of them."""
+    with _STARTING:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

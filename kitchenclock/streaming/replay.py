@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitchenclock.jobs.load_marks import load_times, loaded_between
-from kitchenclock.operators.windows import stack_feeds
-from kitchenclock.session import WRITE_WITHOUT_SORTING, session_defaults
 from kitchenclock.sources.inputs import Feeds
 from kitchenclock.streaming.base import StreamingJob, read_feed_streams
 
@@ -22,9 +20,8 @@ def replay(job: StreamingJob, feeds: Feeds, deliveries: int = 3) -> DataFrame:
     landing_folder = f"{job.folder}/{job.table_name}_landing"
     streams = read_feed_streams(job.spark, landing_folder)
     for after, up_to in pairwise([None, *_cut_marks(feeds, deliveries), None]):
-        delivery = stack_feeds(*loaded_between(feeds, after, up_to))
-        with session_defaults(job.spark, WRITE_WITHOUT_SORTING):
-            delivery.write.mode("append").partitionBy("feed").parquet(landing_folder)
+        for feed, rows in loaded_between(feeds, after, up_to)._asdict().items():
+            rows.write.mode("append").parquet(f"{landing_folder}/feed={feed}")
         job.start(streams).awaitTermination()
     return job.read()
 
