@@ -26,6 +26,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, located = _locate(spark, path)
+    stream = file_system.create(located, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     file_system, located = _locate(spark, pattern)
