@@ -4,20 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenclock.llm.exact_dedup import find_copies
+from kitchenclock.llm.html_text import main_text
+from kitchenclock.llm.licenses import labels_of, scan_licenses
 from kitchenclock.llm.mixing import Mix, cyclic_weights, mix_sources
 from kitchenclock.llm.quality import judge_documents
 from kitchenclock.llm.sentence_pieces import SentencePieces
 from kitchenclock.llm.simhash import find_near_copies
 from kitchenclock.llm.token_cache import tokenizer_path
 from kitchenclock.llm.token_files import TokenFiles, ids_checksum
+from kitchenclock.llm.toxicity import labelled_texts, train_toxicity
+from kitchenclock.llm.url_filter import judge_urls
 from kitchenclock.sources.inputs import read_table
 from kitchenclock.sources.storage import output_folder
 
 BASE_QUALITY_RULES = ["too_short", "repetitive"]
+BASE_LICENSE_PHRASES = ["mit license", "apache license", "general public license"]
+TOXIC_FROM = 0.7
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 PIECE_MODEL = "piece_bpe_32k.model"
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
 
 
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +51,31 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names. The three base phrases count even where a better match suppresses them."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    base = F.filter("detections", lambda detection: detection["signature"].isin(BASE_LICENSE_PHRASES))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base["label"], "labels")), ",").alias("labels"),
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. The labels of a third of them are held out, to measure the model on."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    model = train_toxicity(labelled_texts(docs, labels.where(~held_out)))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """As many words as the corpus has, from sources weighed 1, 2, 3 in turn, taking no document over three times."""
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHT_CYCLE), share=1.0, max_passes=3)
@@ -49,6 +87,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the furniture around it."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def token_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as token files, and read back where each starts, its length and a checksum of its ids."""
     files = TokenFiles(spark, output_folder(spark, output))
@@ -69,6 +113,12 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", digits.alias("fingerprint"), "component_id", "kept")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the longest fitting rule allows or blocks each page. Pages that no rule fits are allowed."""
+    rules = spark.createDataFrame(URL_RULES, "action string, host string, path string")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules, default="allow")
+
+
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of SentencePiece ids of each document, with digests of the ids and of the text decoded from them."""
     coded = SentencePieces(spark, tokenizer_path(PIECE_MODEL)).round_trip("text")
