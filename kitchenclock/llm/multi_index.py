@@ -72,9 +72,9 @@ def spanning_links(
         for batch in batches:
             edges = [np.empty((0, 2), np.int64)]
             for page, flipped, probes, table in zip(*batch.columns, strict=True):
-                segment = segments[page.as_py() >> page_bits]
-                masks = hamming_ball(segment.width - page_bits, segment.radius - flipped.as_py())
-                edges.append(_probe(probes.values.to_numpy(), table.values.to_numpy(), segment, masks, max_distance))
+                shift, width, radius = segments[page.as_py() >> page_bits]
+                other_bits = Segment(shift, width - page_bits, radius - flipped.as_py())
+                edges.append(_probe(probes.values.to_numpy(), table.values.to_numpy(), other_bits, max_distance))
             ends = np.concatenate(edges).ravel()
             forest = _spanning_forest(ends, np.arange(0, len(ends), 2), np.arange(1, len(ends), 2))
             yield pa.record_batch({"a": forest[:, 0], "b": forest[:, 1]})
@@ -99,19 +99,21 @@ def _sheet_pairs(fingerprints: DataFrame, segments: Sequence[Segment], page_bits
     probes = sheets.select(F.struct("page", "sheet").alias("home"), F.col("table").alias("probes"), flips.alias("flip"))
     probes = probes.withColumn("page", F.col("home.page").bitwiseXOR(F.col("flip"))).where("home.page <= page")
     probes = probes.join(sizes, "page").withColumn("sheet", F.explode(F.sequence(F.lit(0), F.col("n_sheets") - 1)))
-    pairs = probes.where(F.col("home") <= F.struct("page", "sheet")).join(sheets.hint("shuffle_hash"), ["page", "sheet"])
+    probes = probes.where(F.col("home") <= F.struct("page", "sheet"))
+    pairs = probes.join(sheets.hint("shuffle_hash"), ["page", "sheet"])
     return pairs.select("page", F.bit_count("flip").alias("flipped"), "probes", "table")
 
 
-def _probe(probes: np.ndarray, table: np.ndarray, segment: Segment, masks: Sequence[int], limit: int) -> np.ndarray:
-    """Fetch the table's entries for each probe's segment value under each mask, and verify their full distances."""
+def _probe(probes: np.ndarray, table: np.ndarray, segment: Segment, max_distance: int) -> np.ndarray:
+    """Fetch the table's entries for the ball around each probe's segment value, and verify their full distances."""
+    masks = hamming_ball(segment.width, segment.radius)
     table = table[np.argsort(segment.of(table))]
     keys, wanted = segment.of(table), (segment.of(probes)[:, None] ^ np.array(masks)).ravel()
     first = np.searchsorted(keys, wanted)
     n_matches = np.searchsorted(keys, wanted, "right") - first
     left = np.repeat(np.arange(len(wanted)) // len(masks), n_matches)
     right = np.repeat(first - borders_of(n_matches)[:-1], n_matches) + np.arange(len(left))
-    close = np.bitwise_count((probes[left] ^ table[right]).view(np.uint64)) <= limit
+    close = np.bitwise_count((probes[left] ^ table[right]).view(np.uint64)) <= max_distance
     return _spanning_forest(np.concatenate((probes, table)), left[close], right[close] + len(probes))
 
 
