@@ -12,14 +12,15 @@ from typing import NamedTuple
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Blocks that are parts of a text, and blocks that can hold a whole text.
 TEXT_BLOCKS = HEADINGS | set(
-    "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary table tbody tfoot thead tr ul".split()
+    """address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary
+    table tbody tfoot thead tr ul""".split()
 )
 CONTAINERS = frozenset(
     "article aside body center details dialog div fieldset footer form header html main menu nav section td th".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is code, a control or a stand-in for something else.
-MUTE = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+MUTE = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
 
 # The open blocks that a start tag ends without an end tag, besides a paragraph.
 IMPLIED_ENDS = {
@@ -71,7 +72,7 @@ class _Open(NamedTuple):
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     """The visible lines of a page and its blocks, both in page order. The first block stands for the whole page."""
     reader = _LineReader()
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("﻿")))
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     reader.close()
     reader.end_line()
     return reader.lines, reader.blocks

@@ -82,7 +82,8 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
     scan = map_texts(lambda texts: pa.array(map(scanner.value.scan, to_bytes(texts)), arrow_type), "text", SCAN_TYPE)
     standing = F.filter("detections", lambda detection: ~detection["suppressed"])
     scanned = docs.select("doc_id", scan.alias("scan")).select("doc_id", "scan.*")
-    return scanned.withColumns({"labels": labels_of(standing), "score": F.zeroifnull(F.array_max(standing["confidence"]))})
+    score = F.zeroifnull(F.array_max(standing["confidence"]))
+    return scanned.withColumns({"labels": labels_of(standing), "score": score})
 
 
 def labels_of(detections: Column) -> Column:
@@ -108,9 +109,9 @@ class Scanner:
     def _match(self, text: str) -> list[Match]:
         """All matches in text order, and those that start together in the order of their signatures."""
         gated = {number for _, numbers in self._keywords.iter(text) for number in numbers}
-        spans = sorted((hit.start(), number, hit.end()) for number in gated for hit in self._regexes[number].finditer(text))
+        spans = [(hit.start(), number, hit.end()) for number in gated for hit in self._regexes[number].finditer(text)]
         matches, word, counted = [], 0, 0
-        for start, number, end in spans:
+        for start, number, end in sorted(spans):
             word, counted = word + text.count(" ", counted, start), start
             matches.append(Match(word, word + text.count(" ", start + 1, end), self._signatures[number]))
         return matches
@@ -134,9 +135,9 @@ class Scanner:
 def _suppressed(matches: Sequence[Match], n_words: int) -> set[int]:
     """Sweep each priority from the highest, left to right and longer matches first, and let those that stand claim
     their words. Returns the places of the other matches."""
-    ordered = sorted((-PRIORITY[signature.kind], first, -last, at) for at, (first, last, signature) in enumerate(matches))
+    ranks = [(-PRIORITY[signature.kind], first, -last, at) for at, (first, last, signature) in enumerate(matches)]
     claims, reach, suppressed = bytearray(n_words), {}, set()
-    for *_, place in ordered:
+    for *_, place in sorted(ranks):
         first, last, signature = matches[place]
         priority = PRIORITY[signature.kind]
         if last <= reach.get(priority, -1) or max(claims[first : last + 1]) > priority:

@@ -47,8 +47,8 @@ def find_near_copies(
     shared = shared.where("n_docs > 1 OR leader IS NOT NULL").withColumn("leader", F.coalesce("leader", "first"))
     found = look_up(rows, materialize(shared.drop("first")), "fingerprint", frequency="n_docs", spread_by="row")
     leader = F.coalesce("leader", identifier)
-    kept = leader["row"] == F.col("row")
-    return found.select("doc_id", "fingerprint", leader["doc_id"].alias("component_id"), kept.alias("kept"), "text_hash")
+    kept = (leader["row"] == F.col("row")).alias("kept")
+    return found.select("doc_id", "fingerprint", leader["doc_id"].alias("component_id"), kept, "text_hash")
 
 
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:

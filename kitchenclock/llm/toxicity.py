@@ -158,7 +158,9 @@ def _margins(examples: DataFrame, names: list[str], pairing_weight: float, n_swa
     return examples.sparkSession.read.schema(schema).parquet(path)
 
 
-def _sparse_vectors(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, size: int, weight: float) -> pa.RecordBatch:
+def _sparse_vectors(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, size: int, weight: float
+) -> pa.RecordBatch:
     """Sum the values of equal cells, and lay out each row that is not all zero as Spark's sparse vector."""
     cells, places = np.unique(rows << 32 | columns, return_inverse=True)
     sums = np.bincount(places, values, len(cells)).astype(np.float64)
@@ -171,7 +173,8 @@ def _sparse_vectors(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, s
         "indices": pa.ListArray.from_arrays(borders, cells.astype(np.int32)),
         "values": pa.ListArray.from_arrays(borders, sums),
     }
-    return pa.record_batch({"weight": np.full(n_rows, float(weight)), "features": pa.record_batch(fields).to_struct_array()})
+    vectors = pa.record_batch(fields).to_struct_array()
+    return pa.record_batch({"weight": np.full(n_rows, float(weight)), "features": vectors})
 
 
 def _labelled_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
