@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from kitchenclock.llm.batches import Parts, borders_of, map_texts, ship_package, to_list
-from kitchenclock.llm.token_cache import WordCache, id_rows, with_marks
+from kitchenclock.llm.token_cache import ID_LIST, WordCache, id_rows, with_marks
 
 # A private-use character that is part of no piece. It keeps segments apart when the library encodes many at once.
 SEPARATOR = "\U0010fffd"
@@ -136,14 +136,14 @@ class PieceCodec:
         segments = pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data))
         return Parts.of(pa.LargeListArray.from_arrays(np.searchsorted(borders, text_borders), segments))
 
-    def _merge_and_check(self, segments: list[str]) -> list[list[int]]:
+    def _merge_and_check(self, segments: list[str]) -> pa.ListArray:
         merged = [self.merge(segment) for segment in segments]
         opening, between = self.merge(self._library.normalize(SEPARATOR)), self.merge(SEPARATOR)
         for start in range(0, len(segments), CHECKED_AT_ONCE):
             some = slice(start, start + CHECKED_AT_ONCE)
             expected = opening + list(chain.from_iterable(ids + between for ids in merged[some]))
             self._check(SEPARATOR.join(["", *segments[some], ""]), expected)
-        return merged
+        return pa.array(merged, ID_LIST)
 
     def _check(self, text: str, ids: list[int]) -> None:
         if self._library.encode(text) != ids:

@@ -1,19 +1,20 @@
 """What both tokenizing operators share: finding a vocabulary file, and encoding each frequent word only once."""
 
 import os
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from kitchenclock.llm.batches import Parts, borders_of, to_list
 
-# A full cache of ordinary words takes about 150 MB in each Python worker.
-CACHED_WORDS = 1_000_000
-LONGEST_CACHED_WORD = 32
+# Enough for about a million and a half ordinary words with their ids, in each Python worker.
+CACHE_BYTES = 56 * 1024**2
+
+ID_LIST = pa.list_(pa.int32())
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -24,31 +25,37 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class WordCache:
     """The ids of words that a tokenizer encodes without regard to their neighbours. It saves time and changes no id."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int = CACHED_WORDS):
-        self._encode_words = encode_words
-        self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], max_bytes: int = CACHE_BYTES):
+        self._encode_words, self._max_bytes = encode_words, max_bytes
+        self._words, self._lists = pa.array([], pa.string()), pa.array([], ID_LIST)
+        self._chunks_unused = np.empty(0, np.int32)
 
     def encode(self, words: Parts) -> pa.ListArray:
         """The ids of each text. Words that are not in the cache are encoded in one call."""
-        distinct = to_list(words.distinct.cast(pa.large_binary()))
-        packed = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._encode_words([distinct[at].decode() for at in missing]), strict=True):
-            packed[place] = array("i", ids).tobytes()
-            if len(distinct[place]) <= LONGEST_CACHED_WORD:
-                self._known[distinct[place]] = packed[place]
-        self._make_room()
-
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        by_word = id_lists(np.frombuffer(b"".join(packed), np.int32), lengths)
-        return id_lists(by_word.take(words.codes).flatten(), words.per_text(lengths[words.codes]))
-
-    def _make_room(self) -> None:
-        """Forget the newest quarter of a full cache: the later a word first turns up, the rarer it tends to be."""
-        if len(self._known) > self._capacity:
-            for _ in range(len(self._known) - self._capacity * 3 // 4):
-                self._known.popitem()
+        entries = self._enter(words.distinct.cast(pa.string()))[words.codes]
+        by_word = self._lists.take(entries)
+        while self._words.nbytes + self._lists.nbytes > self._max_bytes:
+            self._forget_stalest_quarter()
+        return id_lists(by_word.flatten(), words.per_text(by_word.value_lengths().to_numpy()))
+
+    def _enter(self, distinct: pa.Array) -> np.ndarray:
+        """Add the words that are new, and return the entry of each word."""
+        # Arrow hashes the second argument, so the cache is looked up in the chunk, which is smaller.
+        places = pc.index_in(self._words, distinct)
+        entries = np.full(len(distinct), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._lists = pa.concat_arrays([self._lists, self._encode_words(to_list(distinct.take(new)))])
+        self._words = pa.concat_arrays([self._words, distinct.take(new)])
+        self._chunks_unused = np.pad(self._chunks_unused + 1, (0, len(new)))
+        self._chunks_unused[entries] = 0
+        return entries
+
+    def _forget_stalest_quarter(self) -> None:
+        kept = np.argsort(self._chunks_unused, kind="stable")[: len(self._words) * 3 // 4]
+        self._words, self._lists = self._words.take(kept), self._lists.take(kept)
+        self._chunks_unused = self._chunks_unused[kept]
 
 
 def id_lists(ids: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:

@@ -13,6 +13,7 @@ from pathlib import Path
 from typing import Literal
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,12 +22,12 @@ from tokenizers import Tokenizer
 
 from kitchenclock.llm.batches import borders_of, chunks, readable_text, ship_package, split_words, to_list
 from kitchenclock.llm.documents import identity
-from kitchenclock.llm.token_cache import WordCache, id_rows, with_marks
+from kitchenclock.llm.token_cache import ID_LIST, WordCache, id_lists, id_rows, with_marks
 
 # Shows whether a tokenizer pays attention to white space.
 SPACING_PROBE = " One  two,\tthree\n\nit's 4 5\r\n\x0b\x0ćé "
 
-ENCODED_AT_ONCE = 256
+WORDS_PER_LINE = 128
 
 
 @dataclass(frozen=True)
@@ -170,13 +171,20 @@ class _Encoder:
         if self._by_word:
             lists = self._cache.encode(split_words(texts))
         else:
-            lists = pa.array(self._encode_each(to_list(texts)), pa.list_(pa.int32()))
+            encodings = self._tokenizer.encode_batch_fast(to_list(texts), add_special_tokens=False)
+            lists = pa.array((encoding.ids for encoding in encodings), ID_LIST)
         return with_marks(lists, None, self._end_id)
 
-    def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(texts), ENCODED_AT_ONCE):
-            some = texts[start : start + ENCODED_AT_ONCE]
-            yield from (encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """A call costs as much as a word does, so words are encoded in lines, and offsets tell their tokens apart."""
+        ids, owners = [], [np.empty(0, np.int64)]
+        for first in range(0, len(words), WORDS_PER_LINE):
+            line = words[first : first + WORDS_PER_LINE]
+            encoding = self._tokenizer.encode(" ".join(line), add_special_tokens=False)
+            ends = np.cumsum([len(word) + 1 for word in line])
+            ids += encoding.ids
+            owners.append(first + ends.searchsorted([start for start, _ in encoding.offsets], "right"))
+        return id_lists(np.array(ids, np.int32), np.bincount(np.concatenate(owners), minlength=len(words)))
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_buffer(self._definition)
@@ -192,4 +200,4 @@ class _Encoder:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_each)
+        return WordCache(self._encode_words)
