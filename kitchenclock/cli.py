@@ -40,7 +40,7 @@ STREAMS = {
 }
 
 OPTIONS = {
-    "--data": {"required": True, "help": "folder that holds the input tables, such as rule_feed.parquet"},
+    "--data": {"required": True, "help": "folder with tables such as rule_feed.parquet, or table:<database>"},
     "--output": {"required": True, "help": "folder in which the job keeps its tables"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }

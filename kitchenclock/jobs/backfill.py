@@ -1,12 +1,14 @@
 """A dated archive of clean windows, filled one week of loading at a time."""
 
+from datetime import UTC, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenclock.functions.instants import monday_of, utc_date
-from kitchenclock.jobs.load_marks import last_mark, load_times, loaded_between, mark_tag
+from kitchenclock.jobs.load_periods import load_times, loaded_between
 from kitchenclock.operators.current import schedule_rows
-from kitchenclock.operators.fetches import LISTING, fetched_schedules
+from kitchenclock.operators.fetches import FEEDS, FETCH, LISTING, fetched_schedules, is_feed
 from kitchenclock.sources.inputs import Feeds
 from kitchenclock.sources.versioned import VersionedTable
 
@@ -20,20 +22,25 @@ class HoursArchive:
     """Every ``clean_hours`` row exactly once, split by the UTC date of its fetch. Late rows add to earlier dates."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/hours_archive", SCHEMA, partition_by=["fetch_date"])
+        self.table = VersionedTable(spark, f"{folder}/hours_archive", SCHEMA, partition_by="fetch_date")
 
     def backfill(self, rule_feed: DataFrame, menu_feed: DataFrame, max_batches: int | None = None) -> int:
-        """Archive what was loaded after the last finished batch, oldest week first. Returns the number of batches.
+        """Archive each week of loading that has no finished batch yet, oldest first. Returns the number of batches.
 
-        ``max_batches`` pauses the run early. If a week gains rows after its batch, they form a further batch.
+        A batch's tag names its week and how many rows each feed had in it. So a week that gains any row, however early
+        its loaded_at, is done again, which adds just the fetches that are missing. ``max_batches`` pauses the run.
         """
-        feeds, done = Feeds(rule_feed, menu_feed), last_mark(self.table)
-        weeks = load_times(loaded_between(feeds, done)).groupBy(monday_of(utc_date(F.col("loaded_at"))))
-        marks = sorted(week["mark"] for week in weeks.agg(F.max("mark").alias("mark")).collect())[:max_batches]
-        for mark in marks:
-            self.table.append(_archive_rows(loaded_between(feeds, done, mark)), mark_tag(mark))
-            done = mark
-        return len(marks)
+        feeds = Feeds(rule_feed, menu_feed)
+        weeks = load_times(feeds).groupBy(monday_of(utc_date(F.col("loaded_at"))))
+        sizes = sorted(weeks.agg(*(F.count_if(is_feed(feed)) for feed in FEEDS)).collect())
+        batches = {f"week-{monday}-rule-{n_rule}-menu-{n_menu}": monday for monday, n_rule, n_menu in sizes}
+        finished = {commit.tag for commit in self.table.commits()}
+        due = [tag for tag in batches if tag not in finished][:max_batches]
+        for tag in due:
+            start = datetime.combine(batches[tag], time(), UTC)
+            in_week = loaded_between(start, start + timedelta(weeks=1))
+            self.table.append(_archive_rows(feeds.where(in_week), self.read().where(in_week)), tag)
+        return len(due)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -55,9 +62,11 @@ class HoursArchive:
         )
 
 
-def _archive_rows(batch: Feeds) -> DataFrame:
-    # Copies of a fetch share their loaded_at, so they always fall into the same batch.
-    fetches = fetched_schedules(*batch, "loaded_at").distinct().withColumn("fetch_date", utc_date(F.col("fetched_at")))
+def _archive_rows(batch: Feeds, archived: DataFrame) -> DataFrame:
+    # Copies of a fetch share their loaded_at, so they always fall into the same week.
+    fetches = fetched_schedules(*batch, "loaded_at").dropDuplicates(FETCH)
+    fetches = fetches.join(archived.select(*FETCH).distinct(), FETCH, "left_anti")
+    fetches = fetches.withColumn("fetch_date", utc_date(F.col("fetched_at")))
     # Gathering each date gives few files per folder; Spark splits a date that is too large for one task.
     gathered = fetches.hint("rebalance", "fetch_date")
     return schedule_rows(gathered, "feed", "fetch_id", *LISTING, "fetched_at", "loaded_at", "fetch_date")

@@ -8,6 +8,7 @@ from kitchenclock.functions.payload import Document
 from kitchenclock.operators.current import current_hours, schedule_rows
 from kitchenclock.operators.fetches import FEED_LISTING, last_schedules, with_listing
 from kitchenclock.operators.lines import by_feed, line_digest, parse_lines
+from kitchenclock.sources.storage import materialize
 from kitchenclock.sources.versioned import VersionedTable
 
 SCHEMA = (
@@ -29,17 +30,14 @@ class CurrentHours:
     def merge_delivery(self, lines: DataFrame) -> None:
         """Take in export lines (line_id, line): add new listings, and replace schedules by strictly newer ones.
 
-        Only the changed listings are written. Merging a delivery again changes nothing.
+        Only the buckets of the delivered listings are read, and only the changed listings are written. Merging a
+        delivery again changes nothing.
         """
-        stored = self.read().groupBy(*FEED_LISTING).agg(F.max("fetched_at").alias("stored_at"))
+        newest = materialize(_newest_schedules(lines))
+        stored = self.table.read_keys(newest).groupBy(*FEED_LISTING).agg(F.max("fetched_at").alias("stored_at"))
         stored_at = F.col("stored_at")
         origin = F.when(stored_at.isNull(), "inserted").when(F.col("fetched_at") > stored_at, "replaced")
-        changed = (
-            _newest_schedules(lines)
-            .join(stored, list(FEED_LISTING), "left")
-            .withColumn("origin", origin)
-            .where(F.col("origin").isNotNull())
-        )
+        changed = newest.join(stored, list(FEED_LISTING), "left").withColumn("origin", origin).dropna(subset="origin")
         self.table.upsert(schedule_rows(changed, *FEED_LISTING, "fetched_at", "origin", keep_empty=True), "delivery")
 
     def read(self) -> DataFrame:

@@ -30,7 +30,7 @@ class MismatchExport:
             spark,
             f"{folder}/mismatches",
             f"{COUNTED_REPORT_SCHEMA}, label string",
-            partition_by=["label"],
+            partition_by="label",
             file_format="csv",
             write_options=CSV_DIALECT,
             read_options=read_options,

@@ -20,14 +20,14 @@ class PublishedReport:
     def __init__(self, spark: SparkSession, folder: str):
         self.rule_hours = VersionedTable(spark, f"{folder}/rule_hours", HOURS_SCHEMA.format("rule"))
         self.menu_hours = VersionedTable(spark, f"{folder}/menu_hours", HOURS_SCHEMA.format("menu"))
-        self.report = VersionedTable(spark, f"{folder}/report", REPORT_SCHEMA, partition_by=["is_out_of_range"])
+        self.report = VersionedTable(spark, f"{folder}/report", REPORT_SCHEMA, partition_by="is_out_of_range")
 
     def publish(self, rule_feed: DataFrame, menu_feed: DataFrame, max_stages: int | None = None) -> list[str]:
         """Finish an interrupted run, or else start a new one that replaces the report. Returns the stages it ran.
 
         ``max_stages`` pauses the run after so many stages. Readers see the previous report until the last one is done.
         """
-        run = f"run-{max((int(commit.number) for commit in self.report.commits()), default=0) + 1}"
+        run = f"run-{self.report.head().number + 1}"
         stages: dict[str, tuple[VersionedTable, Callable[[], DataFrame]]] = {
             "rule_hours": (self.rule_hours, lambda: rule_feed_hours(rule_feed)),
             "menu_hours": (self.menu_hours, lambda: menu_feed_hours(menu_feed)),
@@ -41,10 +41,9 @@ class PublishedReport:
 
     def read(self) -> DataFrame:
         """The last completely published report."""
-        commits = self.report.commits()
-        if not commits:
+        if not self.report.last_tag():
             raise FileNotFoundError(f"no report has been published at {self.report.path}")
-        return self.report.read(commits)
+        return self.report.read()
 
     def summary(self) -> DataFrame:
         """The published report's rows and distinct slugs per label and weekday."""

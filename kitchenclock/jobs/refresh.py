@@ -1,32 +1,60 @@
-"""Keeping a stored report up to date without parsing a response twice."""
+"""Keeping a stored report up to date at the cost of what is new."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenclock.jobs.load_marks import last_mark, load_times, loaded_between, mark_tag, marks_after
-from kitchenclock.operators.fetches import LISTING, with_listing
+from kitchenclock.functions.instants import period_number
+from kitchenclock.jobs.load_periods import load_times, loaded_in
+from kitchenclock.operators.fetches import LISTING, fetched_windows, with_listing
 from kitchenclock.operators.reconcile import (
     COUNTED_REPORT_SCHEMA,
     REPORT_COLUMNS,
+    count_windows,
     distinct_rows,
     expand_copies,
     reconcile_stacked_counts,
     report_listing,
 )
-from kitchenclock.operators.windows import NAMES, all_windows
+from kitchenclock.operators.windows import NAMES
 from kitchenclock.sources.inputs import Feeds
 from kitchenclock.sources.versioned import VersionedTable
 
 WINDOW_COLUMNS = ("feed", *NAMES, "day", "open_time", "close_time")
 WINDOW_COUNTS_SCHEMA = ", ".join(f"{column} string" for column in (*LISTING, *WINDOW_COLUMNS)) + ", copies bigint"
+INTAKE_SCHEMA = (
+    "feed string, period bigint, b_name string, vb_name string, "
+    "windows array<struct<day:string,open_time:string,close_time:string>>, copies bigint"
+)
+
+LOAD_PERIOD = timedelta(hours=1)
+INCREMENT = "increment-"
+
+
+class Intake:
+    """The feed rows taken in so far, reduced to their windows and counted per feed and hour of loading.
 
+    An hour in which a feed has more rows than this table is parsed again, and the surplus is the next increment. So no
+    row is missed or counted twice, be it late, loaded at the same instant as others, or an exact copy. Rows and
+    progress are one commit. Whole old hours may be removed from a feed, but no other rows.
+    """
 
-def of_listings(rows: DataFrame, listings: DataFrame) -> DataFrame:
-    """The rows whose slug and brand occur in ``listings``, nulls being equal."""
-    same_listing = [F.col(f"rows.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in LISTING]
-    return rows.alias("rows").join(listings.select(*LISTING).distinct().alias("wanted"), same_listing, "left_semi")
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = VersionedTable(spark, f"{folder}/intake", INTAKE_SCHEMA)
+
+    def take_in(self, feeds: Feeds) -> None:
+        period = period_number(F.col("loaded_at"), LOAD_PERIOD).alias("period")
+        taken = self.table.read()
+        # This has one row per feed and hour, however large the feeds are.
+        grown = _surplus(count_windows(load_times(feeds).select("feed", period)), taken).collect()
+        if grown:
+            periods = {feed: [row.period for row in grown if row.feed == feed] for feed in feeds._fields}
+            redone = (rows.where(loaded_in(periods[feed], LOAD_PERIOD)) for feed, rows in feeds._asdict().items())
+            present = fetched_windows(*redone, "loaded_at").select("feed", period, *NAMES, "windows")
+            taken = taken.where(F.col("period").isin([row.period for row in grown]))
+            new = _surplus(present.withColumn("copies", F.lit(1)), taken)
+            self.table.append(new, f"{INCREMENT}{_increments(self.table) + 1}")
 
 
 class WindowCounts:
@@ -35,13 +63,12 @@ class WindowCounts:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = VersionedTable(spark, f"{folder}/window_counts", WINDOW_COUNTS_SCHEMA, keys=LISTING)
 
-    def add(self, windows: DataFrame, names: DataFrame, tag: str) -> None:
-        """Count in ``all_windows`` rows, once per tag. ``names`` must hold every b_name and vb_name among them."""
+    def add(self, counts: DataFrame, tag: str) -> None:
+        """Add stored or cached windows with their ``copies``, unless the last addition had the same tag."""
         if not self.table.has(tag):
-            stored = of_listings(self.table.read(), with_listing(names)).select(*WINDOW_COLUMNS, "copies")
-            combined = stored.unionByName(windows.withColumn("copies", F.lit(1)))
-            totals = combined.groupBy(*WINDOW_COLUMNS).agg(F.sum("copies").alias("copies"))
-            self.table.upsert(with_listing(totals), tag)
+            counts = with_listing(counts.select(*WINDOW_COLUMNS, "copies"))
+            combined = self.table.read_keys(counts).unionByName(counts)
+            self.table.upsert(with_listing(combined.groupBy(*WINDOW_COLUMNS).agg(F.sum("copies").alias("copies"))), tag)
 
     def touched_report(self, tag: str) -> DataFrame:
         """The counted report, over everything counted up to this tag, of just the listings that it touched."""
@@ -52,40 +79,43 @@ class IncrementalReport:
     """The main report, stored as distinct rows with their number of copies, and refreshed listing by listing."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.intake = Intake(spark, folder)
         self.counts = WindowCounts(spark, folder)
         schema = f"slug string, brand string, {COUNTED_REPORT_SCHEMA}"
         self.table = VersionedTable(spark, f"{folder}/counted_report", schema, keys=LISTING)
 
     def refresh(self, rule_feed: DataFrame, menu_feed: DataFrame, loaded_before: datetime | None = None) -> DataFrame:
-        """Take in the feed rows loaded since the last refresh, optionally only up to an instant.
+        """Take in the feed rows that have appeared since the last refresh, optionally only up to an instant of loading.
 
         Returns the report rows whose number of copies changed, with copies_before and copies_after. Copies can fall:
         a window's 'Unknown' row goes once its partner arrives.
         """
         feeds = Feeds(rule_feed, menu_feed)
-        if loaded_before is not None:
-            feeds = feeds.where(F.col("loaded_at") < F.lit(loaded_before))
-        self._count_increment(feeds)
-
-        old_commits = self.table.commits()
-        # An interrupted refresh may have left an earlier increment counted but not yet reported.
-        for mark in marks_after(self.counts.table, last_mark(self.table)):
-            rows = distinct_rows(self.counts.touched_report(mark_tag(mark)))
-            self.table.upsert(rows.select(*report_listing(), "*"), mark_tag(mark))
-        after = self.table.read(self.table.commits()[len(old_commits) :])
-        return _net_change(of_listings(self.table.read(old_commits), after), after)
+        self.intake.take_in(feeds if loaded_before is None else feeds.where(F.col("loaded_at") < F.lit(loaded_before)))
+
+        before = self.table.head()
+        touched = self.table.read_parts(())
+        # An interrupted refresh may have left an earlier increment taken in but not yet reported.
+        for number in range(_increments(self.table), _increments(self.intake.table)):
+            tag = f"{INCREMENT}{number + 1}"
+            self.counts.add(self.intake.table.read_written(tag).select("*", F.inline("windows")), tag)
+            self.table.upsert(distinct_rows(self.counts.touched_report(tag)).select(*report_listing(), "*"), tag)
+            touched = touched.unionByName(self.table.read_written(tag))
+        return _net_change(self.table.read_keys(touched, as_of=before), self.table.read_keys(touched))
 
     def read(self, ordered: bool = False) -> DataFrame:
         """The report over all feed rows taken in so far, with its copies written out."""
         return expand_copies(self.table.read(), ordered)
 
-    def _count_increment(self, feeds: Feeds) -> None:
-        done = last_mark(self.counts.table)
-        mark = load_times(loaded_between(feeds, done)).agg(F.max("mark")).first()[0]
-        if mark is not None:
-            increment = loaded_between(feeds, done, mark)
-            names = increment.rule.select(*NAMES).unionByName(increment.menu.select(*NAMES))
-            self.counts.add(all_windows(*increment), names, mark_tag(mark))
+
+def _increments(table: VersionedTable) -> int:
+    return int((table.last_tag() or "0").removeprefix(INCREMENT))
+
+
+def _surplus(present: DataFrame, taken: DataFrame) -> DataFrame:
+    """The counted rows that are present more often than they were taken, with the difference as their copies."""
+    both = present.unionByName(taken.select(*present.columns).withColumn("copies", -F.col("copies")))
+    return both.groupBy(*present.drop("copies").columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
 
 
 def _net_change(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from kitchenclock.functions import menus, rules
 from kitchenclock.functions.aggregates import last_fetch
 from kitchenclock.functions.evaluation import with_computed
 from kitchenclock.functions.schedule import agreement_status
-from kitchenclock.operators.windows import parse_responses, stack_feeds
+from kitchenclock.operators.windows import NAMES, parse_responses, stack_feeds
 
 FEEDS = ("rule", "menu")
+FETCH = ["feed", "fetch_id"]
 LISTING = ("slug", "brand")
 FEED_LISTING = ("feed", *LISTING)
 
@@ -66,6 +67,14 @@ def fetched_schedules(rule_feed: DataFrame, menu_feed: DataFrame, *more: str) ->
     return stack_feeds(rule_schedules(rule_feed, *more), menu_schedules(menu_feed, *more))
 
 
+def fetched_windows(rule_feed: DataFrame, menu_feed: DataFrame, *more: str) -> DataFrame:
+    """feed, both names, any further columns and the array ``windows``, as published, of every row of both feeds."""
+    return stack_feeds(
+        rule_fetches(rule_feed).select(*NAMES, *more, rules.windows("rules").alias("windows")),
+        menu_fetches(menu_feed).select(*NAMES, *more, menus.windows("blocks").alias("windows")),
+    )
+
+
 def fetch_outcomes(rule_feed: DataFrame, menu_feed: DataFrame, *more: str) -> DataFrame:
     """feed, fetch_id, slug, brand, fetched_at, usable and any further feed columns of every row of both feeds."""
     columns = ("fetch_id", *LISTING, "fetched_at", "usable", *more)

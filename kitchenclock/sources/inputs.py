@@ -14,6 +14,8 @@ REQUIRED_FEED_COLUMNS = ("b_name", "vb_name", "response")
 
 PREVIEW_ROWS = 1000
 
+CATALOG_PREFIX = "table:"
+
 
 class Feeds(NamedTuple):
     """The stored responses of both platforms, as tables or as streams."""
@@ -34,7 +36,9 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> DataF
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet file or folder ``<data_dir>/<name>.parquet``."""
+    """Read the Parquet file or folder ``<data_dir>/<name>.parquet``, or for ``table:<database>`` a catalog table."""
+    if str(data_dir).startswith(CATALOG_PREFIX):
+        return spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +17,6 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
-def is_on_local_disk(spark: SparkSession, path: str) -> bool:
-    file_system, _ = _locate(spark, path)
-    return file_system.getUri().getScheme() == "file"
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, located = _locate(spark, path)
     file_system.mkdirs(located)
@@ -29,11 +25,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file."""
     file_system, located = _locate(spark, path)
-    stream = file_system.create(located, False)
-    try:
+    with closing(file_system.create(located, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

@@ -3,22 +3,28 @@
 Every write goes to a new subfolder of the table and counts once Spark has put ``_SUCCESS`` into it. A write that is
 interrupted is never seen, a reader is never disturbed by a writer, and no file is ever overwritten or deleted. One
 process at a time may write to a table.
+
+A batch costs what it touches. Tables are split into parts, such as dates or hash buckets of their keys, which are read
+and merged one by one. A small head record per write names the commits that each part consists of, so that neither
+readers nor writers have to list the table's history.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kitchenclock.sources.storage import glob
+from kitchenclock.session import shuffle_partitions
+from kitchenclock.sources.storage import glob, read_bytes, write_bytes
 
-# After this many upserts a table is rewritten in one piece, which keeps reading it cheap.
-UPSERTS_BEFORE_COMPACTION = 32
+# So many commits of a part are merged into one, which keeps reading it cheap.
+COMMITS_PER_MERGE = 16
 
 
 class Commit(NamedTuple):
@@ -33,20 +39,45 @@ class Commit(NamedTuple):
     def of(cls, folder: str) -> "Commit":
         return cls(*folder.rpartition("/commit=")[2].split("."))
 
+    @property
+    def name(self) -> str:
+        return f"commit={'.'.join(self)}"
+
+    @property
+    def level(self) -> int:
+        """How often its rows have been merged."""
+        return int(self.kind.partition("merge")[2] or 0)
+
+
+Parts = Mapping[str, Sequence[Commit]]
+
 
-@dataclass(frozen=True)
+class Head(NamedTuple):
+    """A table after one commit: the commits of each part, oldest first, and the number of buckets of its keys."""
+
+    commit: Commit | None
+    parts: Parts
+    n_buckets: int
+
+    @property
+    def number(self) -> int:
+        return int(self.commit.number) if self.commit else 0
+
+
+@dataclass
 class VersionedTable:
     """A table at ``path`` with a declared schema.
 
     Writes carry a tag, such as the number of a batch. A job that asks ``has(tag)`` first can be restarted at any point
-    without doing anything twice. ``keys`` are the columns by which ``upsert`` replaces rows, nulls being equal.
+    without doing anything twice. ``keys`` are the columns by which ``upsert`` replaces rows, nulls being equal. A table
+    with keys gets as many buckets as the session that makes or replaces it has shuffle partitions.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
     file_format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
@@ -54,80 +85,159 @@ class VersionedTable:
     def __post_init__(self) -> None:
         if re.search(r"[][{}*?\\]", self.path):
             raise ValueError(f"Spark would read {self.path!r} as a pattern; choose a folder without []{{}}*?\\")
+        self._part_column = "bucket" if self.keys else self.partition_by
+        self._known = Head(None, {}, shuffle_partitions(self.spark))
+
+    def head(self) -> Head:
+        """The table as it is now. Its record is found by galloping from the last commit that this object knows."""
+        head = self._known
+        begun, step = head.number, 1
+        while step:
+            if glob(self.spark, self._records(begun + step)):
+                begun, step = begun + step, step * 2
+            else:
+                step //= 2
+        if begun > head.number:
+            self._known = head = self._head_after(begun) or self._head_after(begun - 1) or head
+        return head
+
+    def last_tag(self) -> str | None:
+        commit = self.head().commit
+        return commit and commit.tag
+
+    def has(self, tag: str) -> bool:
+        """Whether the last finished write carries this tag."""
+        return self.last_tag() == tag
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
+        """All finished writes, oldest first. This lists the whole history, so it is not for use in every batch."""
         markers = glob(self.spark, f"{self.path}/commit=*/_SUCCESS")
         return sorted(Commit.of(marker.removesuffix("/_SUCCESS")) for marker in markers)
 
-    def has(self, tag: str) -> bool:
-        return any(commit.tag == tag for commit in self.commits())
-
     def folder(self, commit: Commit) -> str:
-        return f"{self.path}/commit={'.'.join(commit)}"
+        return f"{self.path}/{commit.name}"
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of replaced and of abandoned writes, for a retention policy to remove."""
-        live = _live(self.commits())
-        writes = sorted(map(Commit.of, glob(self.spark, f"{self.path}/commit=*"))) if live else []
-        return [self.folder(write) for write in writes if write.number <= live[-1].number and write not in live]
+        """The folders of replaced, merged and abandoned writes, for a retention policy to remove."""
+        head = self.head()
+        needed = {head.commit}.union(*head.parts.values())
+        writes = sorted(map(Commit.of, glob(self.spark, f"{self.path}/commit=*")))
+        return [self.folder(write) for write in writes if int(write.number) <= head.number and write not in needed]
 
     def replace(self, rows: DataFrame, tag: str = "all") -> Commit:
         """Make the rows the table's whole content."""
-        return self._write(rows, "replace", tag)
+        return self._write(rows, "replace", tag, Head(self.head().commit, {}, shuffle_partitions(self.spark)))
 
     def append(self, rows: DataFrame, tag: str) -> Commit:
-        return self._write(rows, "append", tag)
+        return self._write(rows, "append", tag, self._merge_crowded_parts())
 
     def upsert(self, rows: DataFrame, tag: str) -> Commit:
         """Replace all stored rows of the keys that occur in the given rows. Only the given rows are written."""
         if not self.keys:
             raise ValueError(f"the table at {self.path} has no keys to upsert by")
-        if sum(commit.kind == "upsert" for commit in _live(self.commits())) >= UPSERTS_BEFORE_COMPACTION:
-            self.compact()
-        return self._write(rows, "upsert", tag)
-
-    def compact(self) -> None:
-        """Rewrite the table in one piece under its last tag, which makes all earlier folders obsolete."""
-        if commits := self.commits():
-            self.replace(self.read(commits), commits[-1].tag)
-
-    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The table as it is now, or as the given commits alone would make it. Without commits it is empty."""
-        live = _live(self.commits() if commits is None else commits)
-        rows = self._scan(live)
-        upserts = [commit for commit in live[1:] if commit.kind == "upsert"]
-        if upserts:
-            newest = self._scan(upserts).groupBy(*self.keys).agg(F.max("commit").alias("commit")).alias("newest")
-            same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"newest.{key}")) for key in self.keys]
-            replaced = F.col("stored.commit") < F.col("newest.commit")
-            rows = rows.alias("stored").join(newest, [*same_key, replaced], "left_anti")
-        return rows.drop("commit")
+        return self._write(rows, "upsert", tag, self._merge_crowded_parts())
+
+    def read(self) -> DataFrame:
+        """The whole table. Without commits it is empty."""
+        return self._current_rows(self.head().parts)
+
+    def read_parts(self, values: Iterable[object]) -> DataFrame:
+        """The rows with the given dates or numbers in the column ``partition_by``."""
+        return self._current_rows(self._parts_for(values, self.head()))
+
+    def read_keys(self, wanted: DataFrame, as_of: Head | None = None) -> DataFrame:
+        """The rows whose keys occur in ``wanted``, now or at an earlier head. Only their buckets are read."""
+        head, wanted = as_of or self.head(), wanted.select(*self.keys)
+        buckets = wanted.select(self._bucket(head)).distinct().collect() if head.parts else ()
+        return self._current_rows(self._parts_for((bucket for (bucket,) in buckets), head), wanted.distinct())
 
     def read_written(self, tag: str) -> DataFrame:
-        """Only the rows of the first write with this tag."""
-        return self.read([commit for commit in self.commits() if commit.tag == tag][:1])
+        """Only the rows of the last write with this tag, which is looked for from the newest commit back."""
+        head = self.head()
+        while head and head.commit and (head.commit.tag != tag or head.commit.level):
+            head = self._head_after(head.number - 1)
+        parts = head.parts if head else {}
+        return self._current_rows({part: [head.commit] for part, commits in parts.items() if head.commit in commits})
+
+    def _bucket(self, head: Head) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(head.n_buckets))
+
+    def _parts_for(self, values: Iterable[object], head: Head) -> Parts:
+        names = {f"{self._part_column}={value}" for value in values}
+        return {part: commits for part, commits in head.parts.items() if part in names}
+
+    def _current_rows(self, parts: Parts, wanted: DataFrame | None = None) -> DataFrame:
+        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"other.{key}")) for key in self.keys]
+
+        def scan(some: Parts) -> DataFrame:
+            rows = self._scan(some).alias("stored")
+            return rows if wanted is None else rows.join(wanted.alias("other"), same_key, "left_semi")
+
+        rows = scan(parts)
+        upserts = {part: [later for later in commits[1:] if later.kind == "upsert"] for part, commits in parts.items()}
+        if any(upserts.values()):
+            newest = scan(upserts).groupBy(*self.keys).agg(F.max("commit").alias("commit")).alias("other")
+            rows = rows.join(newest, [*same_key, F.col("stored.commit") < F.col("other.commit")], "left_anti")
+        return rows.drop("commit")
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+    def _scan(self, parts: Parts) -> DataFrame:
         schema = StructType.fromDDL(f"{self.schema}, commit string")
-        if not commits:
+        folders = [f"{self.folder(commit)}/{part}" for part, commits in parts.items() for commit in commits]
+        if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
         reader = self.spark.read.format(self.file_format).schema(schema)
-        reader = reader.options(basePath=self.path, **self.read_options)
-        return reader.load([self.folder(commit) for commit in commits]).select(*schema.names)
-
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> Commit:
+        return reader.options(basePath=self.path, **self.read_options).load(folders).select(*schema.names)
+
+    def _merge_crowded_parts(self) -> Head:
+        """Rewrite each bucket that has gathered too many commits. In parts without keys no row goes stale, so there
+        only runs of equally often merged commits are, which rewrites a row a logarithmic number of times."""
+        while True:
+            head = self.head()
+            runs = {part: run if self.keys else run[-COMMITS_PER_MERGE:] for part, run in head.parts.items()}
+            full = {part: run for part, run in runs.items() if len(run) >= COMMITS_PER_MERGE}
+            due = {part: run for part, run in full.items() if self.keys or run[0].level == run[-1].level}
+            if not due:
+                return head
+            level = min(run[-1].level for run in due.values())
+            due = {part: run for part, run in due.items() if run[-1].level == level}
+            kept = {part: commits[: len(commits) - len(due.get(part, ()))] for part, commits in head.parts.items()}
+            rows = self._current_rows(due)
+            rows = rows if self.keys else rows.hint("rebalance", *filter(None, [self.partition_by]))
+            self._write(rows, f"merge{level + 1}", head.commit.tag, head._replace(parts=kept))
+
+    def _write(self, rows: DataFrame, kind: str, tag: str, base: Head) -> Commit:
+        """Record what the commit builds on, and then write it."""
         if not re.fullmatch(r"[A-Za-z0-9_-]+", tag):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-', got {tag!r}")
-        number = max((int(commit.number) for commit in self.commits()), default=0) + 1
-        commit = Commit(f"{number:09d}", kind, tag, uuid.uuid4().hex[:12])
-        writer = rows.select(*StructType.fromDDL(self.schema).names).write.format(self.file_format)
-        writer = writer.options(**self.write_options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).save(self.folder(commit))
+        commit = Commit(f"{base.number + 1:09d}", kind, tag, uuid.uuid4().hex[:12])
+        record = json.dumps([base.parts, base.n_buckets]).encode()
+        write_bytes(self.spark, f"{self._records(base.number + 1)}/{commit.name}", record)
+        rows = rows.select(*StructType.fromDDL(self.schema).names)
+        if self.keys:
+            rows = rows.withColumn("bucket", self._bucket(base)).hint("rebalance", "bucket")
+            rows = rows.sortWithinPartitions("bucket", *self.keys)
+        writer = rows.write.format(self.file_format).options(**self.write_options)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(self.folder(commit), partitionBy=self._part_column)
         return commit
 
-
-def _live(commits: Sequence[Commit]) -> Sequence[Commit]:
-    """The commits from the last replacement on."""
-    last = max((index for index, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-    return commits[last:]
+    def _records(self, number: int) -> str:
+        return f"{self.path}/_heads/{number}"
+
+    def _head_after(self, number: int) -> Head | None:
+        """The table after the commit with this number; None if no attempt at it has finished."""
+        for record in glob(self.spark, f"{self._records(number)}/commit=*"):
+            commit = Commit.of(record)
+            if glob(self.spark, f"{self.folder(commit)}/_SUCCESS"):
+                kept, n_buckets = json.loads(read_bytes(self.spark, record))
+                parts = {part: [Commit(*fields) for fields in commits] for part, commits in kept.items() if commits}
+                for part in self._parts_written(commit):
+                    parts.setdefault(part, []).append(commit)
+                return Head(commit, parts, n_buckets)
+        return None
+
+    def _parts_written(self, commit: Commit) -> list[str]:
+        if not self._part_column:
+            return [""]
+        folders = glob(self.spark, f"{self.folder(commit)}/{self._part_column}=*")
+        return [folder.rpartition("/")[2] for folder in folders]

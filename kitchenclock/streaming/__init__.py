@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the two feeds.
 
 Responses can arrive days late and copies later still, so no job sets a watermark: none drops a row, and all results
-are independent of arrival order and batch boundaries. The price is state that grows with the feeds, which is therefore
-kept small per row and held in RocksDB, off the heap.
+are independent of arrival order and batch boundaries. The price is state that grows with the feeds. It is therefore
+kept small per row, and in tables of which a batch reads only its dates or buckets, or else in RocksDB.
 """

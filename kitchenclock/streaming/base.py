@@ -6,12 +6,10 @@ from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kitchenclock.session import is_local
 from kitchenclock.sources.inputs import FEED_SCHEMA, Feeds
-from kitchenclock.sources.storage import glob, is_on_local_disk, make_folder
+from kitchenclock.sources.storage import glob, make_folder
 from kitchenclock.sources.versioned import VersionedTable
 
 # Used unless the session says otherwise.
@@ -41,16 +39,6 @@ def read_feed_streams(spark: SparkSession, landing_folder: str, batch_bytes: int
     return Feeds(stream("rule"), stream("menu"))
 
 
-def first_copies(fetches: DataFrame, *keys: str) -> DataFrame:
-    """Drop the rows of a stream whose keys have been seen before, in this or any earlier batch.
-
-    A streaming ``dropDuplicates`` does not combine rows before its shuffle, so a flood of copies would land in one
-    task. They are therefore first thinned out to one per input partition.
-    """
-    thinned = fetches.withColumn("input_partition", F.spark_partition_id()).dropDuplicates([*keys, "input_partition"])
-    return thinned.drop("input_partition").dropDuplicates(list(keys))
-
-
 class StreamingJob(ABC):
     """A stream that maintains a table. Its progress and its table lie under one folder.
 
@@ -60,6 +48,7 @@ class StreamingJob(ABC):
     table_name: str
     schema: str
     keys: tuple[str, ...] = ()
+    streamed_feeds: tuple[str, ...] = Feeds._fields
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -84,7 +73,7 @@ class StreamingJob(ABC):
 
     def start(self, feeds: Feeds, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at an interval such as '5 minutes', or else just for the files at hand."""
-        if self.table.commits() and not glob(self.spark, f"{self.progress_folder}/offsets/*"):
+        if self.table.last_tag() and not glob(self.spark, f"{self.progress_folder}/offsets/*"):
             # Batch numbers would start again at 0, and the new batches would be taken for ones already written.
             raise FileNotFoundError(f"{self.table.path} has rows, but their progress in {self.progress_folder} is gone")
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -95,7 +84,7 @@ class StreamingJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._write_once)
         )
-        return _start_with_defaults(writer, self.spark, _default_settings(self.spark, self.progress_folder))
+        return _start_with_defaults(writer, self.spark, STATE_SETTINGS)
 
     def _write_once(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
@@ -115,20 +104,6 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def _default_settings(spark: SparkSession, progress_folder: str) -> dict[str, str]:
-    if not (is_local(spark) and is_on_local_disk(spark, progress_folder)):
-        return STATE_SETTINGS
-    return {
-        **STATE_SETTINGS,
-        # Every partition has state stores of its own, and Spark's default of 200 would swamp one machine.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        # On a local disk, the default manager starts several shell commands for each file that it renames.
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-        ),
-    }
-
-
 def _start_with_defaults(writer: DataStreamWriter, spark: SparkSession, settings: dict[str, str]) -> StreamingQuery:
     """Fill in the session's unset settings just while a stream starts, which is when it takes its own copy of them."""
     with _STARTING:

@@ -9,17 +9,18 @@ from kitchenclock.functions.instants import period_number, seconds_between
 from kitchenclock.jobs.refresh import WindowCounts
 from kitchenclock.operators.fetches import (
     FEEDS,
+    FETCH,
     LISTING,
     fetched_schedules,
+    is_feed,
     last_of_each_feed,
-    menu_schedules,
-    rule_schedules,
     status_columns,
 )
-from kitchenclock.operators.reconcile import label_counts, report_listing
+from kitchenclock.operators.reconcile import count_windows, label_counts, report_listing
 from kitchenclock.operators.windows import NAMES, all_windows
 from kitchenclock.sources.inputs import Feeds
-from kitchenclock.streaming.base import StreamingJob, cached, first_copies
+from kitchenclock.streaming.base import StreamingJob, cached
+from kitchenclock.streaming.new_fetches import SeenFetches
 
 
 class MismatchCountStream(StreamingJob):
@@ -40,8 +41,8 @@ class MismatchCountStream(StreamingJob):
         return all_windows(*feeds).dropna(subset=list(NAMES))
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch) as windows:
-            self.counts.add(windows, windows.select(*NAMES), tag)
+        with cached(count_windows(batch)) as counts:
+            self.counts.add(counts, tag)
         self.table.upsert(self.counts.touched_report(tag).groupBy(*report_listing()).agg(*label_counts()), tag)
 
 
@@ -59,8 +60,9 @@ class ListingStatusStream(StreamingJob):
 class FetchPairStream(StreamingJob):
     """Appends each pair of a rule fetch and a menu fetch of one listing that lie close in time, and if they agree.
 
-    Time is cut into periods twice as long as ``within``, so a fetch's partners lie in just two of them. The period is
-    part of the join key, which spreads a constantly polled listing over many tasks.
+    Every fetch is stored once, and a batch is joined with the stored fetches of just the dates around its own. Time is
+    cut into periods twice as long as ``within``, so a fetch's partners lie in two of them. The period is part of the
+    join key, and as this is a batch join, Spark splits even one period of a constantly polled listing over many tasks.
     """
 
     table_name = "fetch_pairs"
@@ -72,13 +74,23 @@ class FetchPairStream(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=1)):
         super().__init__(spark, folder)
         self.within = within
+        self.seen = SeenFetches(self, "slug string, brand string, fetched_at timestamp, schedule array<int>")
 
     def stream(self, feeds: Feeds) -> DataFrame:
+        return fetched_schedules(*feeds)
+
+    def write_batch(self, batch: DataFrame, tag: str) -> None:
+        with cached(batch.dropDuplicates(FETCH)) as fetches:
+            new = self.seen.add(fetches, tag)
+        nearby = self.seen.around(new, self.within)
+        old_rules = nearby.where(is_feed("rule")).join(new.select(*FETCH), FETCH, "left_anti")
+        with_new_rules = self.pairs(new.where(is_feed("rule")), nearby.where(is_feed("menu")))
+        self.table.append(with_new_rules.unionByName(self.pairs(old_rules, new.where(is_feed("menu")))), tag)
+
+    def pairs(self, rule: DataFrame, menu: DataFrame) -> DataFrame:
         half = period_number(F.col("fetched_at"), self.within)
-        period = F.floor(half / 2)
-        nearby_periods = F.explode(F.array(F.floor((half - 1) / 2), F.floor((half + 1) / 2)))
-        rule = first_copies(rule_schedules(feeds.rule), "fetch_id").withColumn("period", nearby_periods)
-        menu = first_copies(menu_schedules(feeds.menu), "fetch_id").withColumn("period", period)
+        rule = rule.withColumn("period", F.explode(F.array(F.floor((half - 1) / 2), F.floor((half + 1) / 2))))
+        menu = menu.withColumn("period", F.floor(half / 2))
         apart = F.abs(seconds_between(F.col("rule.fetched_at"), F.col("menu.fetched_at")))
         return (
             rule.alias("rule")

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitchenclock.functions.instants import period_number, seconds_between, utc_hour_start
-from kitchenclock.operators.fetches import FEED_LISTING, fetch_outcomes, is_listed
+from kitchenclock.operators.fetches import FEED_LISTING, FETCH, fetch_outcomes, is_listed
 from kitchenclock.sources.inputs import Feeds
-from kitchenclock.streaming.base import StreamingJob, cached, first_copies
+from kitchenclock.streaming.new_fetches import NewFetchJob
 
 
-class HourlyHealthStream(StreamingJob):
+class HourlyHealthStream(NewFetchJob):
     """Keeps each feed's share of failed fetches per UTC hour of fetching, to tell outages from real closures."""
 
     table_name = "hourly_health"
@@ -19,17 +19,23 @@ class HourlyHealthStream(StreamingJob):
     keys = ("feed", "hour_start")
 
     def stream(self, feeds: Feeds) -> DataFrame:
+        return fetch_outcomes(*feeds).select(*FETCH, "fetched_at", "usable")
+
+    def result_for(self, new: DataFrame) -> DataFrame:
+        counts = ("fetches", "failed_fetches")
+        added = new.select("feed", utc_hour_start(F.col("fetched_at")), F.lit(1), (~F.col("usable")).cast("int"))
+        added = added.toDF(*self.keys, *counts)
         return (
-            fetch_outcomes(*feeds)
-            .select("feed", "fetch_id", utc_hour_start(F.col("fetched_at")).alias("hour_start"), "usable")
-            .transform(first_copies, "feed", "fetch_id")
+            self.table.read_keys(added)
+            .select(*added.columns)
+            .unionByName(added)
             .groupBy(*self.keys)
-            .agg(F.count("*").alias("fetches"), F.count_if(~F.col("usable")).alias("failed_fetches"))
+            .agg(*(F.sum(count).alias(count) for count in counts))
             .withColumn("failure_rate", F.col("failed_fetches") / F.col("fetches"))
         )
 
 
-class FailureBurstStream(StreamingJob):
+class FailureBurstStream(NewFetchJob):
     """Keeps each listing's bursts of failed fetches, so that retries raise one incident and not many.
 
     Spark's session windows need a watermark, while here a row of any age may extend a burst or join two. So each batch
@@ -45,18 +51,16 @@ class FailureBurstStream(StreamingJob):
         self.max_gap = max_gap
 
     def stream(self, feeds: Feeds) -> DataFrame:
-        return first_copies(fetch_outcomes(*feeds).where(is_listed() & ~F.col("usable")), "feed", "fetch_id")
-
-    def write_batch(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch) as failures:
-            # Failures in one period as long as the gap share a burst, so a listing has at most one row per period.
-            pieces = (
-                failures.groupBy(*FEED_LISTING, period_number(F.col("fetched_at"), self.max_gap).alias("period"))
-                .agg(*_burst_span("fetched_at", "fetched_at"), F.count("*").alias("failures"))
-                .drop("period")
-            )
-            stored = self.table.read().join(failures.select(*FEED_LISTING).distinct(), list(FEED_LISTING), "left_semi")
-            self.table.upsert(self._merge(stored.unionByName(pieces)), tag)
+        return fetch_outcomes(*feeds).where(is_listed() & ~F.col("usable"))
+
+    def result_for(self, new: DataFrame) -> DataFrame:
+        # Failures in one period as long as the gap share a burst, so a listing has at most one row per period.
+        pieces = (
+            new.groupBy(*FEED_LISTING, period_number(F.col("fetched_at"), self.max_gap).alias("period"))
+            .agg(*_burst_span("fetched_at", "fetched_at"), F.count("*").alias("failures"))
+            .drop("period")
+        )
+        return self._merge(self.table.read_keys(new).unionByName(pieces))
 
     def read(self) -> DataFrame:
         return self.table.read().where("failures >= 2")

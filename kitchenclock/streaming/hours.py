@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenclock.functions import menus, rules
 from kitchenclock.functions.labels import DEFAULT_TOLERANCE_MINUTES, OUT_OF_RANGE, UNKNOWN, near_label
 from kitchenclock.functions.schedule import day_index, has_near_window, or_empty, unpack_window, windows_on
-from kitchenclock.operators.fetches import LISTING, current_menu_schedules, menu_fetches, rule_fetches, rule_schedules
-from kitchenclock.operators.windows import NAMES, stack_feeds
+from kitchenclock.operators.fetches import FETCH, LISTING, current_menu_schedules, fetched_windows, rule_schedules
+from kitchenclock.operators.windows import NAMES
 from kitchenclock.sources.inputs import Feeds
 from kitchenclock.sources.versioned import VersionedTable
-from kitchenclock.streaming.base import StreamingJob, first_copies
+from kitchenclock.streaming.new_fetches import NewFetchJob
 
 
-class FeedHoursStream(StreamingJob):
-    """Appends the windows of each fetch, as published, exactly once. Its state is the fetch numbers seen."""
+class FeedHoursStream(NewFetchJob):
+    """Appends the windows of each fetch, as published, exactly once."""
 
     table_name = "feed_hours"
     schema = (
@@ -22,15 +21,13 @@ class FeedHoursStream(StreamingJob):
     )
 
     def stream(self, feeds: Feeds) -> DataFrame:
-        fetch = ("fetch_id", *NAMES)
-        fetches = stack_feeds(
-            rule_fetches(feeds.rule).select(*fetch, rules.windows("rules").alias("windows")),
-            menu_fetches(feeds.menu).select(*fetch, menus.windows("blocks").alias("windows")),
-        )
-        return first_copies(fetches, "feed", "fetch_id").select("feed", *fetch, F.inline("windows"))
+        return fetched_windows(*feeds, "fetch_id", "fetched_at")
+
+    def result_for(self, new: DataFrame) -> DataFrame:
+        return new.select(*FETCH, *NAMES, F.inline("windows"))
 
 
-class RuleCheckStream(StreamingJob):
+class RuleCheckStream(NewFetchJob):
     """Appends an alert for each clean window of an arriving rule fetch that the stored menu hours don't have.
 
     The label is 'Unknown' if the menu has no window on that day, and otherwise says whether one is within tolerance.
@@ -38,6 +35,7 @@ class RuleCheckStream(StreamingJob):
 
     table_name = "rule_alerts"
     schema = "fetch_id bigint, slug string, brand string, day string, open_min int, close_min int, label string"
+    streamed_feeds = ("rule",)
 
     def __init__(self, spark: SparkSession, folder: str, tolerance_minutes: int = DEFAULT_TOLERANCE_MINUTES):
         super().__init__(spark, folder)
@@ -50,11 +48,11 @@ class RuleCheckStream(StreamingJob):
         self.menu_hours.replace(current_menu_schedules(menu_feed).withColumnRenamed("schedule", "menu"))
 
     def stream(self, feeds: Feeds) -> DataFrame:
-        if not self.menu_hours.commits():
+        if not self.menu_hours.last_tag():
             raise FileNotFoundError(f"no menu hours have been stored at {self.menu_hours.path}")
-        return first_copies(rule_schedules(feeds.rule), "fetch_id")
+        return rule_schedules(feeds.rule).withColumn("feed", F.lit("rule"))
 
-    def write_batch(self, batch: DataFrame, tag: str) -> None:
+    def result_for(self, new: DataFrame) -> DataFrame:
         window, menu = F.col("window"), or_empty(F.col("menu"))
         label = (
             F.when(F.size(windows_on(menu, day_index(window))) == 0, UNKNOWN)
@@ -62,10 +60,9 @@ class RuleCheckStream(StreamingJob):
             .otherwise(OUT_OF_RANGE)
         )
         # Joining here and not in the stream makes it a batch join, in which Spark can split a busy listing.
-        alerts = (
+        return (
             self.menu_hours.read()
-            .join(batch, list(LISTING), "right")
+            .join(new, list(LISTING), "right")
             .select("*", F.explode(F.array_except("schedule", menu)).alias("window"))
             .select("fetch_id", *LISTING, *unpack_window("window"), label.alias("label"))
         )
-        self.table.append(alerts, tag)

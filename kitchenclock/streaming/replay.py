@@ -1,11 +1,12 @@
 """Running a streaming job over stored feeds, to seed its tables from history or to see what it would have said."""
 
+from datetime import UTC, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchenclock.jobs.load_marks import load_times, loaded_between
+from kitchenclock.jobs.load_periods import load_times, loaded_between
 from kitchenclock.sources.inputs import Feeds
 from kitchenclock.streaming.base import StreamingJob, read_feed_streams
 
@@ -15,20 +16,22 @@ def replay(job: StreamingJob, feeds: Feeds, deliveries: int = 3) -> DataFrame:
 
     The job stops after each delivery and resumes from its saved progress for the next, as a scheduled run does.
     """
-    if job.table.commits():
+    if job.table.last_tag():
         raise FileExistsError(f"a replay must start from an empty table, but {job.table.path} has rows")
     landing_folder = f"{job.folder}/{job.table_name}_landing"
     streams = read_feed_streams(job.spark, landing_folder)
-    for after, up_to in pairwise([None, *_cut_marks(feeds, deliveries), None]):
-        for feed, rows in loaded_between(feeds, after, up_to)._asdict().items():
+    for start, end in pairwise([None, *_cuts(feeds, deliveries), None]):
+        for feed in job.streamed_feeds:
+            rows = getattr(feeds, feed).where(loaded_between(start, end))
             rows.write.mode("append").parquet(f"{landing_folder}/feed={feed}")
         job.start(streams).awaitTermination()
     return job.read()
 
 
-def _cut_marks(feeds: Feeds, deliveries: int) -> list[int]:
-    """The load marks that cut the feeds into deliveries of about equal size."""
+def _cuts(feeds: Feeds, deliveries: int) -> list[datetime]:
+    """The instants of loading that cut the feeds into deliveries of about equal size."""
     if deliveries < 2:
         return []
     shares = [number / deliveries for number in range(1, deliveries)]
-    return sorted(set(load_times(feeds).agg(F.percentile_approx("mark", shares, 100)).first()[0] or ()))
+    seconds = load_times(feeds).agg(F.percentile_approx(F.unix_seconds("loaded_at"), shares, 100)).first()[0]
+    return [datetime.fromtimestamp(second, UTC) for second in sorted(set(seconds or ()))]

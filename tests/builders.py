@@ -7,6 +7,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kitchenclock.functions.clock import WEEKDAYS
 
@@ -42,6 +44,12 @@ def table(spark: SparkSession, name: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
+    """Tuples as a table. Going through Arrow spares every later scan a Python worker."""
+    fields = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(map(tuple, rows), fields)))
+
+
 def write_tables(folder: Path, **rows) -> str:
     """Write all input tables to a folder; those without given rows are empty."""
     for name in TABLES:

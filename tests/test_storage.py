@@ -8,9 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kitchenclock.sources import versioned
+from kitchenclock.sources.inputs import read_table
 from kitchenclock.sources.storage import materialize, shared_folder
 from kitchenclock.sources.versioned import VersionedTable
-from tests.comparing import assert_same_rows
+from tests.builders import frame
+from tests.comparing import assert_same_rows, settings
 
 SCHEMA = "key string, value int"
 
@@ -54,7 +56,7 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def rows(spark):
-    return lambda *given: spark.createDataFrame(given, SCHEMA).coalesce(1)
+    return lambda *given: frame(spark, SCHEMA, given).coalesce(1)
 
 
 def test_replace_and_append(table, rows):
@@ -78,13 +80,49 @@ def test_upsert_replaces_all_rows_of_a_key(table, rows):
     assert_same_rows(table.read_written("two"), [("c", 8), ("c", 9)])
 
 
-def test_many_upserts_are_compacted(table, rows, monkeypatch):
-    monkeypatch.setattr(versioned, "UPSERTS_BEFORE_COMPACTION", 2)
-    for step, key in enumerate("abcab"):
-        table.upsert(rows((key, step)), f"step-{step}")
-    assert_same_rows(table.read(), [("c", 2), ("a", 3), ("b", 4)])
-    assert len(table.commits()) - len(table.obsolete_folders()) == 2
-    assert_same_rows(table.read_written("step-1"), [("b", 1)])
+def test_a_batch_reads_and_merges_only_its_own_bucket(table, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "COMMITS_PER_MERGE", 3)
+    first = table.replace(rows(*((f"key {number}", number) for number in range(100))))
+    for step in range(4):
+        table.upsert(rows(("key 7", -step)), f"step-{step}")
+
+    touched = table.read_keys(rows(("key 7", None)))
+    assert_same_rows(touched, [("key 7", -3)])
+    (bucket,) = {Path(file).parent.name for file in touched.inputFiles()}
+    parts = dict(table.head().parts)
+    assert [commit.kind for commit in parts.pop(bucket)] == ["merge1", "upsert", "upsert"]
+    assert list(parts.values()) == [[first]] * len(parts) != []
+    assert_same_rows(table.read(), [(f"key {number}", -3 if number == 7 else number) for number in range(100)])
+    assert_same_rows(table.read_written("step-1"), [("key 7", -1)])
+
+
+def test_appends_are_merged_and_history_is_never_listed(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "COMMITS_PER_MERGE", 3)
+    for step in range(11):
+        VersionedTable(spark, str(tmp_path), SCHEMA).append(rows(("a", step)), f"step-{step}")
+
+    listed = Mock(wraps=versioned.glob)
+    monkeypatch.setattr(versioned, "glob", listed)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA)
+    assert [commit.kind for commit in table.head().parts[""]] == ["merge2", "append", "append"]
+    assert listed.call_count < table.head().number
+    listed.reset_mock()
+    assert table.has("step-10")
+    table.append(rows(("a", 11)), "step-11")
+    assert_same_rows(table.read(), [("a", step) for step in range(12)])
+    assert listed.call_count < 10 and all(f"{tmp_path}/commit=*" not in call.args[1] for call in listed.mock_calls)
+
+
+def test_a_table_keeps_its_buckets_in_a_session_with_other_settings(spark, table, rows):
+    table.replace(rows(*((key, 1) for key in "abcdef")))
+    with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
+        VersionedTable(spark, table.path, SCHEMA, keys=["key"]).upsert(rows(*((key, 2) for key in "abcde")), "later")
+    assert_same_rows(table.read_keys(rows(*((key, 0) for key in "def"))), [("d", 2), ("e", 2), ("f", 1)])
+
+
+def test_tables_can_come_from_the_catalog(spark, rows):
+    rows(("a", 1)).createOrReplaceGlobalTempView("kitchens")
+    assert_same_rows(read_table(spark, "table:global_temp", "kitchens"), [("a", 1)])
 
 
 def test_an_unfinished_write_is_never_seen(table, rows):

@@ -13,7 +13,7 @@ from kitchenclock.streaming.comparison import FetchPairStream, ListingStatusStre
 from kitchenclock.streaming.health import FailureBurstStream, HourlyHealthStream
 from kitchenclock.streaming.hours import FeedHoursStream, RuleCheckStream
 from kitchenclock.streaming.replay import replay
-from tests.builders import arrow_table, at, fetch, menu_response, rule_response
+from tests.builders import arrow_table, at, fetch, menu_response, rule_response, table
 from tests.comparing import assert_matches_sql, assert_same_rows, interrupted_at
 
 JOBS = {
@@ -90,6 +90,26 @@ def test_counts_are_right_after_each_batch_and_a_crash_between_the_tables(spark,
     assert_same_rows(job.table.read_written("batch-1").select("slug"), [("k",)])
 
 
+def test_each_fetch_is_remembered_once_and_a_batch_reads_only_its_dates(spark, tmp_path, landing):
+    job, first, later = FeedHoursStream(spark, str(tmp_path)), fetch(1, RULE), fetch(100, RULE)
+    for delivery in ([first] * 50, [first, later, later]):
+        landing.add("rule", *delivery)
+        query = job.start(landing.streams)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    for rows in (job.seen.table.read(), job.read()):
+        assert_same_rows(rows.select("feed", "fetch_id"), [("rule", 1), ("rule", 100)])
+    files = job.seen.around(table(spark, "rule_feed", [later])).inputFiles()
+    assert {Path(file).parent.name for file in files} == {"fetch_date=2024-03-08"}
+
+
+def test_a_replay_lands_only_the_feeds_that_are_streamed(spark, tmp_path, awkward_dir):
+    job, feeds = RuleCheckStream(spark, str(tmp_path)), read_feeds(spark, awkward_dir)
+    job.store_menu_hours(feeds.menu)
+    replay(job, feeds, deliveries=1)
+    assert {file.parent.name for file in tmp_path.glob("rule_alerts_landing/*/*.parquet")} == {"feed=rule"}
+
+
 def test_a_late_failure_joins_two_bursts(spark, tmp_path, landing):
     def failure(minute: int):
         return minute, "k", "Brand", None, at(minutes=minute), at(hours=9)
