@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from kitchenclock.functions.evaluation import takes_names, with_computed
+from kitchenclock.functions.spelling import with_quoted_hours
 
 # The JSON values that count as "off", as Spark writes them. Everything else is truthy, "0" and [] included.
 FALSY_JSON = ("false", "null", "0", "0.0", "-0.0", '""')
@@ -19,6 +20,9 @@ FALSY_JSON = ("false", "null", "0", "0.0", "-0.0", '""')
 # [text, {END_MARK: {}}]: the mark comes second only if the text was exactly one complete value.
 END_MARK = "end_5f0c9e27"
 
+# Spark's parser refuses more than 1000 levels of nesting, of which the array around the text takes one.
+MAX_DEPTH = 999
+
 # Casts to these types check a node's kind without reading its content.
 ANY_OBJECT = "struct<>"
 ANY_ARRAY = "array<struct<>>"
@@ -54,21 +58,25 @@ class Document:
         return F.col(self.column).isNotNull()
 
 
-def json_text(rows: DataFrame, column: str) -> Column:
-    """A column as JSON text, whether it holds text, a variant or nested Spark types."""
+def json_text(rows: DataFrame, column: str) -> str:
+    """The SQL expression for a column as JSON text, whether it holds text, a variant or nested Spark types."""
     is_parsed = isinstance(rows.schema[column].dataType, VariantType | StructType | MapType | ArrayType)
-    return F.to_json(column, {"ignoreNullFields": "false"}) if is_parsed else F.col(column).cast("string")
+    return f"to_json({column}, map('ignoreNullFields', 'false'))" if is_parsed else f"string({column})"
 
 
-def parse_json_column(rows: DataFrame, column: str) -> tuple[DataFrame, Document]:
+def parse_json_column(rows: DataFrame, column: str, quote_hours: bool = True) -> tuple[DataFrame, Document]:
     """Parse a JSON column once per row, unless it is a variant already, and return the rows with the result's place.
 
-    Text that is not one complete JSON value gives a null document.
+    This is the one rule of validity: text gives a null document unless it is exactly one complete JSON value, nested at
+    most MAX_DEPTH deep, in which no object names a key twice. With ``quote_hours``, numbers that stand for times or
+    weekdays become strings of their exact spelling.
     """
     if isinstance(rows.schema[column].dataType, VariantType):
         return rows, Document(column)
     parsed = f"parsed_{column}"
-    wrapped = F.concat(F.lit("["), json_text(rows, column), F.lit(f',{{"{END_MARK}":{{}}}}]'))
+    text = json_text(rows, column)
+    text = F.expr(with_quoted_hours(text) if quote_hours else text)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":{{}}}}]'))
     is_complete = Document(parsed, "$[1]").at(END_MARK).is_object()
     rows = with_computed(rows, parsed, F.try_parse_json(wrapped))
     return rows.withColumn(parsed, F.when(is_complete, F.col(parsed))), Document(parsed, "$[0]")

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from kitchenclock.functions.clock import WEEKDAYS
 from kitchenclock.functions.menus import MENU_TYPE
 from kitchenclock.functions.payload import ANY_ARRAY, ANY_OBJECT, END_MARK, FALSY_JSON
+from kitchenclock.functions.spelling import with_quoted_hours
 
 
 def _is_truthy(node: str) -> str:
@@ -18,7 +19,7 @@ def _scalar_text(node: str) -> str:
 
 _MENUS = f"""
     transform(
-        array(try_parse_json('[' || response || ',{{"{END_MARK}":{{}}}}]')),
+        array(try_parse_json('[' || {with_quoted_hours("response")} || ',{{"{END_MARK}":{{}}}}]')),
         wrapped -> if(
             try_variant_get(wrapped, '$[1].{END_MARK}', '{ANY_OBJECT}') IS NOT NULL,
             coalesce(
@@ -62,5 +63,9 @@ def register_functions(spark: SparkSession) -> None:
     It takes a menu response, as JSON text or a variant, and returns its windows as an array of (start_time, end_time,
     day) with whole times and capitalised weekdays. The array is empty, never null, if there are none. The body is a
     plain SQL expression, so Spark inlines it and no Python worker is involved.
+
+    Spark does not let a generator call a SQL function, so unnest its result from a subquery::
+
+        SELECT b_name, inline(hours) FROM (SELECT b_name, regular_hours(response) AS hours FROM menu_feed)
     """
     spark.sql(CREATE_REGULAR_HOURS)

@@ -3,18 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitchenclock.functions.evaluation import with_computed
 from kitchenclock.operators.fetches import FEEDS, is_feed
-from kitchenclock.operators.lines import ACCEPTED, classify_lines
+from kitchenclock.operators.lines import ACCEPTED, classify_lines, response_text
 from kitchenclock.operators.windows import NAMES, stack_feeds
 from kitchenclock.sources.storage import materialize
 from kitchenclock.sources.versioned import VersionedTable
 
-ACCEPTED_SCHEMA = "line_id bigint, b_name string, vb_name string, fetched_at timestamp, response string, digest binary"
+ACCEPTED_SCHEMA = (
+    "line_id bigint, b_name string, vb_name string, fetched_at timestamp, response string, line string, digest binary"
+)
 QUARANTINE_SCHEMA = "line_id bigint, file_name string, line string, status string"
 
 
 class LineIngest:
-    """The tables rule_feed, menu_feed and quarantine under one folder. Every line ends up in exactly one of them."""
+    """The tables rule_feed, menu_feed and quarantine under one folder. Every line ends up in exactly one of them.
+
+    An accepted line's response is stored exactly as it was written. In the rare case that ``response_text`` cannot
+    cut it out, it is written anew from its parsed value and the whole line is kept beside it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.feeds = {feed: VersionedTable(spark, f"{folder}/{feed}_feed", ACCEPTED_SCHEMA) for feed in FEEDS}
@@ -27,8 +34,11 @@ class LineIngest:
         """
         new_lines = lines.join(self.statuses().select("line_id"), "line_id", "left_anti")
         accepted = F.col("status") == ACCEPTED
-        contents = {"response": F.when(accepted, F.to_json("response")), "line": F.when(~accepted, F.col("line"))}
-        classified = materialize(classify_lines(new_lines, self.accepted()).withColumns(contents))
+        classified = classify_lines(new_lines, self.accepted())
+        classified = with_computed(classified, "text", F.when(accepted, response_text()))
+        response = F.when(accepted, F.coalesce("text", F.to_json("response")))
+        contents = {"response": response, "line": F.when(F.col("text").isNull(), F.col("line"))}
+        classified = materialize(classified.withColumns(contents).drop("text"))
         if count := classified.count():
             for feed, table in self.feeds.items():
                 table.append(classified.where(accepted & is_feed(feed)), "lines")

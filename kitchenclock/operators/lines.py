@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitchenclock.functions.payload import Document, parse_json_column, string_only
+from kitchenclock.functions.spelling import JSON_STRING, container_pattern
 from kitchenclock.operators.fetches import FEEDS, is_feed
 
 ACCEPTED = "accepted"
@@ -18,6 +19,8 @@ ACCEPTED = "accepted"
 LINE_SCHEMA = {"feed": "string", "b_name": "string", "vb_name": "string", "fetched_at": "string", "response": "object"}
 UTC_INSTANT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
+MATCHED_DEPTH = 64
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each ``line``'s members, null where they don't fit the line schema, and ``fault``, the first thing wrong.
@@ -45,6 +48,17 @@ def _typed(member: Document, json_type: str) -> Column:
     return F.when(member.is_object(), member.get()) if json_type == "object" else string_only(member.get())
 
 
+def response_text() -> Column:
+    """The member response of a valid ``line``, exactly as it is written there.
+
+    Spark's JSON functions all rewrite what they extract, so a pattern skips the members before it. The result is null
+    if the member's name is written with escapes, or if it or one before it is nested more than MATCHED_DEPTH deep.
+    """
+    container, name = container_pattern(MATCHED_DEPTH), r'"response"\s*:\s*'
+    before = rf'\A\s*\{{(?:[^"\[\]{{}}]+|(?!{name}){JSON_STRING}|{container})*+'
+    return F.nullif(F.regexp_extract("line", f"{before}{name}({container})", 1), F.lit(""))
+
+
 def by_feed(rule_value: Column, menu_value: Column) -> Column:
     """The value that belongs to the row's feed, so that lines of both feeds are handled in one pass."""
     return F.when(is_feed("rule"), rule_value).when(is_feed("menu"), menu_value)

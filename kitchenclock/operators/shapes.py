@@ -1,4 +1,8 @@
-"""Which JSON paths and value types the platforms send, to catch format changes before they break extraction."""
+"""Which JSON paths and value types the platforms send, to catch format changes before they break extraction.
+
+Responses differ in their values, but hardly in their structure. Each is therefore reduced, in the JVM, to a *skeleton*
+with the same paths and types. Fetches are counted per skeleton, and only distinct skeletons are walked.
+"""
 
 import json
 
@@ -6,71 +10,88 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitchenclock.functions.payload import json_text
+from kitchenclock.functions.evaluation import with_computed
+from kitchenclock.functions.payload import ANY_OBJECT, json_text, parse_json_column
+from kitchenclock.functions.spelling import JSON_STRING
+from kitchenclock.operators.fetches import is_feed
 from kitchenclock.operators.windows import stack_feeds
-from kitchenclock.session import spread_if_small
 
 # The menu platform chooses the keys of this object freely, so they are all written '*'.
 MENUS_PATH = "$.data.menus"
 
+# Skips to the next string value or number. The replacement makes the first "0" and the second 0.
+SCALAR = rf'\G((?:[^"0-9-]+|{JSON_STRING}(?=\s*:))*+)(?:(?=("))(?:{JSON_STRING})|[-+.0-9eE]+)'
+BLANK_SCALAR = r"$1$2\0$2"
+
+# Only if no key holds a space, an escape or punctuation of JSON can the further steps work on the text blindly.
+PLAIN_KEYS = r'\A(?:[^"]+|"[^"\\\[\]{},: ]*")*+\z'
+
+# An array element without objects inside it that one of the next few elements repeats.
+_ELEMENT = r'(?:\{(?>[^{}]*)\}|"0"|0|true|false|null)'
+REPEATED_ELEMENT = rf"(?<=[\[,])({_ELEMENT}),(?=(?:(?!\1[,\]]){_ELEMENT},){{0,8}}+\1[,\]])"
+
+
+def with_skeletons(feed: DataFrame, wildcard_menus: bool) -> DataFrame:
+    """fetch_id, fetched_at and skeleton of the rows whose response is valid JSON."""
+    parsed, response = parse_json_column(feed, "response", quote_hours=False)
+    blank = F.regexp_replace(F.expr(json_text(feed, "response")), SCALAR, BLANK_SCALAR)
+    blanked = with_computed(parsed.where(response.is_parsed()), "blank", blank)
+
+    def star_if_unique(text: Column, key: Column) -> Column:
+        written = F.concat(F.lit('"'), key, F.lit('":'))
+        is_unique = F.position(written, text, F.position(written, text) + 1) == 0
+        return F.when(is_unique, F.replace(text, written, F.lit('"*":'))).otherwise(text)
 
-def json_shape(text: Column, wildcard_under: str | None = None) -> Column:
-    """A document's distinct [path, type] pairs as sorted JSON text; null unless the text is valid JSON.
+    reduced = F.regexp_replace(F.replace("blank", F.lit(" "), F.lit("")), REPEATED_ELEMENT, "")
+    if wildcard_menus:
+        keys = F.map_keys(response.at("data", "menus").get(f"map<string,{ANY_OBJECT}>"))
+        reduced = F.aggregate(F.coalesce(keys, F.array()), reduced, star_if_unique)
+    skeleton = F.when(F.col("blank").rlike(PLAIN_KEYS), reduced).otherwise(F.col("blank"))
+    return blanked.select("fetch_id", "fetched_at", skeleton.alias("skeleton"))
+
+
+def json_paths(text: Column, wildcard_under: Column) -> Column:
+    """The distinct [path, type] pairs of a valid JSON text, in which an object may name a key twice.
 
     Spark's expressions cannot recurse, so this is a pandas UDF. It is self-contained, so that executors need not have
     this package installed.
     """
-    type_names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
+    type_names = {tuple: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
-    def shape(document: object) -> str:
-        found, pending = set(), [("$", document)]
+    def walk(document: str, wildcard_path: str | None) -> list[list[str]]:
+        found, pending = set(), [("$", json.loads(document, parse_int=float, object_pairs_hook=tuple))]
         for path, value in pending:
             kind = type(value)
             found.add((path, type_names[kind]))
-            if kind is dict:
-                pending += [(f"{path}.{'*' if path == wildcard_under else key}", item) for key, item in value.items()]
+            if kind is tuple:
+                pending += [(f"{path}.{'*' if path == wildcard_path else key}", item) for key, item in value]
             elif kind is list:
                 pending += zip([f"{path}[]"] * len(value), value, strict=True)
-        return json.dumps(sorted(found))
+        return list(map(list, found))
 
-    @F.pandas_udf("string")
-    def shapes(texts: pd.Series) -> pd.Series:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
+    @F.pandas_udf("array<array<string>>")
+    def paths(documents: pd.Series, wildcard_paths: pd.Series) -> pd.Series:
+        return pd.Series(map(walk, documents, wildcard_paths), dtype=object)
 
-        def try_shape(document_text: str) -> str | None:
-            try:
-                return shape(decoder.decode(document_text))
-            except (ValueError, RecursionError):
-                return None
-
-        return texts.map(try_shape, na_action="ignore")
-
-    return shapes(text)
+    return paths(text, wildcard_under)
 
 
 def payload_shape_drift(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
     """One row per feed, JSON path and value type: how many fetches held it, and when it was first and last seen.
 
-    Paths are written like ``$.data.menus.*.sections[].title``. Fetches are counted per whole shape, of which there are
-    few, before shapes are taken apart.
+    Paths are written like ``$.data.menus.*.sections[].title``.
     """
 
-    def shapes(feed: DataFrame, wildcard_under: str | None) -> DataFrame:
-        shape = json_shape(json_text(feed, "response"), wildcard_under)
-        return spread_if_small(feed).select("fetch_id", "fetched_at", shape.alias("shape"))
-
     def seen(first: str, last: str) -> list[Column]:
         return [F.min(first).alias("first_seen"), F.max(last).alias("last_seen")]
 
+    paths = json_paths(F.col("skeleton"), F.when(is_feed("menu"), MENUS_PATH))
     return (
-        stack_feeds(shapes(rule_feed, None), shapes(menu_feed, MENUS_PATH))
+        stack_feeds(with_skeletons(rule_feed, wildcard_menus=False), with_skeletons(menu_feed, wildcard_menus=True))
         .distinct()
-        .groupBy("feed", "shape")
+        .groupBy("feed", "skeleton")
         .agg(F.count("*").alias("fetches"), *seen("fetched_at", "fetched_at"))
-        .select("*", F.explode(F.from_json("shape", "array<array<string>>")).alias("entry"))
+        .select("*", F.explode_outer(paths).alias("entry"))
         .groupBy("feed", F.col("entry")[0].alias("json_path"), F.col("entry")[1].alias("json_type"))
         .agg(F.sum("fetches").alias("fetches"), *seen("first_seen", "last_seen"))
     )

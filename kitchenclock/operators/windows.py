@@ -10,7 +10,6 @@ from kitchenclock.functions import menus, rules
 from kitchenclock.functions.clock import clock_columns, weekday_name
 from kitchenclock.functions.payload import Document, is_truthy, parse_json_column
 from kitchenclock.functions.sql import register_functions
-from kitchenclock.session import spread_if_small
 from kitchenclock.sources.inputs import REQUIRED_FEED_COLUMNS, require_columns
 
 NAMES = ("b_name", "vb_name")
@@ -19,7 +18,7 @@ NAMES = ("b_name", "vb_name")
 def parse_responses(feed: DataFrame) -> tuple[DataFrame, Document]:
     """Check a feed's columns and parse its responses, unless they are parsed already."""
     require_columns(feed, REQUIRED_FEED_COLUMNS, "a feed")
-    return parse_json_column(spread_if_small(feed), "response")
+    return parse_json_column(feed, "response")
 
 
 def store_identity(feed: str) -> list[Column]:
@@ -128,6 +127,6 @@ def apply_regular_hours(menu_feed: DataFrame, keep_empty: bool = True) -> DataFr
     With ``keep_empty``, a response without windows keeps one row.
     """
     register_functions(menu_feed.sparkSession)
-    lists = spread_if_small(menu_feed).selectExpr("fetch_id", "regular_hours(response) AS windows")
+    lists = menu_feed.selectExpr("fetch_id", "regular_hours(response) AS windows")
     entries = lists.select("fetch_id", F.size("windows").alias("window_count"), F.posexplode_outer("windows"))
     return (entries if keep_empty else entries.where("pos IS NOT NULL")).select("fetch_id", "window_count", "col.*")

@@ -1,10 +1,14 @@
 """The collector's export files: text files with one JSON object per line."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Lines are read as plain text, so that one which is no valid JSON can be quarantined unchanged.
 FILE_SCHEMA = "line string"
 
+# monotonically_increasing_id() counts the rows of a partition in its lowest bits.
+ROW_NUMBER_BITS = 33
+
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """file_name and line for every line of the files in a folder."""
@@ -13,5 +17,11 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_export_files(lines: DataFrame, folder: str) -> None:
-    """Lay out a column ``line`` as text files in a new folder."""
-    lines.select("line").write.text(folder, lineSep="\n")
+    """Lay out a column ``line`` as text files in a new folder.
+
+    Readers take U+FEFF at the start of a file for a byte-order mark and drop it. Every file therefore starts with a
+    blank line, so that each given line is read back unchanged wherever it falls.
+    """
+    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), ROW_NUMBER_BITS)
+    text = F.concat(F.when(opens_file, "\n").otherwise(""), F.coalesce("line", F.lit("")))
+    lines.select(text).write.option("maxRecordsPerFile", 0).text(folder, lineSep="\n")

@@ -1,12 +1,19 @@
 """Turning responses into windows. The broken responses here are made up for the tests."""
 
+import json
+from collections import Counter
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
-from kitchenclock import menu_feed_hours, register_functions, rule_feed_hours
+from kitchenclock import hours_mismatch_report, menu_feed_hours, register_functions, rule_feed_hours
+from kitchenclock.functions.payload import MAX_DEPTH
 from kitchenclock.operators.current import clean_hours
+from kitchenclock.operators.fetches import fetched_windows
 from kitchenclock.operators.shapes import payload_shape_drift
 from kitchenclock.operators.validation import payload_faults
+from kitchenclock.operators.windows import all_windows, apply_regular_hours, rule_hours_all_catalogs
 from tests.builders import feed, fetch, menu_response, rule_response, with_blocks, with_rules
 from tests.comparing import assert_same_rows, rows_of
 
@@ -92,6 +99,73 @@ def test_menu_windows_and_faults(spark, response, days, faults):
     assert [tuple(window) for window in listed] == [("09:00", "17:00", day and day.capitalize()) for day in days]
 
 
+def test_numbers_keep_their_spelling_on_every_path(spark):
+    zeros = ["-0", "0.0", "0e5"]
+    numbers = ["9.30", "17.00", "22.0", "1e3", "-1E+2", "0.50", *zeros]
+    rules = ",".join(f'{{"days_of_week": [{n}, "a,1", [2.0], {n}], "from" : {n}, "to":{n}}}' for n in numbers)
+    blocks = ",".join(f'{{"startTime" : {n}, "endTime":{n}, "daysBitArray": [1.0, 0.0]}}' for n in numbers)
+    rule_feed = feed(spark, fetch(1, with_rules(f"[{rules}]")))
+    menu_feed = feed(spark, fetch(1, with_blocks(f"[{blocks}]")))
+    rule_windows = [(number.lower(), number, number) for number in numbers]
+    menu_windows = [("monday", number, number) for number in numbers if number not in zeros]
+    window = ("day", "open_time", "close_time")
+
+    assert_same_rows(all_windows(rule_feed, menu_feed).select(*window), rule_windows + menu_windows)
+    assert_same_rows(fetched_windows(rule_feed, menu_feed).select(F.inline("windows")), rule_windows + menu_windows)
+    assert_same_rows(apply_regular_hours(menu_feed).select(F.lower("day"), "start_time", "end_time"), menu_windows)
+    assert_same_rows(rule_hours_all_catalogs(rule_feed).where("day_no IN (0, 3)").select(*window), rule_windows * 2)
+
+
+@pytest.mark.parametrize(("times", "label"), [(('"9.30"', '"17.00"'), "In Range"), (("9.3", "17"), "Out of Range")])
+def test_the_spelling_of_numbers_decides_the_label(spark, times, label):
+    rule = with_rules('[{"days_of_week":["MONDAY"],"from":9.30,"to":17.00}]')
+    menu = with_blocks('[{"startTime":%s,"endTime":%s,"daysBitArray":[true]}]' % times)
+    assert hours_mismatch_report(feed(spark, fetch(1, rule)), feed(spark, fetch(1, menu))).first()[-1] == label
+
+
+def test_every_job_has_the_same_idea_of_valid_json(spark):
+    def beside_hours(value: str) -> str:
+        return f'{{"other": {value}, {rule_response("monday 09:00 17:00")[1:]}'
+
+    deepest, too_deep = ("[" * depth + "]" * depth for depth in (MAX_DEPTH - 1, MAX_DEPTH))
+    valid = [deepest, '"\\"from\\": 1.0,"', '{"to": 1.0, "b": [2, 3]}']
+    invalid = [too_deep, '{"a": 1, "a": 2}', *(f'{{"to": {number}}}' for number in ("09", "1.", "1.0.0", "-", "1, 2"))]
+    rule_feed = feed(spark, *(fetch(number, beside_hours(value)) for number, value in enumerate(valid + invalid)))
+    assert rule_feed_hours(rule_feed).count() == len(valid)
+    assert payload_faults(rule_feed, feed(spark)).count() == len(invalid)
+    assert payload_shape_drift(rule_feed, feed(spark)).where("json_path = '$'").first().fetches == len(valid)
+
+
+def test_skeletons_keep_every_path_and_type(spark):
+    random = Random(5)
+
+    def value(depth: int, keys: list[str]):
+        kind = random.randrange(4) if depth else 0
+        if kind == 1:
+            return {key: value(depth - 1, keys) for key in random.sample(keys, random.randrange(4))}
+        if kind == 2:
+            return [value(depth - 1, keys) for _ in range(random.randrange(4))] * random.randrange(1, 3)
+        return random.choice([None, True, False, -1.5e30, 7, "", ': 5, "x"', "\\", "0"])
+
+    def paths(node, path: str):
+        names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+        yield path, names.get(type(node), "number")
+        for key, member in node.items() if isinstance(node, dict) else ():
+            yield from paths(member, f"{path}.{'*' if path == '$.data.menus' else key}")
+        for element in node if isinstance(node, list) else ():
+            yield from paths(element, f"{path}[]")
+
+    plain, odd = ["a", "b1", "-2", "0", "true", "*", "menus"], ["a b", "[0,0]", 'q"', "é", "x:", ",true,true,"]
+    documents = [
+        {"data": {"menus": value(3, keys), "x": value(2, keys)}, "y": value(3, keys)}
+        for keys in [plain, plain + odd] * 150
+    ]
+    texts = (json.dumps(document, separators=random.choice([(",", ":"), (" , ", " : ")])) for document in documents)
+    shapes = payload_shape_drift(feed(spark), feed(spark, *(fetch(*numbered) for numbered in enumerate(texts))))
+    expected = Counter(entry for document in documents for entry in set(paths(document, "$")))
+    assert_same_rows(shapes.select("json_path", "json_type", "fetches"), [(*entry, n) for entry, n in expected.items()])
+
+
 def test_sql_function_keeps_whole_times_and_takes_a_variant(spark):
     register_functions(spark)
     result = spark.sql("SELECT regular_hours(parse_json(:text))", {"text": menu_response("sunday 09:00:30 17:00")})

@@ -18,6 +18,7 @@ from kitchenclock.jobs.schedule_history import ScheduleHistory
 from kitchenclock.operators.current import clean_hours
 from kitchenclock.operators.lines import parse_lines
 from kitchenclock.operators.reconcile import COUNTED_REPORT_SCHEMA, REPORT_COLUMNS
+from kitchenclock.sources.lines import write_export_files
 from tests.builders import at, export_line, feed, fetch, menu_response, rule_response, table
 from tests.comparing import assert_same_rows, interrupted_at, rows_of
 
@@ -118,7 +119,7 @@ def test_refreshing_reports_the_net_change_once(spark, tmp_path):
 
     change = job.refresh(rule_feed, menu_feed).select("rule_slug", "is_out_of_range", "copies_before", "copies_after")
     assert_same_rows(change, [("k", "Unknown", 1, 0), ("k", "In Range", 0, 2), (None, "Unknown", 1, 2)])
-    assert_same_rows(job.table.read(job.table.commits()[-1:]).select("slug"), [("k",)])
+    assert_same_rows(job.table.read_written(job.table.last_tag()).select("slug"), [("k",)])
     assert_same_rows(job.refresh(rule_feed, menu_feed), [])
     assert_same_rows(job.read(), hours_mismatch_report(rule_feed, menu_feed))
 
@@ -135,6 +136,49 @@ def test_backfilling_resumes_and_takes_in_late_rows(spark, tmp_path):
     assert len(list(tmp_path.glob("hours_archive/*/fetch_date=2024-03-04"))) == 2
 
 
+def test_no_row_is_lost_whatever_its_time_of_loading(spark, tmp_path):
+    rule_rows, menu_rows = [fetch(1, RULE, loaded_hour=5), fetch(2, RULE, "ahead", loaded_hour=400)], []
+    report, archive = IncrementalReport(spark, str(tmp_path)), HoursArchive(spark, str(tmp_path))
+
+    def run_both() -> tuple[list[tuple], int]:
+        feeds = feed(spark, *rule_rows), feed(spark, *menu_rows)
+        change = report.refresh(*feeds).select("rule_slug", "is_out_of_range", "copies_before", "copies_after")
+        batches = archive.backfill(*feeds)
+        assert_same_rows(report.read(), hours_mismatch_report(*feeds))
+        assert_same_rows(archive.read().drop("loaded_at", "fetch_date"), clean_hours(*feeds))
+        return sorted(rows_of(change)), batches
+
+    run_both()
+    at_the_same_instant, in_the_lagging_feed = fetch(1, MENU, "ahead", loaded_hour=400), fetch(2, MENU, loaded_hour=3)
+    menu_rows += [at_the_same_instant, in_the_lagging_feed]
+    rule_rows += [rule_rows[0]]
+    change = [("ahead", "In Range", 0, 1), ("ahead", "Unknown", 1, 0), ("k", "In Range", 0, 2), ("k", "Unknown", 1, 0)]
+    assert run_both() == (change, 2)
+    assert run_both() == ([], 0)
+
+
+def test_the_layout_of_files_does_not_matter_even_with_byte_order_marks(spark, tmp_path):
+    marked = "\ufeff" + export_line("rule", RULE, slug="marked")
+    given = lines(spark, marked, export_line("rule", RULE), marked, export_line("menu", MENU))
+    for n_files in (1, 4):
+        write_export_files(given.repartitionByRange(n_files, "line_id"), f"{tmp_path}/in{n_files}")
+        report = report_from_files(spark, f"{tmp_path}/in{n_files}", str(tmp_path))
+        assert_same_rows(report.select("rule_slug", "is_out_of_range"), [("k", "In Range")])
+        assert_same_rows(quarantine_table(spark, str(tmp_path)).read().select("line"), [(marked,)] * 2)
+
+
+def test_an_accepted_response_is_stored_as_it_was_written(spark, tmp_path):
+    def line(response: str) -> str:
+        decoys = '"a": {"response": {"x": ["}"]}}, "b": "response", "c": "\\"response\\": {}"'
+        return export_line("rule", "{}").replace('"response": {}', f'{decoys}, "response" : {response} , "z": {{}}')
+
+    written = '{ "to": 9.30, "b":[1e400, -0, "]\\"}\\u00e9\\\\"],\t"a": {"response": {}} }'
+    deep = '{"a":' * 70 + "1" + "}" * 70
+    job = LineIngest(spark, str(tmp_path))
+    job.load(lines(spark, line(written), line(deep)))
+    assert_same_rows(job.feeds["rule"].read().select("response", "line"), [(written, None), (deep, line(deep))])
+
+
 def test_exported_text_survives_unchanged(spark, tmp_path):
     texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", 'a\\"', "\\N", "null", "#x", "9:30:", "007", "食堂 🌶"]
     texts += ["a\nb", "a\rb", "a\r\nb", "\n", "\r", "\t", "\x00", "\ufeffa", '",\n"']
