@@ -15,6 +15,7 @@ from kitchenclock.operators.fetches import (
     current_schedules,
     fetch_outcomes,
     fetched_schedules,
+    is_listed,
     latest_fetches,
     rule_fetches,
     with_listing,
@@ -44,20 +45,16 @@ def current_hours(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
 def latest_responses(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
     """Each listing's last usable fetch per feed, with its number of usable fetches and of failures since."""
     usable = F.col("usable")
-
-    def summarize(fetches: DataFrame) -> DataFrame:
-        return fetches.groupBy(*FEED_LISTING).agg(
+    return (
+        Timeline.of(fetch_outcomes(rule_feed, menu_feed, "vb_name").where(is_listed()).distinct())
+        .scan(FEED_LISTING, ("fetched_at", "fetch_id"), recovers=Running("max", F.when(usable, True), "after"))
+        .rows()
+        .groupBy(*FEED_LISTING)
+        .agg(
             last_fetch("vb_name", where=usable).alias("last"),
             F.count_if(usable).alias("usable_fetches"),
             F.count_if(~usable & F.col("recovers").isNull()).alias("later_failures"),
         )
-
-    return (
-        Timeline.of(rule_feed, menu_feed, lambda rule, menu: fetch_outcomes(rule, menu, "vb_name"))
-        .transform(lambda rows: rows.distinct())
-        .scan(FEED_LISTING, ("fetched_at", "fetch_id"), recovers=Running("max", F.when(usable, True), "after"))
-        .transform(summarize)
-        .rows()
         .where("usable_fetches > 0")
         .select(*FEED_LISTING, "last.vb_name", "last.fetch_id", "last.fetched_at", "usable_fetches", "later_failures")
     )

@@ -17,23 +17,24 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     """Walk from every ``node`` along ``successor`` until a node has none. Each node may have one row.
 
     Returns node, end and hops; the last two are null if the walk runs into a loop. Every pass doubles the length of
-    the jumps. While a walk that can end is unfinished, each pass finishes one, so the rest then are loops.
+    the jumps. While a walk that can end is unfinished, each pass finishes one, so the rest then are loops. A walk
+    that has finished is not written again.
     """
-    jumps = materialize(successors.selectExpr("node", "successor AS end", "1L AS hops", "false AS done"))
-    unfinished = None
+    walking = materialize(successors.selectExpr("node", "successor AS end", "1L AS hops", "false AS done"))
+    finished, n_walking = walking.limit(0), None
     while True:
-        onward = jumps.toDF("end", "next_end", "next_hops", "next_done")
-        doubled = jumps.join(onward, "end", "left").select(
+        onward = finished.unionByName(walking).toDF("end", "next_end", "next_hops", "next_done")
+        doubled = walking.join(onward, "end", "left").select(
             "node",
             F.coalesce("next_end", "end").alias("end"),
             (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
             F.coalesce("next_done", F.lit(True)).alias("done"),
         )
         jumps = materialize(doubled)
-        unfinished_before, unfinished = unfinished, jumps.where("NOT done").count()
-        if unfinished in (0, unfinished_before):
-            break
-    return jumps.select("node", *(F.when(F.col("done"), F.col(name)).alias(name) for name in ("end", "hops")))
+        finished, walking = finished.unionByName(jumps.where("done")), jumps.where("NOT done")
+        n_before, n_walking = n_walking, walking.count()
+        if n_walking in (0, n_before):
+            return finished.drop("done").unionByName(walking.select("node"), allowMissingColumns=True)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

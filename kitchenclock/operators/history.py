@@ -16,7 +16,7 @@ from kitchenclock.operators.fetches import (
     is_feed,
     last_of_each_feed,
 )
-from kitchenclock.operators.timeline import Running, Timeline
+from kitchenclock.operators.timeline import MERGED_ORDER, Running, Timeline
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -27,7 +27,7 @@ def _fetch() -> Column:
 
 
 def _fetches(rule_feed: DataFrame, menu_feed: DataFrame) -> Timeline:
-    return Timeline.of(rule_feed, menu_feed, fetched_schedules).transform(lambda rows: rows.distinct())
+    return Timeline.of(fetched_schedules(rule_feed, menu_feed).distinct())
 
 
 def _versions(rule_feed: DataFrame, menu_feed: DataFrame) -> Timeline:
@@ -40,6 +40,7 @@ def _versions(rule_feed: DataFrame, menu_feed: DataFrame) -> Timeline:
 
     def describe(firsts: DataFrame) -> DataFrame:
         return firsts.select(
+            "slice",
             *FEED_LISTING,
             *FETCH_ORDER,
             "schedule",
@@ -86,7 +87,7 @@ def _with_counterpart(fetches: Timeline) -> Timeline:
         "other": F.when(after["fetched_at"] == F.col("fetched_at"), after["fetch"]).otherwise(before),
         "other_exists": before.isNotNull() | after.isNotNull(),
     }
-    scanned = fetches.scan(LISTING, ("fetched_at", "feed", "fetch_id"), **running)
+    scanned = fetches.scan(LISTING, MERGED_ORDER, **running)
     return scanned.transform(lambda rows: rows.withColumns(columns).drop(*running))
 
 
@@ -160,11 +161,11 @@ def mismatch_episodes(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
 
     def keep_turning_points(instants: DataFrame) -> DataFrame:
         turns = instants.where(was_mismatched != is_mismatched)
-        return turns.select(*LISTING, "fetched_at", F.when(is_mismatched, opened_by).alias("opened_by"))
+        return turns.select("slice", *LISTING, "fetched_at", F.when(is_mismatched, opened_by).alias("opened_by"))
 
+    instants = fetched_schedules(rule_feed, menu_feed).groupBy(*LISTING, "fetched_at").agg(*last_of_each_feed())
     return (
-        Timeline.of(rule_feed, menu_feed, fetched_schedules)
-        .transform(lambda fetches: fetches.groupBy(*LISTING, "fetched_at").agg(*last_of_each_feed()))
+        Timeline.of(instants, ["fetched_at"])
         .scan(LISTING, ["fetched_at"], **{f"{feed}_before": Running("max", F.col(feed), "before") for feed in FEEDS})
         .transform(keep_turning_points)
         .scan(LISTING, ["fetched_at"], ended_at=Running("min", F.col("fetched_at"), "after"))
@@ -241,8 +242,8 @@ def change_propagation_lag(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFr
     lag = F.when(outcome == "followed", whole_seconds_between(F.col("fetched_at"), F.col("followed_at")))
     return (
         _with_counterpart(_versions(rule_feed, menu_feed))
-        .transform(add_followers)
         .rows()
+        .transform(add_followers)
         .where("version_no > 1")
         .select(
             *FEED_LISTING,
@@ -258,13 +259,7 @@ def flapping_listings(rule_feed: DataFrame, menu_feed: DataFrame, within: timede
     """The listings with a flap: a short-lived version after which the schedule before it came back."""
     is_short = seconds_between(F.col("fetched_at"), F.col("valid_to")) <= within.total_seconds()
     flapped_at = F.when(is_short & (F.col("previous_schedule") == F.col("next_schedule")), F.col("fetched_at"))
-
-    def summarize(versions: DataFrame) -> DataFrame:
-        return versions.groupBy(*FEED_LISTING).agg(
-            F.count("*").alias("versions"),
-            F.count(flapped_at).alias("flaps"),
-            F.min(flapped_at).alias("first_flap_at"),
-            F.max(flapped_at).alias("last_flap_at"),
-        )
-
-    return _versions(rule_feed, menu_feed).transform(summarize).rows().where("flaps > 0")
+    flaps = F.count(flapped_at).alias("flaps")
+    span = F.min(flapped_at).alias("first_flap_at"), F.max(flapped_at).alias("last_flap_at")
+    listings = _versions(rule_feed, menu_feed).rows().groupBy(*FEED_LISTING)
+    return listings.agg(F.count("*").alias("versions"), flaps, *span).where("flaps > 0")

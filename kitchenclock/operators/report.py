@@ -6,13 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitchenclock.functions import menus, rules
-from kitchenclock.functions.labels import DEFAULT_TOLERANCE_MINUTES
+from kitchenclock.functions.labels import DEFAULT_TOLERANCE_MINUTES, Times, classify_hours
 from kitchenclock.functions.rules import DEFAULT_CATALOG
 from kitchenclock.functions.sql import register_functions
-from kitchenclock.operators.fetches import latest_fetches, menu_fetches, rule_fetches
-from kitchenclock.operators.reconcile import count_windows, expand_copies, reconcile_counts, reconcile_hours
+from kitchenclock.operators.fetches import LISTING, latest_fetches, menu_fetches, rule_fetches
+from kitchenclock.operators.reconcile import (
+    REPORT_COLUMNS,
+    REPORT_ORDER,
+    TIME_COLUMNS,
+    count_windows,
+    expand_copies,
+    reconcile_counts,
+)
 from kitchenclock.operators.validation import refuse_clock_offences, refuse_payload_faults
-from kitchenclock.operators.windows import menu_feed_hours, name_for_report, rule_feed_hours
+from kitchenclock.operators.windows import menu_feed_hours, rule_feed_hours
 from kitchenclock.sources.storage import materialize
 
 REPORT_VIEW = "hours_mismatch_report"
@@ -60,17 +67,39 @@ def hours_mismatch_report(
 
 
 def latest_mismatch_report(rule_feed: DataFrame, menu_feed: DataFrame) -> DataFrame:
-    """The main report over each listing's last usable fetch per feed, so that old responses pair with nothing."""
+    """The main report over each listing's last usable fetch per feed, so that old responses pair with nothing.
 
-    def latest_hours(fetches: DataFrame, entries: str, windows: Callable[[str], Column], feed: str) -> DataFrame:
-        latest = latest_fetches(fetches, "vb_name", entries).withColumnRenamed("slug", "b_name")
-        return name_for_report(latest.select("*", F.inline(windows(entries))), feed)
+    Choosing those fetches partitions both feeds by listing. They are joined there, and windows are paired in the row.
+    """
 
-    return reconcile_hours(
-        latest_hours(rule_fetches(rule_feed), "rules", rules.windows, "rule"),
-        latest_hours(menu_fetches(menu_feed), "blocks", menus.windows, "menu"),
-        ordered=True,
+    def latest(fetches: DataFrame, entries: str, windows: Callable[[str], Column], feed: str) -> DataFrame:
+        chosen = latest_fetches(fetches, "vb_name", entries)
+        return chosen.select(*LISTING, F.col("vb_name").alias(f"{feed}_name"), windows(entries).alias(f"{feed}s"))
+
+    rule = latest(rule_fetches(rule_feed), "rules", rules.windows, "rule")
+    menu = latest(menu_fetches(menu_feed), "blocks", menus.windows, "menu")
+    has_rule = F.col("rule").isNotNull()
+
+    def is_partner(window: Column) -> Column:
+        is_unpaired = ~F.coalesce(F.array_contains("rules.day", window["day"]), F.lit(False))
+        return F.when(has_rule, window["day"] == F.col("rule.day")).otherwise(is_unpaired)
+
+    # One null is put among the rule windows, to stand opposite the menu windows that have no partner.
+    pairs = (
+        rule.join(menu.hint("merge"), list(LISTING), "full_outer")
+        .withColumn("rule", F.explode_outer(F.concat("rules", F.array(F.lit(None)))))
+        .withColumn("menu", F.explode_outer(F.filter("menus", is_partner)))
+        .where(has_rule | F.col("menu").isNotNull())
+        .withColumns({column: F.col(column.replace("_", ".", 1)) for column in TIME_COLUMNS})
     )
+    columns = {
+        "rule_slug": F.col("slug"),
+        "menu_slug": F.col("slug"),
+        "virtual_restaurant_name": F.when(has_rule, F.col("rule_name")).otherwise(F.col("menu_name")),
+        "day": F.coalesce("rule.day", "menu.day"),
+        "is_out_of_range": classify_hours(Times.of("rule"), Times.of("menu")),
+    }
+    return pairs.withColumns(columns).select(*REPORT_COLUMNS).orderBy(*REPORT_ORDER, "rule_slug", *TIME_COLUMNS)
 
 
 def register_report(report: DataFrame, view: str = REPORT_VIEW) -> DataFrame:

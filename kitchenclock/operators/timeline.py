@@ -1,9 +1,8 @@
 """Running aggregates along each listing's history, even if one listing holds most of the rows.
 
-A window partitioned by listing would send all fetches of a constantly polled listing to one task. So listings are
-counted first, from their names alone. *Quiet* ones use plain windows and are shuffled just once. The rows of *busy*
-ones are range-partitioned into consecutive slices; each slice is scanned on its own and then corrected by a summary of
-the slices before or after it.
+A window partitioned by listing would send all fetches of a constantly polled listing to one task. So all rows are cut
+once, by listing and time, into consecutive slices of even size, and every scan works on each slice by itself. Only a
+listing that crosses a border between slices needs more: a carry that sums up its slices before or after.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,16 +12,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitchenclock.operators.fetches import LISTING, is_listed, with_listing
+from kitchenclock.operators.fetches import LISTING
 from kitchenclock.session import shuffle_partitions
 from kitchenclock.sources.storage import materialize
 
-# A listing with more feed rows than this session setting is busy.
-BUSY_ROWS_SETTING = "spark.kitchenclock.busyListingRows"
-DEFAULT_BUSY_ROWS = 50_000
-
-# Should more listings than this be busy, the smaller ones go the quiet way; each then holds under 1/4096 of the rows.
-MOST_BUSY_LISTINGS = 4096
+# Fetch order for the rows of both feeds together.
+MERGED_ORDER = ("fetched_at", "feed", "fetch_id")
 
 
 @dataclass(frozen=True)
@@ -50,58 +45,44 @@ class Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows that belong to listings, kept apart by whether their listing is busy."""
+    """All rows with their ``slice``, and once more just those of the listings that may cross a border."""
 
-    quiet: DataFrame
-    busy: DataFrame | None
+    sliced: DataFrame
+    crossing: DataFrame
 
     @classmethod
-    def of(
-        cls, rule_feed: DataFrame, menu_feed: DataFrame, extract: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> "Timeline":
-        """Split ``extract(rule_feed, menu_feed)``, which must keep slug and brand. Unlisted rows are left out."""
-        rows = extract(rule_feed, menu_feed).where(is_listed())
-        busy_hashes = _busy_listing_hashes(rule_feed, menu_feed)
-        if not busy_hashes:
-            return cls(rows.repartition(*LISTING), None)
-        # Spark applies this filter before it parses a response, so each response is still parsed only once.
-        is_busy = F.xxhash64(*LISTING).isin(busy_hashes)
-        return cls(rows.where(~is_busy).repartition(*LISTING), rows.where(is_busy))
+    def of(cls, rows: DataFrame, order: Sequence[str] = MERGED_ORDER) -> "Timeline":
+        """Slice rows that have a slug and a brand. Every later scan must go by an order that agrees with this one.
+
+        Borders come from a sample. So the rows should be the result of an aggregation, such as ``distinct``: Spark then
+        samples its shuffle, and does not parse the responses a second time.
+        """
+        tasks = shuffle_partitions(rows.sparkSession)
+        ranged = rows.repartitionByRange(tasks, *LISTING, *order)
+        stored = materialize(ranged.withColumn("slice", F.spark_partition_id()))
+        # A listing that crosses a border is the first of some slice, so one row per slice is broadcast.
+        firsts = stored.groupBy("slice").agg(F.min(F.struct(*LISTING)).alias("first")).select("first.*")
+        crossing = stored.join(F.broadcast(firsts), list(LISTING), "left_semi")
+        return cls(stored.repartitionById(tasks, "slice"), crossing.repartitionById(tasks, "slice"))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
-        """Apply a step that never combines rows of different listings."""
-        return Timeline(step(self.quiet), None if self.busy is None else step(self.busy))
+        """Apply a step that filters rows or adds columns."""
+        return Timeline(step(self.sliced), step(self.crossing))
 
     def scan(self, keys: Sequence[str], order: Sequence[str], **columns: Running) -> "Timeline":
-        """Add running aggregates. The keys must include the listing, and the order must be total within a group."""
-        quiet = self.quiet.withColumns({name: spec.over(spec.value, keys, order) for name, spec in columns.items()})
-        return Timeline(quiet, None if self.busy is None else _scan_in_slices(self.busy, keys, order, columns))
+        """Add running aggregates. The keys are the listing, perhaps with the feed; the order must be total for each."""
+        stretch = [*keys, "slice"]
+        summaries = (spec.aggregate(spec.value).alias(name) for name, spec in columns.items())
+        carry = F.struct(*(spec.over(F.col(name), keys, ["slice"]).alias(name) for name, spec in columns.items()))
+        # A slice holds two crossing listings at most, so there are no more than four carries per slice.
+        carries = F.broadcast(self.crossing.groupBy(*stretch).agg(*summaries).select(*stretch, carry.alias("carry")))
+        within = {name: spec.over(spec.value, stretch, order) for name, spec in columns.items()}
+        merged = [spec.merge(F.col(name), F.col("carry")[name]).alias(name) for name, spec in columns.items()]
+
+        def scanned(rows: DataFrame) -> DataFrame:
+            return rows.withColumns(within).join(carries, stretch, "left").select(*rows.columns, *merged)
+
+        return self.transform(scanned)
 
     def rows(self) -> DataFrame:
-        return self.quiet if self.busy is None else self.quiet.unionByName(self.busy)
-
-
-def _busy_listing_hashes(rule_feed: DataFrame, menu_feed: DataFrame) -> list[int]:
-    busy_rows = int(rule_feed.sparkSession.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
-    names = rule_feed.select("b_name", "vb_name").unionByName(menu_feed.select("b_name", "vb_name"))
-    sizes = with_listing(names).where(is_listed()).groupBy(F.xxhash64(*LISTING).alias("listing")).count()
-    busiest = sizes.where(F.col("count") > busy_rows).orderBy(F.desc("count")).limit(MOST_BUSY_LISTINGS)
-    return [row["listing"] for row in busiest.collect()]
-
-
-def _scan_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
-) -> DataFrame:
-    # Slice borders come from a sample, so the sliced rows are stored: both readers below must see the same borders.
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
-    slice_keys = [*keys, "slice"]
-    summaries = sliced.groupBy(*slice_keys).agg(*(spec.aggregate(spec.value).alias(n) for n, spec in columns.items()))
-    carried = F.struct(*(spec.over(F.col(name), keys, ["slice"]).alias(name) for name, spec in columns.items()))
-    # Groups are contiguous across slices, so there are at most (busy groups + slices) summaries to broadcast.
-    corrections = F.broadcast(summaries.select(*slice_keys, carried.alias("carried")))
-    return (
-        sliced.withColumns({name: spec.over(spec.value, slice_keys, order) for name, spec in columns.items()})
-        .join(corrections, slice_keys)
-        .select(*rows.columns, *(spec.merge(F.col(n), F.col("carried")[n]).alias(n) for n, spec in columns.items()))
-    )
+        return self.sliced.drop("slice")

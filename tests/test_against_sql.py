@@ -4,7 +4,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from kitchenclock.operators.timeline import BUSY_ROWS_SETTING
 from kitchenclock.plans.catalog import named_queries, sql_files
 from tests.comparing import assert_matches_sql, settings
 
@@ -43,8 +42,8 @@ class TestEveryStatement:
 
 
 @pytest.mark.parametrize("name", ALONG_TIMELINES)
-def test_slicing_busy_listings_changes_nothing(spark, awkward_dir, name):
-    with settings(spark, {BUSY_ROWS_SETTING: "30", "spark.sql.shuffle.partitions": "24"}):
+def test_thin_slices_change_nothing(spark, awkward_dir, name):
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
         assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
 

@@ -71,14 +71,14 @@ def test_overlap_sweep_equals_comparing_all_pairs(spark):
     assert_same_rows(result.drop("feed", "brand", "day"), expected)
 
 
-@pytest.mark.parametrize("part", ["quiet", "busy"])
-def test_running_aggregates_equal_loops(spark, part):
+@pytest.mark.parametrize("slugs", ["aaaaaabc", "abcdefghijklmnopqrstuvwxyz"])
+def test_running_aggregates_equal_loops(spark, slugs):
     random = Random(3)
     # Values are sparse, so that some have to be carried across slices that hold none.
     values = [random.randrange(99) if random.random() < 0.03 else None for _ in range(400)]
-    rows = [(random.choice("aaaaaabc"), step, value) for step, value in enumerate(values)]
+    rows = [(random.choice(slugs), step, value) for step, value in enumerate(values)]
     table = spark.createDataFrame(rows, "slug string, step int, value int")
-    timeline = Timeline(table, None) if part == "quiet" else Timeline(table.limit(0), table)
+    timeline = Timeline.of(table.withColumn("brand", F.lit("brand")), ["step"])
     variants = list(product((min, max, sum), ("before", "after")))
     columns = {f"{how.__name__}_{side}": Running(how.__name__, F.col("value"), side) for how, side in variants}
 
@@ -88,7 +88,7 @@ def test_running_aggregates_equal_loops(spark, part):
         return function(values) if values else None
 
     expected = [(*row, *(running(row, *variant) for variant in variants)) for row in rows]
-    assert_same_rows(timeline.scan(["slug"], ["step"], **columns).rows(), expected)
+    assert_same_rows(timeline.scan(["slug", "brand"], ["step"], **columns).rows().drop("brand"), expected)
 
 
 def test_chains_equal_walking_step_by_step(spark):

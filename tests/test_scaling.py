@@ -1,24 +1,32 @@
 """What must hold for the jobs to scale: the shape of their plans, and how a dominant key is spread over tasks."""
 
 import re
+from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchenclock import counted_report, hours_mismatch_report, read_feeds, session
-from kitchenclock.jobs.load_marks import loaded_between
+from kitchenclock import counted_report, hours_mismatch_report, read_feeds
+from kitchenclock.jobs.load_periods import loaded_in
 from kitchenclock.operators.current import brand_standard_hours
-from kitchenclock.operators.fetches import fetched_schedules
-from kitchenclock.operators.history import as_of_comparison
-from kitchenclock.operators.timeline import BUSY_ROWS_SETTING, Timeline
+from kitchenclock.operators.fetches import fetched_schedules, menu_schedules, rule_schedules
+from kitchenclock.operators.history import as_of_comparison, change_propagation_lag
 from kitchenclock.plans.catalog import named_queries
+from kitchenclock.streaming.comparison import FetchPairStream
 from tests.builders import menu_response, rule_response
 from tests.comparing import rows_of, settings
 
 QUERIES = named_queries()
 STATELESS = [name for name, query in QUERIES.items() if not query.__module__.endswith(("stored", "streams", "learned"))]
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    **KEEP_PARTITIONS,
+}
 RULE, MENU = rule_response("monday 09:00 17:00"), menu_response("monday 09:00 17:00")
 
 
@@ -37,19 +45,15 @@ def polled(spark, fetches: int, response: str, slug: str = "'k'") -> DataFrame:
     return spark.range(fetches).selectExpr(*columns).withColumn("response", F.lit(response))
 
 
-@pytest.fixture
-def as_if_large(monkeypatch):
-    monkeypatch.setattr(session, "SCAN_TASK_BYTES", 1)
-
-
 @pytest.mark.parametrize("name", STATELESS)
-def test_no_plan_has_a_cross_join_or_parses_a_response_twice(spark, sample_dir, as_if_large, name):
+def test_no_plan_has_a_cross_join_or_parses_a_response_twice(spark, sample_dir, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert plan.count("parseJson(") + plan.count("ArrowEvalPython") <= len(re.findall(r"FileScan .*response#", plan))
+    parses = re.findall(r"parseJson\(|ArrowEvalPython.*response#", plan)
+    assert len(parses) <= len(re.findall(r"FileScan .*response#", plan))
 
 
-def test_report_reads_three_columns_and_shuffles_only_counted_windows(spark, sample_dir, as_if_large):
+def test_report_reads_three_columns_and_shuffles_only_counted_windows(spark, sample_dir):
     plan = plan_of(hours_mismatch_report(*read_feeds(spark, sample_dir)))
     assert plan.count("ReadSchema: struct<b_name:string,vb_name:string,response:string>") == 2
     before_counting = re.findall(r"partial_count.*?FileScan", plan, re.DOTALL)
@@ -60,7 +64,7 @@ def test_report_reads_three_columns_and_shuffles_only_counted_windows(spark, sam
 @pytest.mark.parametrize(
     "name", ["paired_shift_report", "open_minutes_overlap", "weekly_open_spans", "catalog_agreement"]
 )
-def test_comparing_current_hours_shuffles_each_feed_once(spark, sample_dir, as_if_large, name):
+def test_comparing_current_hours_shuffles_each_feed_once(spark, sample_dir, name):
     assert plan_of(QUERIES[name](spark, sample_dir)).count("Exchange") == 2
 
 
@@ -69,10 +73,10 @@ def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(QUERIES[name](spark, sample_dir)))
 
 
-def test_load_marks_reach_the_scan(spark, sample_dir):
+def test_load_periods_reach_the_scan(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(fetched_schedules(*loaded_between(read_feeds(spark, sample_dir), 1, 2)))
-    assert len(re.findall(r"PushedFilters: .*GreaterThan\(loaded_at.*LessThanOrEqual\(loaded_at", plan)) == 2
+        plan = plan_of(fetched_schedules(*read_feeds(spark, sample_dir).where(loaded_in([1, 5], timedelta(hours=1)))))
+    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(loaded_at.*LessThan\(loaded_at", plan)) == 2
 
 
 def test_billions_of_report_rows_are_counted_without_being_made(spark):
@@ -96,22 +100,38 @@ def test_the_history_of_one_listing_is_scanned_by_many_tasks(spark):
         assert sorted(rows_of(counterparts)) == [("menu", 29_999, 60_000), ("rule", 59_999, 30_000)]
 
 
-def test_busy_and_quiet_listings_are_told_apart_before_parsing(spark, sample_dir):
-    with settings(spark, {BUSY_ROWS_SETTING: "100"}):
-        timeline = Timeline.of(*read_feeds(spark, sample_dir), fetched_schedules)
-    for part in (timeline.quiet, timeline.busy):
-        below_parsing = re.findall(r"parseJson.*?FileScan", plan_of(part), re.DOTALL)
-        assert len(below_parsing) == 2 and all("xxhash64" in steps for steps in below_parsing)
+def test_a_history_parses_each_response_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    feeds = polled(spark, 500, RULE, slug="string(id % 7)"), polled(spark, 3000, MENU)
+    change_propagation_lag(*(rows.mapInArrow(count_reads, rows.schema) for rows in feeds)).collect()
+    assert reads.value == 3500
+
+
+def test_the_latest_report_shuffles_each_feed_once_and_then_sorts(spark, sample_dir):
+    assert plan_of(QUERIES["latest_mismatch_report"](spark, sample_dir)).count("Exchange") == 3
+
+
+def test_only_counted_skeletons_reach_python(spark, sample_dir):
+    below_python = plan_of(QUERIES["payload_shape_drift"](spark, sample_dir)).partition("ArrowEvalPython")[2]
+    assert re.match(r".*\n.*HashAggregate\(keys=\[feed#\d+, skeleton#", below_python)
 
 
 def test_a_dominant_brand_is_split_when_its_standard_is_too_large_to_broadcast(spark):
-    as_on_a_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        **KEEP_PARTITIONS,
-    }
-    with settings(spark, as_on_a_cluster):
+    with settings(spark, AS_ON_A_CLUSTER):
         result = brand_standard_hours(polled(spark, 20_000, RULE, slug="string(id)"), polled(spark, 0, MENU))
         assert len(result.collect()) == 20_000
     assert "skew=true" in plan_of(result)
+
+
+def test_the_pairs_of_one_listing_and_hour_are_made_by_many_tasks(spark, tmp_path):
+    rule, menu = rule_schedules(polled(spark, 2, RULE)), menu_schedules(polled(spark, 20_000, MENU))
+    with settings(spark, AS_ON_A_CLUSTER):
+        pairs = FetchPairStream(spark, str(tmp_path)).pairs(rule, menu)
+        sizes = Counter(task for *_, task in rows_of(pairs.withColumn("task", F.spark_partition_id())))
+    assert sizes.total() == 40_000 and max(sizes.values()) <= 20_000
