@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from kitchenclock.llm.batches import borders_of, chunks, map_texts, readable_text, ship_package, to_list
 from kitchenclock.llm.identity_terms import counterfactuals
-from kitchenclock.llm.word_features import word_features
+from kitchenclock.llm.word_features import PREFIX_LENGTHS, SUFFIX_LENGTHS, word_features
 from kitchenclock.sources.storage import materialize, scratch_folder
 
 # The G statistic that a feature unrelated to the labels exceeds once in a thousand times.
@@ -105,7 +105,11 @@ def train_toxicity(
 
 
 def _choose_features(examples: DataFrame, n_toxic: int, n_clean: int, max_features: int) -> list[str]:
-    """The features whose presence says most about the label, by a G-test over all examples."""
+    """The features whose presence says most about the label, by a G-test over all examples.
+
+    A feature is left out if a shorter part of it says the same more strongly. A stem then gets the whole weight, and
+    its inflections that no example has score as high as the others.
+    """
     counts = examples.mapInArrow(_count_features, "name string, toxic long, clean long")
     counts = counts.groupBy("name").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
@@ -116,7 +120,17 @@ def _choose_features(examples: DataFrame, n_toxic: int, n_clean: int, max_featur
     apart = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
     tested = counts.withColumn("evidence", 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean))))
     best = tested.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "name").limit(max_features)
-    return [row.name for row in best.collect()]
+    best = best.select("name", toxic * n_clean > clean * n_toxic, "evidence")
+    evidence = {(name, is_sign_of_abuse): value for name, is_sign_of_abuse, value in best.collect()}
+
+    def parts(name: str) -> list[str]:
+        return [name[: n + 1] for n in PREFIX_LENGTHS] + [name[-n - 1 :] for n in SUFFIX_LENGTHS]
+
+    return [
+        name
+        for (name, sign), own in evidence.items()
+        if all(evidence.get((part, sign), 0) <= own for part in parts(name))
+    ]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
