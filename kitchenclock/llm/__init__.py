@@ -3,7 +3,7 @@
 They share these conventions, and each operator's docstring adds what is particular to it:
 
 - A null text counts as the empty text, and every text is processed whole, however long it is.
-- Identifiers need not be present or unique. Every input row counts, so a repeated row counts each time.
+- doc_id is an integer that may be null or used twice. Every input row counts, so a repeated row counts each time.
 - An operator reads only the columns that it names. Other columns cannot clash with its results, whatever their names.
 - An empty table gives an empty result with the usual columns.
 - Intermediate tables go to the shared folder named by ``spark.checkpoint.dir``, so that executors may be lost.

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +21,13 @@ from kitchenclock.sources.storage import scratch_folder, write_bytes
 # Working arrays take ten to twenty times the size of the text, so a batch is worked off in chunks of this size.
 CHUNK_BYTES = 2 * 1024**2
 
+_SHIPPING = Lock()
+
 
 def ship_package() -> None:
     """Let the executors' Python workers import this library, even if it is installed only where the job starts."""
-    _ship_once(SparkSession.active().sparkContext)
+    with _SHIPPING:
+        _ship_once(SparkSession.active().sparkContext)
 
 
 @lru_cache(maxsize=1)

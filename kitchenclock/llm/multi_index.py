@@ -79,7 +79,8 @@ def spanning_links(
             forest = _spanning_forest(ends, np.arange(0, len(ends), 2), np.arange(1, len(ends), 2))
             yield pa.record_batch({"a": forest[:, 0], "b": forest[:, 1]})
 
-    return _sheet_pairs(fingerprints, segments, page_bits, sheet_size).mapInArrow(search, "a long, b long")
+    # A repeated task may pick another spanning forest, so each is stored whole before anything shuffles its edges.
+    return materialize(_sheet_pairs(fingerprints, segments, page_bits, sheet_size).mapInArrow(search, "a long, b long"))
 
 
 def _sheet_pairs(fingerprints: DataFrame, segments: Sequence[Segment], page_bits: int, sheet_size: int) -> DataFrame:
@@ -95,13 +96,16 @@ def _sheet_pairs(fingerprints: DataFrame, segments: Sequence[Segment], page_bits
     sheets = materialize(sheets.agg(F.collect_list("fingerprint").alias("table")))
 
     balls = F.array(*(F.lit(list(hamming_ball(page_bits, segment.radius))).cast("array<long>") for segment in segments))
-    flips = F.explode(F.get(balls, F.shiftright("page", page_bits).cast("int")))
-    probes = sheets.select(F.struct("page", "sheet").alias("home"), F.col("table").alias("probes"), flips.alias("flip"))
-    probes = probes.withColumn("page", F.col("home.page").bitwiseXOR(F.col("flip"))).where("home.page <= page")
-    probes = probes.join(sizes, "page").withColumn("sheet", F.explode(F.sequence(F.lit(0), F.col("n_sheets") - 1)))
-    probes = probes.where(F.col("home") <= F.struct("page", "sheet"))
-    pairs = probes.join(sheets.hint("shuffle_hash"), ["page", "sheet"])
-    return pairs.select("page", F.bit_count("flip").alias("flipped"), "probes", "table")
+    flips = F.explode(F.get(balls, F.shiftright("page", page_bits).cast("int"))).alias("flip")
+    reached = sizes.select(F.col("page").alias("home"), F.col("n_sheets").alias("n_home_sheets"), flips)
+    page_pairs = reached.withColumn("page", F.expr("home ^ flip")).where("home <= page").join(sizes, "page")
+
+    # Sheets join by their own number, so each task pairs up only a few sheets of an overfull page with the others.
+    probing = page_pairs.withColumn("home_sheet", F.explode(F.expr("sequence(0, n_home_sheets - 1)")))
+    probing = probing.join(sheets.toDF("home", "home_sheet", "probes").hint("shuffle_hash"), ["home", "home_sheet"])
+    probed = probing.withColumn("sheet", F.explode(F.expr("sequence(if(home = page, home_sheet, 0), n_sheets - 1)")))
+    probed = probed.join(sheets.hint("shuffle_hash"), ["page", "sheet"])
+    return probed.select("page", F.bit_count("flip").alias("flipped"), "probes", "table")
 
 
 def _probe(probes: np.ndarray, table: np.ndarray, segment: Segment, max_distance: int) -> np.ndarray:
