@@ -5,6 +5,8 @@ their input with its columns, whatever other columns it has. Null texts count as
 and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from kitchenclock.llm.queries import PIECE_MODEL, standard_mix
 from kitchenclock.llm.sentence_pieces import SentencePieces
 from kitchenclock.llm.simhash import drop_near_copies
 from kitchenclock.llm.token_cache import tokenizer_path
+from kitchenclock.session import build_session
 from kitchenclock.sources.inputs import read_table
 from kitchenclock.sources.storage import materialize
 
@@ -66,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
