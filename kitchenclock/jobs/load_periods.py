@@ -1,12 +1,11 @@
 """Choosing feed rows by when they were loaded, with conditions that reach the scan."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitchenclock.functions.instants import period_number
 from kitchenclock.operators.windows import stack_feeds
 from kitchenclock.sources.inputs import Feeds
 
@@ -24,9 +23,13 @@ def loaded_between(start: datetime | None, end: datetime | None) -> Column:
     return is_late_enough if end is None else is_late_enough & (F.col("loaded_at") < F.lit(end))
 
 
-def loaded_in(periods: Sequence[int], length: timedelta) -> Column:
-    """Whether a row was loaded in one of the periods, as numbered by ``period_number``."""
+def loaded_in(periods: Iterable[int], length: timedelta) -> Column:
+    """Whether a row was loaded in one of the periods, as numbered by ``period_number``. Each run becomes one range."""
+    periods = sorted(set(periods))
     if not periods:
         return F.lit(False)
-    span = loaded_between(EPOCH + min(periods) * length, EPOCH + (max(periods) + 1) * length)
-    return span & period_number(F.col("loaded_at"), length).isin(list(periods))
+    if periods[-1] - periods[0] < len(periods):
+        return loaded_between(EPOCH + periods[0] * length, EPOCH + (periods[-1] + 1) * length)
+    gaps = [place for place in range(1, len(periods)) if periods[place] - periods[place - 1] > 1]
+    middle = gaps[len(gaps) // 2]
+    return loaded_in(periods[:middle], length) | loaded_in(periods[middle:], length)

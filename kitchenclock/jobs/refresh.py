@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenclock.functions.instants import period_number
+from kitchenclock.functions.instants import period_number, utc_hour_start
 from kitchenclock.jobs.load_periods import load_times, loaded_in
-from kitchenclock.operators.fetches import LISTING, fetched_windows, with_listing
+from kitchenclock.operators.fetches import FEEDS, LISTING, fetched_windows, with_listing
 from kitchenclock.operators.reconcile import (
     COUNTED_REPORT_SCHEMA,
     REPORT_COLUMNS,
@@ -24,11 +24,11 @@ from kitchenclock.sources.versioned import VersionedTable
 WINDOW_COLUMNS = ("feed", *NAMES, "day", "open_time", "close_time")
 WINDOW_COUNTS_SCHEMA = ", ".join(f"{column} string" for column in (*LISTING, *WINDOW_COLUMNS)) + ", copies bigint"
 INTAKE_SCHEMA = (
-    "feed string, period bigint, b_name string, vb_name string, "
+    "feed string, loaded_at timestamp, b_name string, vb_name string, "
     "windows array<struct<day:string,open_time:string,close_time:string>>, copies bigint"
 )
 
-LOAD_PERIOD = timedelta(hours=1)
+HOUR = timedelta(hours=1)
 INCREMENT = "increment-"
 
 
@@ -44,16 +44,16 @@ class Intake:
         self.table = VersionedTable(spark, f"{folder}/intake", INTAKE_SCHEMA)
 
     def take_in(self, feeds: Feeds) -> None:
-        period = period_number(F.col("loaded_at"), LOAD_PERIOD).alias("period")
+        hour = utc_hour_start(F.col("loaded_at")).alias("loaded_at")
         taken = self.table.read()
         # This has one row per feed and hour, however large the feeds are.
-        grown = _surplus(count_windows(load_times(feeds).select("feed", period)), taken).collect()
+        grown = _surplus(count_windows(load_times(feeds).select("feed", hour)), taken)
+        grown = grown.select("feed", period_number(F.col("loaded_at"), HOUR)).collect()
         if grown:
-            periods = {feed: [row.period for row in grown if row.feed == feed] for feed in feeds._fields}
-            redone = (rows.where(loaded_in(periods[feed], LOAD_PERIOD)) for feed, rows in feeds._asdict().items())
-            present = fetched_windows(*redone, "loaded_at").select("feed", period, *NAMES, "windows")
-            taken = taken.where(F.col("period").isin([row.period for row in grown]))
-            new = _surplus(present.withColumn("copies", F.lit(1)), taken)
+            in_rule, in_menu = (loaded_in((number for name, number in grown if name == feed), HOUR) for feed in FEEDS)
+            present = fetched_windows(feeds.rule.where(in_rule), feeds.menu.where(in_menu), "loaded_at")
+            present = present.select("feed", hour, *NAMES, "windows", F.lit(1).alias("copies"))
+            new = _surplus(present, taken.where(in_rule | in_menu))
             self.table.append(new, f"{INCREMENT}{_increments(self.table) + 1}")
 
 
@@ -94,7 +94,7 @@ class IncrementalReport:
         self.intake.take_in(feeds if loaded_before is None else feeds.where(F.col("loaded_at") < F.lit(loaded_before)))
 
         before = self.table.head()
-        touched = self.table.read_parts(())
+        touched = self.table.no_rows()
         # An interrupted refresh may have left an earlier increment taken in but not yet reported.
         for number in range(_increments(self.table), _increments(self.intake.table)):
             tag = f"{INCREMENT}{number + 1}"

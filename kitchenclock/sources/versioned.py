@@ -159,6 +159,9 @@ class VersionedTable:
         parts = head.parts if head else {}
         return self._current_rows({part: [head.commit] for part, commits in parts.items() if head.commit in commits})
 
+    def no_rows(self) -> DataFrame:
+        return self._current_rows({})
+
     def _bucket(self, head: Head) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(head.n_buckets))
 
