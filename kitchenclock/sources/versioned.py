@@ -163,7 +163,7 @@ class VersionedTable:
         return self._current_rows({})
 
     def _bucket(self, head: Head) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(head.n_buckets))
+        return F.pmod(F.xxhash64(*self.keys), F.lit(head.n_buckets)).cast("int")
 
     def _parts_for(self, values: Iterable[object], head: Head) -> Parts:
         names = {f"{self._part_column}={value}" for value in values}
@@ -217,7 +217,7 @@ class VersionedTable:
         write_bytes(self.spark, f"{self._records(base.number + 1)}/{commit.name}", record)
         rows = rows.select(*StructType.fromDDL(self.schema).names)
         if self.keys:
-            rows = rows.withColumn("bucket", self._bucket(base)).hint("rebalance", "bucket")
+            rows = rows.withColumn("bucket", self._bucket(base)).repartitionById(base.n_buckets, "bucket")
             rows = rows.sortWithinPartitions("bucket", *self.keys)
         writer = rows.write.format(self.file_format).options(**self.write_options)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -74,6 +74,7 @@ def test_random_arrival_and_a_crash_after_a_write_change_nothing(spark, tmp_path
             landing.run(job)
     assert [commit.tag for commit in job.table.commits()] == ["batch-0", "batch-1", "batch-2"]
     assert_matches_sql(job.read(), name, awkward_dir)
+    assert all(len(list(part.glob("*.parquet"))) == 1 for part in tmp_path.glob("*/commit=*/*=*"))
 
 
 def test_counts_are_right_after_each_batch_and_a_crash_between_the_tables(spark, tmp_path, landing):
