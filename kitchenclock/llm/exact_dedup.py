@@ -1,8 +1,10 @@
 """Exact deduplication by a tree merge of sorted digest runs.
 
-Every partition sorts the digests of its texts into runs. In each round, ``fan_in`` neighbouring nodes of a binomial
-tree merge their runs and keep one entry per text, so even a huge group of copies is at most one entry per run. One
-tree would end in one task. Therefore each round also cuts the digest range into ``fan_in`` parts with a tree each:
+Every partition sorts the digests of its texts into runs, which are the leaves of a binomial tree. In each round,
+``fan_in`` neighbouring nodes merge their runs; 2 gives the classic tree, and 8 climbs three of its levels per shuffle.
+A merge keeps one entry per text, so even a huge group of copies is at most one entry per run.
+
+One tree would end in one task. Therefore each round also cuts the digest range into ``fan_in`` parts with a tree each:
 the nodes exchange parts, and there are as many merges of the same size in the last round as in the first.
 """
 
@@ -16,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from kitchenclock.llm.balanced import look_up
 from kitchenclock.llm.batches import ship_package, to_list
@@ -86,9 +89,10 @@ def merge_tree(entries: DataFrame, fan_in: int) -> DataFrame:
     n_rounds = next(rounds for rounds in count(1) if fan_in**rounds >= n_leaves)
 
     def sort_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for leaf, batch in enumerate(batches, TaskContext.get().partitionId()):
+        for number, batch in enumerate(batches):
+            leaf = xxh64_intdigest(f"{TaskContext.get().partitionId()} {number}".encode()) % n_leaves
             run = _keep_smallest(sorted(zip(*map(to_list, batch.columns), strict=True)))
-            yield from _send_up(run, leaf % n_leaves // fan_in, fan_in).to_batches()
+            yield from _send_up(run, leaf // fan_in, fan_in).to_batches()
 
     def merge_round(runs: DataFrame, n_parts: int) -> DataFrame:
         def merge(received: pa.Table) -> pa.Table:

@@ -1,3 +1,5 @@
+"""Dominant keys must not end up in one task."""
+
 from pyspark.sql import functions as F
 
 from kitchenclock.llm.balanced import look_up, with_sum_before

@@ -1,3 +1,5 @@
+"""The tree merge against grouping by text. The digest collisions are made up for the test."""
+
 from collections import defaultdict
 from hashlib import sha256
 from random import Random
@@ -6,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kitchenclock.llm import exact_dedup
-from kitchenclock.llm.exact_dedup import DigestCollisionError, find_copies
-from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, numbered
+from kitchenclock.llm.exact_dedup import DigestCollisionError, find_copies, merge_tree
+from tests.comparing import assert_same_rows, settings
+from tests.llm.corpus import KEEP_PARTITIONS, ODD_ROWS, documents, largest_task_share, numbered
 
 
 def group_slowly(rows, choose) -> list[tuple]:
@@ -31,6 +33,13 @@ def test_trees_of_several_rounds_equal_grouping_by_text(spark, keep, choose, fan
     assert_same_rows(found.drop("text_hash"), group_slowly(rows, choose))
 
 
+def test_the_last_round_is_shared_by_many_tasks(spark):
+    text = "string(if(id % 3 = 0, 0, id % 1000))"
+    fields = (f"unhex(sha2({text}, 256))", "1L AS n_bytes", f"xxhash64({text})", "false", "id AS rank", "id", "1L")
+    with settings(spark, KEEP_PARTITIONS | {"spark.sql.shuffle.partitions": "16"}):
+        assert largest_task_share(merge_tree(spark.range(9000).selectExpr(*fields), fan_in=8)) < 0.2
+
+
 def test_colliding_digests_never_cost_a_document(spark, monkeypatch):
     docs = numbered(spark, ["ab", "cd", "ab"])
     monkeypatch.setattr(exact_dedup.F, "sha2", lambda *_: F.lit("0" * 64))

@@ -1,3 +1,5 @@
+"""Finding the article of a page. The pages and their broken markup are made up for the tests."""
+
 import html
 import re
 

@@ -1,3 +1,5 @@
+"""Licence signatures and how their overlaps are settled. The notices here are made up for the tests."""
+
 import re
 from random import Random
 

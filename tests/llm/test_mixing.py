@@ -1,3 +1,5 @@
+"""Targets, blocks and the evenness of the schedule."""
+
 from collections import Counter, defaultdict
 from random import Random
 

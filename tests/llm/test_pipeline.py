@@ -1,3 +1,5 @@
+"""The stages of the corpus pipeline, together and one by one."""
+
 from collections import Counter
 
 import pytest
@@ -29,8 +31,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     ("name", "n_kept"), [("quality_rules", 9), ("exact_dedup", 15), ("simhash_near_dedup", 14), ("source_mix", None)]
 )
 def test_a_stage_returns_rows_of_its_odd_input_unchanged(spark, name, n_kept):
-    docs = documents(spark, ODD_ROWS)
+    docs = documents(spark, ODD_ROWS).selectExpr("*", "map('a', doc_id) AS tags", "NULL AS `odd.name`")
     result = materialize(STAGES[name](spark, docs, ""))
-    given, kept = Counter(rows_of(docs)), Counter(rows_of(result))
+    given, kept = (Counter(rows_of(rows.withColumn("tags", rows.tags["a"]))) for rows in (docs, result))
     assert result.dtypes == docs.dtypes and kept and all(times <= 3 * given[row] for row, times in kept.items())
     assert n_kept in (None, kept.total())
+
+
+def test_the_last_stage_encodes_every_odd_row(spark):
+    encoded = STAGES["sentence_pieces"](spark, documents(spark, ODD_ROWS), "")
+    expected = [(doc_id, source, "▁" not in (text or "")) for doc_id, text, source in ODD_ROWS]
+    assert rows_of(encoded.select("doc_id", "source", "lossless")) == expected

@@ -1,3 +1,5 @@
+"""Quality counts against plain loops, and verdicts on made-up hosts."""
+
 import re
 from collections import Counter
 from random import Random

@@ -1,3 +1,5 @@
+"""Fingerprints and their links against comparing all pairs."""
+
 import re
 from collections import Counter
 from random import Random

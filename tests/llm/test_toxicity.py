@@ -1,3 +1,5 @@
+"""The toxicity classifier. The abusive sentences here are made up for the tests."""
+
 from collections import Counter
 from random import Random
 from zlib import crc32

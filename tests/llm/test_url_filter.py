@@ -1,3 +1,5 @@
+"""URL rules and the Bloom filter cascade. All addresses here are made up for the tests."""
+
 import re
 from random import Random
 
