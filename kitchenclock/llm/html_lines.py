@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import pairwise
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -75,9 +76,20 @@ def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     reader.close()
     reader.end_line()
+    _mark_paragraphs(reader.lines, reader.blocks)
     return reader.lines, reader.blocks
 
 
+def _mark_paragraphs(lines: list[Line], blocks: list[Block]) -> None:
+    """Some pages write paragraphs as div: neighbours of the same name with plain text and no blocks inside."""
+    outer = {block.parent for block in blocks}
+    plain = [line.block for line in lines if line.link_chars < len(line.text)]
+    leaves = [block for block in dict.fromkeys(plain) if block.tag == "div" and block not in outer]
+    for one, other in pairwise(leaves):
+        if (one.parent, one.names) == (other.parent, other.names) and one.parent.tag not in ("html", "body"):
+            one.tag = other.tag = "p"
+
+
 class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)

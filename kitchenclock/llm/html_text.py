@@ -4,11 +4,11 @@ Articles have much text per tag and page furniture has little. Each line's ratio
 that a short line among long ones counts as content, and two-means clustering sets the threshold that selects the
 content regions. These are then widened to the element that holds them, which brings in a short first or last paragraph.
 
-Ratios cannot tell an article from a long reader comment or notice. So lines that the markup itself calls furniture
-enter with a ratio of zero and are left out.
+Ratios cannot tell an article from a long reader comment or notice. So lines that the markup itself calls furniture, or
+lays out like a list of comments, enter with a ratio of zero and are left out.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import compress, groupby
 
@@ -34,6 +34,11 @@ KERNEL = np.exp(-0.5 * np.arange(-KERNEL_RADIUS, KERNEL_RADIUS + 1) ** 2)
 MENU_LINKS = 3
 MENU_LINK_SHARE = 0.6
 
+# A reader comment is a few lines in one of these elements, of which the first names its author.
+COMMENT_TAGS = ("article", "div", "li")
+COMMENT_LINES = 8
+LABEL_CHARS = 50
+
 
 def main_text(html: Column | str) -> Column:
     """The blocks of a page's article in page order, joined by line feeds.
@@ -48,23 +53,27 @@ def extract(html: str) -> str:
     lines, blocks = read_lines(html)
     furniture = _furniture(lines, blocks)
     landmark = _landmark([line for line in lines if line.block not in furniture], blocks)
-    eligible = _within(landmark, blocks) - furniture
+    eligible = _within({landmark}, blocks) - furniture
+    beside_comments = eligible - _within(_comments(lines, blocks), blocks)
+    if landmark.tag != "article" and any(_plain_chars(line) for line in lines if line.block in beside_comments):
+        eligible = beside_comments
     ratios = np.array([_plain_chars(line) / max(line.n_tags, 1) if line.block in eligible else 0 for line in lines])
     if not ratios.any():
         return ""
 
     is_content = content_regions(ratios)
     holder = _holder(list(compress(lines, is_content)), blocks, landmark)
-    inside = _within(holder, blocks) & eligible
+    inside = _within({holder}, blocks) & eligible
     edges = [
         number
         for number, line in enumerate(lines)
         if line.block in inside and (is_content[number] or holder.tag == "article" or _is_own(line.block, holder))
     ]
     first, last = edges[0], edges[-1]
-    title = [line for line in lines[:first][-1:] if line.block.tag == "h1" and line.block in eligible]
-    kept = _without_menus(line for line in lines[first : last + 1] if line.block in inside)
-    return "\n".join(line.text for line in title + kept)
+    has_title = lines[first].block.tag in ("h1", "h2")
+    earlier = [line for line in lines[:first][-1 if has_title else 0 :] if line.block in eligible]
+    kept = _without_menus(_lead(earlier) + [line for line in lines[first : last + 1] if line.block in inside])
+    return "\n".join(line.text for line in kept)
 
 
 def content_regions(ratios: np.ndarray) -> np.ndarray:
@@ -108,14 +117,33 @@ def _furniture(lines: Sequence[Line], blocks: Sequence[Block]) -> set[Block]:
     return furniture
 
 
+def _comments(lines: Sequence[Line], blocks: Sequence[Block]) -> set[Block]:
+    """Unnamed reader comments: blocks that, like a sibling, start with a short label and not with prose."""
+    n_lines, first = _totals(blocks, ((line.block, 1) for line in lines)), {}
+    for line in lines:
+        block = line.block
+        while block and block not in first:
+            first[block], block = line, block.parent
+    alike = defaultdict(list)
+    for block, line in first.items():
+        is_prose = line.block.tag in (HEADINGS if line.n_links or line.block.names else TEXT_BLOCKS)
+        is_label = len(line.text) <= LABEL_CHARS and not is_prose
+        if is_label and block.tag in COMMENT_TAGS and 1 < n_lines[block] <= COMMENT_LINES:
+            alike[block.parent, block.tag, block.names, line.block.tag, line.block.names].append(block)
+    return {block for siblings in alike.values() if len(siblings) > 1 for block in siblings}
+
+
 def _landmark(lines: Sequence[Line], blocks: Sequence[Block]) -> Block:
-    """Where the page says that its article is: in the titled or only article, in main, or else anywhere."""
+    """Where the page says that its article is: in the titled or only article, beside a title that several
+    paragraphs accompany, in main, or else anywhere."""
     chars = _totals(blocks, ((line.block, _plain_chars(line)) for line in lines))
     titles = _totals(blocks, ((line.block, 1) for line in lines if line.block.tag == "h1"))
     articles = [block for block in blocks if block.tag == "article" and chars[block]]
     titled = [block for block in articles if titles[block] or not titles[blocks[0]]]
     mains = [block for block in blocks if block.tag == "main" and chars[block]]
-    return titled[0] if len(titled) == 1 else (mains or blocks)[0]
+    paragraphs = Counter(line.block.parent for line in lines if line.block.tag == "p")
+    stories = [line.block.parent for line in lines if line.block.tag == "h1" and paragraphs[line.block.parent] > 2]
+    return next((found[0] for found in (titled, stories, mains) if len(found) == 1), blocks[0])
 
 
 def _holder(content: Sequence[Line], blocks: Sequence[Block], landmark: Block) -> Block:
@@ -133,6 +161,13 @@ def _holder(content: Sequence[Line], blocks: Sequence[Block], landmark: Block) -
     return holder
 
 
+def _lead(earlier: Sequence[Line]) -> list[Line]:
+    """The last title among the lines before the content, with the paragraphs that stand beside it."""
+    start = max((number for number, line in enumerate(earlier) if line.block.tag == "h1"), default=len(earlier))
+    beside = (line for line in earlier[start:] if line.block.parent is earlier[start].block.parent)
+    return [line for line in beside if line.block.tag in TEXT_BLOCKS]
+
+
 def _is_own(block: Block, holder: Block) -> bool:
     """Whether a block is the holder or one of its paragraphs. Those of a whole page must be its direct children."""
     is_page = holder.tag in ("html", "body")
@@ -140,11 +175,16 @@ def _is_own(block: Block, holder: Block) -> bool:
 
 
 def _without_menus(lines: Iterable[Line]) -> list[Line]:
+    """Drop each menu with its heading, and links in a box of their own. A paragraph that is one link stays."""
     kept = []
     for is_linked, run in groupby(lines, lambda line: line.link_chars > MENU_LINK_SHARE * len(line.text)):
         run = list(run)
-        if not is_linked or sum(line.n_links for line in run) < MENU_LINKS:
+        if not is_linked:
             kept += run
+        elif sum(line.n_links for line in run) < MENU_LINKS:
+            kept += (line for line in run if line.block.tag != "div")
+        elif kept and kept[-1].block.tag in HEADINGS - {"h1"}:
+            kept.pop()
     return kept
 
 
@@ -162,8 +202,8 @@ def _totals(blocks: Sequence[Block], amounts: Iterable[tuple[Block, int]]) -> di
     return totals
 
 
-def _within(outer: Block, blocks: Sequence[Block]) -> set[Block]:
-    within = {outer}
+def _within(outer: set[Block], blocks: Sequence[Block]) -> set[Block]:
+    within = set(outer)
     for block in blocks:
         if block.parent in within:
             within.add(block)

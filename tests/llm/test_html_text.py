@@ -30,6 +30,15 @@ PAGES = {
         <div>&copy; 2024</div></div>""",
         STORY_LINES,
     ),
+    "unnamed comments longer than the article": (
+        f"<div><h1>Title</h1><p>{A}</div><div><h3>Talk</h3>{f'<div><div><a href=u>Kim</a></div><p>{B}</div>' * 5}",
+        ["Title", A],
+    ),
+    "div for paragraphs": (
+        f"<div><h1>Title</h1><div>So.</div><div>{B}</div><div><a href=ad>Buy</a></div><div>End.</div></div><div>Fin",
+        ["Title", "So.", B, "End."],
+    ),
+    "title apart": (f"<div><h1>Title</h1><p>So.</div><ul>{LINKS}</ul><div><p>{A}<p>{B}</div>", ["Title", "So.", A, B]),
     "table layout": (f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td>Buy now<tr><td>Imprint</table>", STORY_LINES),
     "flat": (f"<body><ul>{LINKS}</ul>{STORY}<ul>{LINKS}</ul><div>Imprint</div>", STORY_LINES),
     "wrapped": (f'<form><div class="sidebar-left"><nav>{LINKS}</nav><div>{STORY}</div></div></form>', STORY_LINES),
