@@ -17,8 +17,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from kitchenclock.llm.batches import Parts, borders_of, map_texts, ship_package, to_list
-from kitchenclock.llm.token_cache import ID_LIST, WordCache, id_rows, with_marks
+from kitchenclock.llm.batches import map_texts, ship_package, to_list
+from kitchenclock.llm.token_cache import ID_LIST, WordCache, cut_texts, id_rows, with_marks
 
 # A private-use character that is part of no piece. It keeps segments apart when the library encodes many at once.
 SEPARATOR = "\U0010fffd"
@@ -89,7 +89,8 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         texts = to_list(texts)
-        lists = self._cache.encode(self._cut([self._library.normalize(text).encode() for text in texts]))
+        normalized = [self._library.normalize(text).encode() for text in texts]
+        lists = self._cache.encode(cut_texts(normalized, self._joinable))
         if self._check_whole_texts:
             for text, ids in zip(texts, id_rows(lists), strict=True):
                 self._check(text, ids.tolist())
@@ -126,16 +127,6 @@ class PieceCodec:
                 ids.append(piece)
         return ids
 
-    def _cut(self, texts: list[bytes]) -> Parts:
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        text_borders = borders_of(np.fromiter(map(len, texts), np.int64, len(texts)))
-        is_border = np.ones(len(data) + 1, bool)
-        is_border[1:-1] = ~self._joinable[data[:-1], data[1:]]
-        is_border[text_borders] = True
-        borders = np.flatnonzero(is_border)
-        segments = pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data))
-        return Parts.of(pa.LargeListArray.from_arrays(np.searchsorted(borders, text_borders), segments))
-
     def _merge_and_check(self, segments: list[str]) -> pa.ListArray:
         merged = [self.merge(segment) for segment in segments]
         opening, between = self.merge(self._library.normalize(SEPARATOR)), self.merge(SEPARATOR)

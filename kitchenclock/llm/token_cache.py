@@ -22,6 +22,20 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
+def cut_texts(texts: list[bytes], joined: np.ndarray) -> Parts:
+    """Cut texts in UTF-8 between any two bytes for which the table ``joined``, 256 by 256, is false."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    text_borders = borders_of(np.fromiter(map(len, texts), np.int64, len(texts)))
+    is_border = np.ones(len(data) + 1, bool)
+    is_border[1:-1] = (~joined).ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_border[text_borders] = True
+    borders = np.flatnonzero(is_border)
+    parts = pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data))
+    encoded = parts.dictionary_encode()
+    owners = np.arange(len(texts)).repeat(np.diff(borders.searchsorted(text_borders)))
+    return Parts(encoded.dictionary, encoded.indices.to_numpy(), owners, len(texts))
+
+
 class WordCache:
     """The ids of words that a tokenizer encodes without regard to their neighbours. It saves time and changes no id."""
 

@@ -9,7 +9,9 @@ import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from operator import itemgetter
 from pathlib import Path
+from string import ascii_letters, whitespace
 from typing import Literal
 from zlib import crc32
 
@@ -20,12 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kitchenclock.llm.batches import borders_of, chunks, readable_text, ship_package, split_words, to_list
+from kitchenclock.llm.batches import Parts, borders_of, chunks, readable_text, ship_package, to_bytes, to_list
 from kitchenclock.llm.documents import identity
-from kitchenclock.llm.token_cache import ID_LIST, WordCache, id_lists, id_rows, with_marks
+from kitchenclock.llm.token_cache import ID_LIST, WordCache, cut_texts, id_lists, id_rows, with_marks
 
-# Shows whether a tokenizer pays attention to white space.
-SPACING_PROBE = " One  two,\tthree\n\nit's 4 5\r\n\x0b\x0ćé "
+# A word ends before white space, and before one of these marks if that follows an ASCII letter.
+CLOSING_MARKS = ".,;:!?)%$#*&"
+WORD_PROBE = " One  two,\tthree\n\nit's 4 5\r\n\x0b\x0c\u0301é " + "".join(f"word{mark}" for mark in CLOSING_MARKS)
 
 WORDS_PER_LINE = 128
 
@@ -76,8 +79,8 @@ class TokenFiles:
     ) -> "TokenFiles":
         """Encode every text with a file of the tokenizers library, append ``end_id`` and write the files anew.
 
-        ``by_word`` is several times as fast: it encodes each frequent word once. It is for tokenizers that split at
-        white space and drop it, and refuses others. The columns ``metadata`` are stored in a struct of that name.
+        ``by_word`` is several times as fast: it encodes each frequent word once. It is for tokenizers that drop white
+        space and split there and before punctuation; others are refused. The columns ``metadata`` go into a struct.
 
         A null or empty text has the end id alone. Null doc_ids come last. Rows with the same doc_id are all written,
         in an order that depends only on their texts.
@@ -156,6 +159,15 @@ def ids_checksum(ids: Column | str) -> Column:
     return checksums(ids)
 
 
+def _split(texts: pa.Array) -> Parts:
+    """Words with the white space before them, all of which is written as spaces, and their closing marks apart."""
+    joined = np.ones((256, 256), bool)
+    joined[:, ord(" ")] = False
+    joined[np.ix_(list(ascii_letters.encode()), list(CLOSING_MARKS.encode()))] = False
+    to_spaces = bytes.maketrans(whitespace.encode(), b" " * len(whitespace))
+    return cut_texts([text.translate(to_spaces) for text in to_bytes(texts)], joined)
+
+
 class _Encoder:
     """A tokenizer file's content, which is loaded on first use, once in each Python worker."""
 
@@ -163,13 +175,16 @@ class _Encoder:
         self._definition, self._end_id, self._by_word = definition, end_id, by_word
         if by_word:
             tokenizer = self._load()
-            whole = tokenizer.encode(SPACING_PROBE, add_special_tokens=False)
-            if whole.ids != tokenizer.encode(SPACING_PROBE.split(), is_pretokenized=True, add_special_tokens=False).ids:
-                raise ValueError("this tokenizer encodes white space, so it cannot encode word by word")
+            probe = " ".join([WORD_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+            words = _split(pa.array([probe]))
+            spaced = " ".join(to_list(words.distinct.take(words.codes)))
+            whole, apart = (tokenizer.encode(text, add_special_tokens=False).ids for text in (probe, spaced))
+            if whole != apart:
+                raise ValueError("this tokenizer encodes white space or joins words, so it cannot encode word by word")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._by_word:
-            lists = self._cache.encode(split_words(texts))
+            lists = self._cache.encode(_split(texts))
         else:
             encodings = self._tokenizer.encode_batch_fast(to_list(texts), add_special_tokens=False)
             lists = pa.array((encoding.ids for encoding in encodings), ID_LIST)
@@ -177,14 +192,13 @@ class _Encoder:
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """A call costs as much as a word does, so words are encoded in lines, and offsets tell their tokens apart."""
-        ids, owners = [], [np.empty(0, np.int64)]
+        borders = borders_of(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        ids, starts = [], [np.empty(0, np.int64)]
         for first in range(0, len(words), WORDS_PER_LINE):
-            line = words[first : first + WORDS_PER_LINE]
-            encoding = self._tokenizer.encode(" ".join(line), add_special_tokens=False)
-            ends = np.cumsum([len(word) + 1 for word in line])
+            encoding = self._tokenizer.encode(" ".join(words[first : first + WORDS_PER_LINE]), add_special_tokens=False)
             ids += encoding.ids
-            owners.append(first + ends.searchsorted([start for start, _ in encoding.offsets], "right"))
-        return id_lists(np.array(ids, np.int32), np.bincount(np.concatenate(owners), minlength=len(words)))
+            starts.append(borders[first] + np.fromiter(map(itemgetter(0), encoding.offsets), np.int64))
+        return id_lists(np.array(ids, np.int32), np.diff(np.concatenate(starts).searchsorted(borders)))
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_buffer(self._definition)
