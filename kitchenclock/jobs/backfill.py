@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kitchenclock.functions.instants import monday_of, utc_date
 from kitchenclock.jobs.load_periods import load_times, loaded_between
 from kitchenclock.operators.current import schedule_rows
-from kitchenclock.operators.fetches import FEEDS, FETCH, LISTING, fetched_schedules, is_feed
+from kitchenclock.operators.fetches import FEEDS, FETCH, LISTING, fetch_times, fetched_schedules, is_feed
 from kitchenclock.sources.inputs import Feeds
 from kitchenclock.sources.versioned import VersionedTable
 
@@ -38,8 +38,9 @@ class HoursArchive:
         due = [tag for tag in batches if tag not in finished][:max_batches]
         for tag in due:
             start = datetime.combine(batches[tag], time(), UTC)
-            in_week = loaded_between(start, start + timedelta(weeks=1))
-            self.table.append(_archive_rows(feeds.where(in_week), self.read().where(in_week)), tag)
+            batch = feeds.where(loaded_between(start, start + timedelta(weeks=1)))
+            dates = fetch_times(*batch).select(utc_date(F.col("fetched_at"))).distinct().collect()
+            self.table.append(_archive_rows(batch, self.table.read_parts(date for (date,) in dates)), tag)
         return len(due)
 
     def read(self) -> DataFrame:

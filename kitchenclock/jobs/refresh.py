@@ -5,8 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenclock.functions.instants import period_number, utc_hour_start
-from kitchenclock.jobs.load_periods import load_times, loaded_in
+from kitchenclock.functions.instants import period_number, utc_date, utc_hour_start
+from kitchenclock.jobs.load_periods import EPOCH, load_times, loaded_in
 from kitchenclock.operators.fetches import FEEDS, LISTING, fetched_windows, with_listing
 from kitchenclock.operators.reconcile import (
     COUNTED_REPORT_SCHEMA,
@@ -19,13 +19,14 @@ from kitchenclock.operators.reconcile import (
 )
 from kitchenclock.operators.windows import NAMES
 from kitchenclock.sources.inputs import Feeds
+from kitchenclock.sources.storage import materialize
 from kitchenclock.sources.versioned import VersionedTable
 
 WINDOW_COLUMNS = ("feed", *NAMES, "day", "open_time", "close_time")
 WINDOW_COUNTS_SCHEMA = ", ".join(f"{column} string" for column in (*LISTING, *WINDOW_COLUMNS)) + ", copies bigint"
 INTAKE_SCHEMA = (
     "feed string, loaded_at timestamp, b_name string, vb_name string, "
-    "windows array<struct<day:string,open_time:string,close_time:string>>, copies bigint"
+    "windows array<struct<day:string,open_time:string,close_time:string>>, copies bigint, load_date date"
 )
 
 HOUR = timedelta(hours=1)
@@ -35,26 +36,31 @@ INCREMENT = "increment-"
 class Intake:
     """The feed rows taken in so far, reduced to their windows and counted per feed and hour of loading.
 
-    An hour in which a feed has more rows than this table is parsed again, and the surplus is the next increment. So no
-    row is missed or counted twice, be it late, loaded at the same instant as others, or an exact copy. Rows and
-    progress are one commit. Whole old hours may be removed from a feed, but no other rows.
+    An hour in which a feed has more rows than at the last run is parsed again, and what it holds beyond this table is
+    the next increment. So no row is missed or counted twice, be it late, loaded at the same instant as others, or an
+    exact copy. Whole old hours may be removed from a feed, but no other rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/intake", INTAKE_SCHEMA)
+        self.table = VersionedTable(spark, f"{folder}/intake", INTAKE_SCHEMA, partition_by="load_date")
+        self.sizes = VersionedTable(spark, f"{folder}/hour_sizes", "feed string, hour bigint, copies bigint")
 
     def take_in(self, feeds: Feeds) -> None:
-        hour = utc_hour_start(F.col("loaded_at")).alias("loaded_at")
-        taken = self.table.read()
+        loaded_at = F.col("loaded_at")
+        hours = load_times(feeds).select("feed", period_number(loaded_at, HOUR).alias("hour"))
         # This has one row per feed and hour, however large the feeds are.
-        grown = _surplus(count_windows(load_times(feeds).select("feed", hour)), taken)
-        grown = grown.select("feed", period_number(F.col("loaded_at"), HOUR)).collect()
-        if grown:
-            in_rule, in_menu = (loaded_in((number for name, number in grown if name == feed), HOUR) for feed in FEEDS)
-            present = fetched_windows(feeds.rule.where(in_rule), feeds.menu.where(in_menu), "loaded_at")
-            present = present.select("feed", hour, *NAMES, "windows", F.lit(1).alias("copies"))
-            new = _surplus(present, taken.where(in_rule | in_menu))
-            self.table.append(new, f"{INCREMENT}{_increments(self.table) + 1}")
+        sizes = materialize(count_windows(hours))
+        grown = _surplus(sizes, self.sizes.read()).collect()
+        if not grown:
+            return
+        in_rule, in_menu = (loaded_in((row.hour for row in grown if row.feed == feed), HOUR) for feed in FEEDS)
+        present = fetched_windows(feeds.rule.where(in_rule), feeds.menu.where(in_menu), "loaded_at")
+        when = {"loaded_at": utc_hour_start(loaded_at), "load_date": utc_date(loaded_at)}
+        taken = self.table.read_parts((EPOCH + row.hour * HOUR).date() for row in grown)
+        new = _surplus(present.withColumns({**when, "copies": F.lit(1)}), taken)
+        self.table.append(new.hint("rebalance", "load_date"), f"{INCREMENT}{_increments(self.table) + 1}")
+        # Should the run stop before this, the next one redoes the same hours and finds nothing new in them.
+        self.sizes.replace(sizes)
 
 
 class WindowCounts:
