@@ -58,7 +58,7 @@ class Timeline:
         samples its shuffle, and does not parse the responses a second time.
         """
         tasks = shuffle_partitions(rows.sparkSession)
-        ranged = rows.repartitionByRange(tasks, *LISTING, *order)
+        ranged = rows.repartitionByRange(*LISTING, *order)
         stored = materialize(ranged.withColumn("slice", F.spark_partition_id()))
         # A listing that crosses a border is the first of some slice, so one row per slice is broadcast.
         firsts = stored.groupBy("slice").agg(F.min(F.struct(*LISTING)).alias("first")).select("first.*")

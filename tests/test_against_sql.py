@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from kitchenclock.plans.catalog import named_queries, sql_files
-from tests.comparing import assert_matches_sql, settings
+from tests.comparing import KEEP_PARTITIONS, assert_matches_sql, settings
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if name in sql_files()]
@@ -43,7 +43,7 @@ class TestEveryStatement:
 
 @pytest.mark.parametrize("name", ALONG_TIMELINES)
 def test_thin_slices_change_nothing(spark, awkward_dir, name):
-    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+    with settings(spark, {**KEEP_PARTITIONS, "spark.sql.shuffle.partitions": "24"}):
         assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
 

@@ -12,7 +12,7 @@ from kitchenclock.operators.open_time import overlapping_windows
 from kitchenclock.operators.similarity import near_miss_listings, similar_brand_names
 from kitchenclock.operators.timeline import Running, Timeline
 from tests.builders import feed, fetch
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import KEEP_PARTITIONS, assert_same_rows, rows_of, settings
 
 
 def random_schedule(random: Random) -> list[int]:
@@ -78,7 +78,8 @@ def test_running_aggregates_equal_loops(spark, slugs):
     values = [random.randrange(99) if random.random() < 0.03 else None for _ in range(400)]
     rows = [(random.choice(slugs), step, value) for step, value in enumerate(values)]
     table = spark.createDataFrame(rows, "slug string, step int, value int")
-    timeline = Timeline.of(table.withColumn("brand", F.lit("brand")), ["step"])
+    with settings(spark, KEEP_PARTITIONS):
+        timeline = Timeline.of(table.withColumn("brand", F.lit("brand")), ["step"])
     variants = list(product((min, max, sum), ("before", "after")))
     columns = {f"{how.__name__}_{side}": Running(how.__name__, F.col("value"), side) for how, side in variants}
 

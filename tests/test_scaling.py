@@ -16,11 +16,10 @@ from kitchenclock.operators.history import as_of_comparison, change_propagation_
 from kitchenclock.plans.catalog import named_queries
 from kitchenclock.streaming.comparison import FetchPairStream
 from tests.builders import menu_response, rule_response
-from tests.comparing import rows_of, settings
+from tests.comparing import KEEP_PARTITIONS, rows_of, settings
 
 QUERIES = named_queries()
 STATELESS = [name for name, query in QUERIES.items() if not query.__module__.endswith(("stored", "streams", "learned"))]
-KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
