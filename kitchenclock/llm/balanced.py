@@ -40,7 +40,7 @@ def with_sum_before(
     reaches into a slice from the one before has a carry, so at most one row per task is broadcast.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    sliced = rows.repartitionByRange(tasks, *group_by, *order_by).withColumn("slice", F.spark_partition_id())
+    sliced = rows.repartitionByRange(*group_by, *order_by).withColumn("slice", F.spark_partition_id())
     sliced = materialize(sliced)
     stretch = F.struct("slice", *group_by)
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparing import rows_of
 
-KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # Names that the operators use for results and for their own work.

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from kitchenclock.llm import exact_dedup
 from kitchenclock.llm.exact_dedup import DigestCollisionError, find_copies, merge_tree
-from tests.comparing import assert_same_rows, settings
-from tests.llm.corpus import KEEP_PARTITIONS, ODD_ROWS, documents, largest_task_share, numbered
+from tests.comparing import KEEP_PARTITIONS, assert_same_rows, settings
+from tests.llm.corpus import ODD_ROWS, documents, largest_task_share, numbered
 
 
 def group_slowly(rows, choose) -> list[tuple]:

@@ -7,7 +7,7 @@ import pytest
 
 from kitchenclock.llm.mixing import cyclic_weights, mix_sources, source_targets
 from tests.builders import frame
-from tests.comparing import assert_same_rows, rows_of, settings
+from tests.comparing import KEEP_PARTITIONS, assert_same_rows, rows_of, settings
 from tests.llm.corpus import ODD_ROWS, documents
 
 BLOCK = 50
@@ -68,7 +68,7 @@ def test_every_beginning_of_the_mix_has_the_right_proportions(pieces):
 
 
 def test_a_rerun_agrees_however_the_rows_are_laid_out(spark, pieces):
-    with settings(spark, {"spark.sql.shuffle.partitions": "11"}):
+    with settings(spark, KEEP_PARTITIONS | {"spark.sql.shuffle.partitions": "11"}):
         again = mixed(spark, documents(spark, corpus()[::-1]).repartition(3)).pieces
     assert_same_rows(again.drop("row"), [piece[:3] + piece[4:] for piece in pieces])
 
