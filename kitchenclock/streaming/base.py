@@ -87,12 +87,12 @@ class StreamingJob(ABC):
         return _start_with_defaults(writer, self.spark, STATE_SETTINGS)
 
     def _write_once(self, batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if self.table.has(tag):
+        last_tag = self.table.last_tag()
+        if last_tag and batch_id <= int(last_tag.removeprefix("batch-")):
             # The run stopped between this batch's write and Spark's record of it. Its state still has to be rebuilt.
             batch.write.format("noop").mode("append").save()
         else:
-            self.write_batch(batch, tag)
+            self.write_batch(batch, f"batch-{batch_id}")
 
 
 @contextmanager
