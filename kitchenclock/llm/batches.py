@@ -1,6 +1,7 @@
 """Running Python over Arrow batches of texts with bounded memory."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -37,7 +38,7 @@ def _ship_once(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(SparkSession.active(), 'code')}/{package.name}-modules.zip"
+    path = f"{scratch_folder(SparkSession.active(), 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
     write_bytes(SparkSession.active(), path, content.getvalue())
     context.addPyFile(path)
 
