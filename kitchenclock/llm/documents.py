@@ -28,6 +28,11 @@ def select_documents(docs: DataFrame, chosen: DataFrame, *also_by: str) -> DataF
     it. Such repeats are merged before the only shuffle of the texts, so a flood of them does not meet in one task.
     """
     others = [F.col(name).cast("string").alias(name) for name in also_by]
-    packed = docs.select(F.struct(*identity(), *others).alias("key"), F.struct("*").alias("document"))
-    keys = chosen.select(F.struct("doc_id", "text_hash", *others).alias("key"))
+
+    def key(*columns: Column | str) -> Column:
+        """As one text, nulls equal each other, and the join can reuse the partitioning that merged the repeats."""
+        return F.coalesce(F.to_json(F.struct(*columns, *others)), F.lit("")).alias("key")
+
+    packed = docs.select(key(*identity()), F.struct("*").alias("document"))
+    keys = chosen.select(key("doc_id", "text_hash"))
     return packed.dropDuplicates(["key"]).join(keys, "key").select("document.*")

@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from kitchenclock.llm.balanced import look_up, with_sum_before
-from tests.comparing import assert_same_rows, settings
-from tests.llm.corpus import KEEP_PARTITIONS, NO_BROADCAST, largest_task_share
+from kitchenclock.llm.documents import select_documents, summarize
+from tests.comparing import KEEP_PARTITIONS, assert_same_rows, settings
+from tests.llm.corpus import NO_BROADCAST, ODD_ROWS, documents, largest_task_share
 
 N_ROWS = 6000
 
@@ -24,8 +25,16 @@ def test_looking_up_a_dominant_key_occupies_all_tasks(spark):
     assert_same_rows(found.select("id", "count"), expected)
 
 
+def test_choosing_documents_shuffles_each_side_once(spark):
+    docs = documents(spark, ODD_ROWS)
+    with settings(spark, NO_BROADCAST):
+        plan = select_documents(docs, summarize(docs))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
+
+
 def test_a_running_sum_over_a_dominant_group_occupies_all_tasks(spark):
-    summed = with_sum_before(skewed(spark), "sum", F.col("id"), group_by=["key"], order_by=["id"])
+    with settings(spark, KEEP_PARTITIONS):
+        summed = with_sum_before(skewed(spark), "sum", F.col("id"), group_by=["key"], order_by=["id"])
     assert largest_task_share(summed) < 0.2
     expected = [(n, sum(range(n - n % 4 + 1 if n % 2 else 0, n, 2))) for n in range(N_ROWS)]
     assert_same_rows(summed.select("id", "sum"), expected)
