@@ -26,6 +26,12 @@ def kitchen_metros(kitchens: DataFrame, metros: DataFrame) -> DataFrame:
     return kitchens.select(F.col("b_name").alias("slug"), "metro_id").join(metros, "metro_id")
 
 
+def kitchen_zones(kitchens: DataFrame, metros: DataFrame) -> DataFrame:
+    """slug and time_zone of each kitchen whose metro area has a zone that exists."""
+    zone = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), F.col("time_zone"))
+    return kitchen_metros(kitchens, metros.where(zone.isNotNull())).select("slug", "time_zone")
+
+
 def weekly_open_spans(schedules: DataFrame) -> DataFrame:
     """Merge the windows of each ``current_schedules`` row into maximal runs, which stop at the week's end."""
     with_edges = with_computed(schedules, "edges", spans.open_edges("schedule"))
@@ -192,8 +198,6 @@ def open_at_instants(
     Hours are read in the local time of the kitchen's metro area; listings without a known zone are left out. A feed
     that had not answered yet gives null.
     """
-    zone = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), F.col("time_zone"))
-    zoned_metros = metros.where(zone.isNotNull())
     wall_clock = F.convert_timezone(F.lit("UTC"), F.col("time_zone"), _utc_wall_clock(F.col("instant")))
     local_minute = F.weekday(wall_clock) * MINUTES_PER_DAY + F.hour(wall_clock) * 60 + F.minute(wall_clock)
     return (
@@ -201,7 +205,7 @@ def open_at_instants(
         .where(F.col("fetched_at") <= F.col("instant"))
         .groupBy("instant", *LISTING)
         .agg(*last_of_each_feed())
-        .join(kitchen_metros(kitchens, zoned_metros), "slug")
+        .join(kitchen_zones(kitchens, metros), "slug")
         .withColumn("local_minute", local_minute)
         .select(
             "instant",

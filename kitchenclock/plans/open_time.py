@@ -5,13 +5,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitchenclock.operators import open_time
+from kitchenclock.operators import accuracy, calendar, open_time
 from kitchenclock.operators.fetches import current_pairs, current_schedules, fetched_schedules
 from kitchenclock.sources.inputs import read_feeds, read_table
 
 # The first lies in the night in which North American clocks go forward, the second on a Friday evening there.
 DEFAULT_INSTANTS = (datetime(2024, 3, 10, 7, 30, tzinfo=UTC), datetime(2024, 3, 30, 2, 0, tzinfo=UTC))
 
+DEFAULT_CALENDAR_END = datetime(2024, 4, 8, tzinfo=UTC)
+
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_pairs(*read_feeds(spark, data_dir))
@@ -65,3 +67,14 @@ def open_at_instant(spark: SparkSession, data_dir: str, instants: Sequence[datet
 def kitchen_peak_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each kitchen must be staffed per week, and how many of its brands are open at once."""
     return open_time.kitchen_peak_brands(_pairs(spark, data_dir))
+
+
+def opening_calendar(spark: SparkSession, data_dir: str, until: datetime = DEFAULT_CALENDAR_END) -> DataFrame:
+    """The changing weekly hours as dated open periods in UTC, for joining orders or outages to."""
+    return calendar.opening_calendar(fetched_schedules(*read_feeds(spark, data_dir)), *_places(spark, data_dir), until)
+
+
+def published_hours_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many weekly minutes each fetch departs from the hours that the kitchen confirmed for that time."""
+    schedules = fetched_schedules(*read_feeds(spark, data_dir))
+    return accuracy.published_hours_accuracy(schedules, read_table(spark, data_dir, "confirmed_hours"))

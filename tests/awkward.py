@@ -117,6 +117,18 @@ class Generator:
         names = (*self.names(), *self.names())
         return number, *names, self.random.choice([True, *[False] * 8, None]), self.spoil(at(number * 15), [None], 0.1)
 
+    def confirmation(self, number: int) -> tuple:
+        def clock(text: str) -> str | None:
+            return self.spoil(text, [None, "24:00", "9:30:00", "09:30:59", "closed"], 0.1)
+
+        hours = [
+            self.spoil((self.spoil(WEEKDAYS[day].title(), [None, "MON"]), clock(start), clock(end)), [None])
+            for days, start, end in self.random.choice(self.weeks)
+            for day in days
+        ]
+        valid_from, valid_to = map(at, self.random.choices(HOURS, k=2))
+        return number, *self.names(), valid_from, self.spoil(valid_to, [None], 0.3), self.spoil(hours, [None], 0.1)
+
     def tables(self) -> dict[str, list[tuple]]:
         lines = [self.line() for _ in range(200)]
         lines += self.random.choices(lines, k=60)
@@ -132,6 +144,7 @@ class Generator:
             "metros": METROS,
             "slug_renames": [(number, *pair, at(-number % 2)) for number, pair in enumerate(renames)] * 2,
             "match_reviews": [self.review(number) for number in range(40)],
+            "confirmed_hours": [self.confirmation(number) for number in range(120)] * 2,
         }
 
 

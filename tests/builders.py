@@ -33,6 +33,12 @@ TABLES = {
         "same_store": pa.bool_(),
         "reviewed_at": INSTANT,
     },
+    "confirmed_hours": {
+        "confirmation_id": NUMBER,
+        **dict.fromkeys(("b_name", "vb_name"), TEXT),
+        **dict.fromkeys(("valid_from", "valid_to"), INSTANT),
+        "hours": pa.list_(pa.struct(dict.fromkeys(("day", "open_time", "close_time"), TEXT))),
+    },
 }
 
 

@@ -17,6 +17,8 @@ ALONG_TIMELINES = (
     "mismatch_episodes",
     "change_propagation_lag",
     "flapping_listings",
+    "opening_calendar",
+    "published_hours_accuracy",
 )
 
 
