@@ -61,8 +61,8 @@ def find_copies(
     rows = summarize(docs, **_digests())
     identifier = F.col("doc_id").isNull().alias("lacks_id"), F.zeroifnull(ranked("doc_id")).alias("rank"), "row"
     groups = materialize(merge_tree(rows.select(*TEXT_FIELDS, *identifier, F.lit(1).alias("copies")), fan_in))
-    if compare_texts:
-        _compare_texts(docs, groups)
+    if compare_texts and (clash := colliding_digests(docs, groups).first()):
+        raise DigestCollisionError(f"different texts have the SHA-256 {clash.digest.hex()}")
 
     text = F.struct(*TEXT_FIELDS).alias("text")
     keepers = groups.select(text, F.when(~F.col("lacks_id"), ranked("rank")).alias("keep_id"), "keep_row", "copies")
@@ -106,6 +106,19 @@ def merge_tree(entries: DataFrame, fan_in: int) -> DataFrame:
     return runs.groupBy("part").applyInArrow(_merge_at_root, ENTRY_SCHEMA)
 
 
+def colliding_digests(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The TEXT_FIELDS of the groups that hold different texts, found by comparing all their bytes.
+
+    Each task passes on a text once, however often it reads it. Texts are shuffled by their 64-bit hash alone, so the
+    join with the groups needs no second shuffle. A set has more than one text only where that hash collides.
+    """
+    hashed = docs.select(F.xxhash64(whole_text()).alias("text_hash"), whole_text().alias("text"))
+    by_hash = hashed.groupBy("text_hash").agg(F.collect_set("text").alias("texts"))
+    grouped = by_hash.join(groups.select("text_hash"), "text_hash", "left_semi")
+    texts = grouped.select("text_hash", F.explode("texts").alias("text")).withColumns(_digests())
+    return texts.groupBy(*TEXT_FIELDS).count().where("count > 1").drop("count")
+
+
 def _keep_smallest(entries: Iterable[tuple]) -> Iterator[tuple]:
     """Of sorted entries the first of each text, which has the smallest identifier, with the copies of all."""
     for _, same_text in groupby(entries, lambda entry: entry[: len(TEXT_FIELDS)]):
@@ -133,11 +146,3 @@ def _merge_at_root(received: pa.Table) -> pa.Table:
 
 def _digests() -> dict[str, Column]:
     return {"digest": F.unhex(F.sha2(whole_text(), 256)), "n_bytes": F.octet_length(whole_text()).cast("long")}
-
-
-def _compare_texts(docs: DataFrame, groups: DataFrame) -> None:
-    """Raise if a group holds two different texts. Each task passes on a text once, however often it reads it."""
-    texts = docs.select(F.xxhash64(whole_text()).alias("text_hash"), whole_text().alias("text")).distinct()
-    grouped = texts.join(groups.select("text_hash"), "text_hash", "left_semi").withColumns(_digests())
-    if clash := grouped.groupBy(*TEXT_FIELDS).count().where("count > 1").first():
-        raise DigestCollisionError(f"different texts have the SHA-256 {clash.digest.hex()}")

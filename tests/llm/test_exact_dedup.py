@@ -1,5 +1,6 @@
 """The tree merge against grouping by text. The digest collisions are made up for the test."""
 
+import re
 from collections import defaultdict
 from hashlib import sha256
 from random import Random
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kitchenclock.llm import exact_dedup
-from kitchenclock.llm.exact_dedup import DigestCollisionError, find_copies, merge_tree
+from kitchenclock.llm.exact_dedup import DigestCollisionError, colliding_digests, find_copies, merge_tree
 from tests.comparing import KEEP_PARTITIONS, assert_same_rows, settings
 from tests.llm.corpus import ODD_ROWS, documents, largest_task_share, numbered
 
@@ -40,6 +41,20 @@ def test_the_last_round_is_shared_by_many_tasks(spark):
         assert largest_task_share(merge_tree(spark.range(9000).selectExpr(*fields), fan_in=8)) < 0.2
 
 
+def test_texts_are_shuffled_once_even_if_the_groups_are_too_many_to_broadcast(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        clashes = colliding_digests(numbered(spark, ["ab", "cd", "ab"]), spark.range(3).toDF("text_hash"))
+        plan = clashes._jdf.queryExecution().executedPlan().toString()
+    from_join_to_texts = re.search(r"LeftSemi.*?Scan", plan, re.DOTALL)[0]
+    assert from_join_to_texts.count("Exchange") == 1
+
+
+def test_a_collision_of_the_short_hash_alone_is_harmless(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup.F, "xxhash64", lambda *_: F.lit(0).cast("long"))
+    found = find_copies(numbered(spark, ["ab", "cd", "ab"]))
+    assert_same_rows(found.select("doc_id", "keep_id"), [(0, 0), (1, 1), (2, 0)])
+
+
 def test_colliding_digests_never_cost_a_document(spark, monkeypatch):
     docs = numbered(spark, ["ab", "cd", "ab"])
     monkeypatch.setattr(exact_dedup.F, "sha2", lambda *_: F.lit("0" * 64))
