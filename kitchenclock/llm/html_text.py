@@ -26,6 +26,10 @@ FURNITURE_NAMES = ADVERT_NAMES | set(
     related replies reply share sharing sidebar signup social subscribe toolbar topbar widget""".split()
 )
 
+# Sites also give these to an element around the whole page, which then holds over this share of the plain text.
+LAYOUT_MARKS = frozenset({"form", "sidebar"})
+WHOLE_PAGE_SHARE = 0.9
+
 # A Gaussian with a standard deviation of one line.
 KERNEL_RADIUS = 3
 KERNEL = np.exp(-0.5 * np.arange(-KERNEL_RADIUS, KERNEL_RADIUS + 1) ** 2)
@@ -98,21 +102,31 @@ def content_regions(ratios: np.ndarray) -> np.ndarray:
 def _furniture(lines: Sequence[Line], blocks: Sequence[Block]) -> set[Block]:
     """The blocks that their tag or name, or that of a block around them, marks as no part of the article.
 
-    Exempt are a wrapper that holds the title and most of the page's text, and the headings in an article's header.
+    Exempt are the wrappers around the article, and the headings in its header.
     """
     chars = _totals(blocks, ((line.block, len(line.text)) for line in lines))
-    titles = _totals(blocks, ((block, 1) for block in blocks if block.tag in ("h1", "main")))
+    plain = _totals(blocks, ((line.block, _plain_chars(line)) for line in lines))
+    with_main, with_title, with_story = (_around(tags, blocks) for tags in ({"main"}, {"h1"}, {"article", "h2"}))
+
+    def wraps_article(block: Block, marks: frozenset[str]) -> bool:
+        if block.tag in FURNITURE_TAGS and block.tag not in LAYOUT_MARKS:
+            return False
+        if block in with_main or block in with_title and 2 * chars[block] > chars[blocks[0]]:
+            return True
+        return marks <= LAYOUT_MARKS and block in with_story and plain[block] > WHOLE_PAGE_SHARE * plain[blocks[0]]
+
     furniture, article_headers = set(), set()
     for block in blocks[1:]:
         marks = block.names & FURNITURE_NAMES | {block.tag} & FURNITURE_TAGS
         if block.parent in furniture:
             if not (block.tag in HEADINGS and block.parent in article_headers):
                 furniture.add(block)
+            if not marks and block.parent in article_headers:
+                article_headers.add(block)
         elif marks and block.tag not in ("html", "body", "main", "h1"):
-            may_wrap = block.tag == "form" or block.tag not in FURNITURE_TAGS
-            if not (may_wrap and titles[block] and 2 * chars[block] > chars[blocks[0]]):
+            if not wraps_article(block, marks):
                 furniture.add(block)
-            if marks == {"header"} and block.parent.tag == "article":
+            if marks == {"header"} and block.parent.tag in ("article", "main"):
                 article_headers.add(block)
     return furniture
 
@@ -202,6 +216,15 @@ def _totals(blocks: Sequence[Block], amounts: Iterable[tuple[Block, int]]) -> di
     return totals
 
 
+def _around(tags: set[str], blocks: Sequence[Block]) -> set[Block]:
+    """The blocks that have one of the tags or hold a block that has."""
+    around = set()
+    for block in reversed(blocks[1:]):
+        if block.tag in tags or block in around:
+            around.update((block, block.parent))
+    return around
+
+
 def _within(outer: set[Block], blocks: Sequence[Block]) -> set[Block]:
     within = set(outer)
     for block in blocks:

@@ -42,6 +42,22 @@ PAGES = {
     "table layout": (f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td>Buy now<tr><td>Imprint</table>", STORY_LINES),
     "flat": (f"<body><ul>{LINKS}</ul>{STORY}<ul>{LINKS}</ul><div>Imprint</div>", STORY_LINES),
     "wrapped": (f'<form><div class="sidebar-left"><nav>{LINKS}</nav><div>{STORY}</div></div></form>', STORY_LINES),
+    "form around a page without h1": (f"<form><nav>{LINKS}</nav><div><h2>T</h2><p>{A}<p>{B}</div></form>", ["T", A, B]),
+    "wrapper below the title": (
+        f'<h1>Title</h1><div class="content-sidebar-wrap"><article><p>{A}<p>{B}</article><aside>Buy</aside></div>',
+        ["Title", A, B],
+    ),
+    "wrapper shorter than the comments": (
+        f'<div class="sidebar-right"><main>{STORY}</main></div><div id="comments"><p>{prose(5, 900)}</div>',
+        STORY_LINES,
+    ),
+    "comments open": (f'<article class="post comments-open"><h2>T</h2><p>{A}<p>{B}</article>', ["T", A, B]),
+    "long sidebar": (f'<div><p>{A}</div><div class="sidebar"><h2>About</h2><p>{B}</div>', [A]),
+    "title deep in the header": (
+        f"<article><header><hgroup><h1>Title</h1><p>By Kim</hgroup><nav><h2>Go</h2></nav></header><p>{A}</article>",
+        ["Title", A],
+    ),
+    "header of main": (f"<header><h1>Site</h1></header><main><header><h1>T</h1></header><p>{A}</main>", ["T", A]),
     "sections": (
         f"<div><section><h2>One</h2><p>{OTHER}</section><section><h2>Two</h2><p>{B}<ul><li>x<li>y</ul></section></div>",
         ["One", OTHER, "Two", B, "x", "y"],
