@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitchenclock.functions import spans
+from kitchenclock.functions.clock import MINUTES_PER_WEEK
 from kitchenclock.functions.evaluation import with_computed
-from kitchenclock.operators.fetches import FEED_LISTING
+from kitchenclock.operators.fetches import FEED_LISTING, LISTING
 from kitchenclock.operators.history import FETCH_ORDER
 from kitchenclock.operators.open_time import kitchen_zones
 from kitchenclock.operators.timeline import Running, Timeline
@@ -21,6 +22,9 @@ DAY = 24 * 60 * MINUTE
 WEEK = 7 * DAY
 FIRST_MONDAY = 4 * DAY
 
+# Sorting is quickest if the first key tells most rows apart.
+LISTING_FEED = (*LISTING, "feed")
+
 
 def opening_calendar(schedules: DataFrame, kitchens: DataFrame, metros: DataFrame, until: datetime) -> DataFrame:
     """The maximal periods [opens_at, closes_at) before ``until`` in which a feed showed a listing as open.
@@ -29,64 +33,95 @@ def opening_calendar(schedules: DataFrame, kitchens: DataFrame, metros: DataFram
     minutes that daylight saving skips never occur, and repeated ones count twice. Periods go on across midnight, the
     week's end and changes of schedule. A listing is closed before its first fetch, and left out without a known zone.
 
-    Periods stay in the slice of the fetch that they come from, so merging them needs no further shuffle.
+    Only fetches are sorted, cut in two where the clocks change. Each learns whether the listing was open just before it
+    and when it is next closed after it, and then gives the periods that begin in its time. So periods are never held in
+    memory, however long the calendar is.
     """
     if until.tzinfo is None:
         raise ValueError("the calendar's end needs a time zone")
-    opens, closes = F.col("opens"), F.col("closes")
+    end = F.unix_micros(F.lit(until))
     fetches = schedules.distinct().join(kitchen_zones(kitchens, metros), "slug")
-    periods = (
+    stretches = (
         Timeline.of(fetches)
-        .scan(FEED_LISTING, FETCH_ORDER, replaced_at=Running("min", F.col("fetched_at"), "after"))
-        .transform(lambda rows: _open_pieces(_steady_stretches(rows, until)))
+        .scan(LISTING_FEED, FETCH_ORDER, replaced_at=Running("min", F.col("fetched_at"), "after"))
+        .transform(lambda rows: _with_ends(_steady_stretches(rows, end)))
         .scan(
-            FEED_LISTING,
-            ["opens"],
-            previous_close=Running("max", closes, "before"),
-            last_close=Running("max", closes, "after"),
+            LISTING_FEED,
+            ["start"],
+            next_closed=Running("min", F.col("first_closed"), "after"),
+            was_open_until=Running("max", F.col("open_until"), "before"),
         )
-        .transform(lambda pieces: pieces.where(~opens.eqNullSafe(F.col("previous_close"))))
-        .scan(FEED_LISTING, ["opens"], close_before_next=Running("min", F.col("previous_close"), "after"))
     )
-    return periods.rows().select(
+    return _periods(stretches.rows(), end)
+
+
+def _steady_stretches(fetches: DataFrame, end: Column) -> DataFrame:
+    """Cut the time for which each fetch holds into stretches [start, stop) with one UTC offset.
+
+    A listing's stretches follow each other without gaps. ``week_start`` is Monday 00:00 by the stretch's clock.
+    """
+    valid = {"valid_from": F.unix_micros("fetched_at"), "valid_to": F.least(F.unix_micros("replaced_at"), end)}
+    valid_from, valid_to, start = F.col("valid_from"), F.col("valid_to"), F.col("start")
+    holding = fetches.withColumns(valid).where(valid_from < valid_to)
+    holding = with_computed(holding, "edges", spans.open_edges("schedule"))
+    holding = with_computed(holding, "changes", _clock_changes(valid_from, valid_to))
+    starts, stops = F.array_prepend("changes", valid_from), F.array_append("changes", valid_to)
+    return holding.select("*", F.inline(F.arrays_zip(starts, stops)).alias("start", "stop")).select(
+        "slice",
         *FEED_LISTING,
-        F.timestamp_micros(opens).alias("opens_at"),
-        F.timestamp_micros(F.coalesce("close_before_next", "last_close", closes)).alias("closes_at"),
+        "start",
+        "stop",
+        (start - F.pmod(start + _utc_offset(start) - FIRST_MONDAY, WEEK)).alias("week_start"),
+        _joined_over_sunday_night(F.col("edges")).alias("edges"),
     )
 
 
-def _steady_stretches(fetches: DataFrame, until: datetime) -> DataFrame:
-    """Cut the time for which each fetch holds into stretches [start, stop) of at most a day with one UTC ``offset``."""
-    valid = {"valid_from": F.unix_micros("fetched_at"), "valid_to": F.unix_micros(F.least("replaced_at", F.lit(until)))}
-    holding = fetches.withColumns(valid).where("valid_from < valid_to AND size(schedule) > 0")
-    holding = with_computed(holding, "edges", spans.open_edges("schedule"))
+def _joined_over_sunday_night(edges: Column) -> Column:
+    """Let a run that reaches the week's end take in the one that begins the week, so that no two runs touch."""
+    meet = (F.size(edges) > 2) & (F.array_min(edges) == 0) & (F.array_max(edges) == MINUTES_PER_WEEK)
+    joined = F.array_append(F.slice(edges, 3, F.size(edges) - 3), F.get(edges, 1) + MINUTES_PER_WEEK)
+    return F.when(meet, joined).otherwise(edges)
 
-    midnight, change = F.col("midnight"), F.col("change")
-    midnights = F.sequence(F.col("valid_from") - F.pmod("valid_from", DAY), F.col("valid_to") - 1, F.lit(DAY))
 
-    def stretch(start: Column, stop: Column) -> Column:
-        return F.struct(F.greatest(start, "valid_from").alias("start"), F.least(stop, "valid_to").alias("stop"))
+def _closes_at_times() -> Column:
+    """Whether a stretch's schedule leaves any minute of the week closed."""
+    return F.col("edges") != F.lit([0, MINUTES_PER_WEEK])
 
-    return (
-        holding.select("slice", *FEED_LISTING, "time_zone", *valid, spans.as_spans("edges").alias("spans"))
-        .withColumn("midnight", F.explode(midnights))
-        .withColumn("change", _clock_change(midnight))
-        .select("*", F.inline(F.array(stretch(midnight, change), stretch(change, midnight + DAY))))
-        .where("start < stop")
-        .withColumn("offset", _utc_offset(F.col("start")))
+
+def _with_ends(stretches: DataFrame) -> DataFrame:
+    """Add a stretch's ``first_closed`` instant, if it has one, and its stop as ``open_until``, if it ends open."""
+
+    def open_for(instant: Column) -> Column:
+        def time_left(span: Column) -> Column:
+            opens, closes = (span[edge].cast("long") * MINUTE for edge in ("start_minute", "end_minute"))
+            return closes - opens - F.pmod(instant - F.col("week_start") - opens, WEEK)
+
+        return F.greatest(F.array_max(F.transform("spans", time_left)), F.lit(0))
+
+    start, stop, closed_at = F.col("start"), F.col("stop"), F.col("closed_at")
+    rows = with_computed(stretches, "spans", spans.as_spans("edges"))
+    return with_computed(rows, "closed_at", start + open_for(start)).select(
+        *stretches.columns,
+        F.when(_closes_at_times() & (closed_at < stop), closed_at).alias("first_closed"),
+        F.when(open_for(stop - 1) > 0, stop).alias("open_until"),
     )
 
 
-def _open_pieces(stretches: DataFrame) -> DataFrame:
-    """The parts [opens, closes) of each stretch that its weekly spans cover. A stretch touches two weeks at most."""
-    week_start = F.col("start") - F.pmod(F.col("start") + F.col("offset") - FIRST_MONDAY, WEEK)
-    opens = F.greatest("start", F.col("monday") + F.col("start_minute").cast("long") * MINUTE)
-    closes = F.least("stop", F.col("monday") + F.col("end_minute").cast("long") * MINUTE)
+def _periods(stretches: DataFrame, end: Column) -> DataFrame:
+    """The periods that begin in each stretch. One that reaches its stop lasts until the listing is next closed."""
+    start, stop, monday = F.col("start"), F.col("stop"), F.col("monday")
+    opens = F.greatest(start, monday + F.col("start_minute").cast("long") * MINUTE)
+    span_end = monday + F.col("end_minute").cast("long") * MINUTE
+    begins = F.when(opens == start, ~start.eqNullSafe(F.col("was_open_until"))).otherwise(_closes_at_times())
+    closes = F.when(_closes_at_times() & (span_end < stop), span_end).otherwise(F.coalesce("next_closed", end))
     return (
-        stretches.withColumn("monday", F.explode(F.sequence(week_start, F.col("stop") - 1, F.lit(WEEK))))
+        with_computed(stretches, "spans", spans.as_spans("edges"))
+        .withColumn("monday", F.explode(F.sequence(F.col("week_start") - WEEK, stop - 1, F.lit(WEEK))))
         .select("*", F.inline("spans"))
-        .select("slice", *FEED_LISTING, opens.alias("opens"), closes.alias("closes"))
-        .where("opens < closes")
+        .where((opens < F.least(span_end, stop)) & begins)
+        .select(
+            *FEED_LISTING, F.timestamp_micros(opens).alias("opens_at"), F.timestamp_micros(closes).alias("closes_at")
+        )
     )
 
 
@@ -94,8 +129,15 @@ def _utc_offset(instant: Column) -> Column:
     return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(instant), F.col("time_zone"))) - instant
 
 
+def _clock_changes(start: Column, stop: Column) -> Column:
+    """The instants strictly between two others at which the zone's clocks are reset, one per UTC day at most."""
+    midnights = F.sequence(start - F.pmod(start, DAY), stop - 1, F.lit(DAY))
+    days = F.filter(midnights, lambda midnight: _utc_offset(midnight) != _utc_offset(midnight + DAY))
+    return F.filter(F.transform(days, _clock_change), lambda change: (start < change) & (change < stop))
+
+
 def _clock_change(midnight: Column) -> Column:
-    """The second of a UTC day at which the zone's clocks are reset, found by bisection, or else the day's end."""
+    """The second at which the zone's clocks are reset, found by bisection in a UTC day that ends on another offset."""
     first_offset, day_end = _utc_offset(midnight), midnight + DAY
     halvings = reversed(range((DAY // SECOND).bit_length()))
     steps = F.lit([SECOND << halving for halving in halvings])
@@ -104,5 +146,4 @@ def _clock_change(midnight: Column) -> Column:
         tried = F.least(reached + step, day_end)
         return F.when(_utc_offset(tried) == first_offset, tried).otherwise(reached)
 
-    found = F.aggregate(steps, midnight, advance) + SECOND
-    return F.when(_utc_offset(day_end) == first_offset, day_end).otherwise(found)
+    return F.aggregate(steps, midnight, advance) + SECOND

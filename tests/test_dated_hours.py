@@ -10,7 +10,7 @@ import pytest
 from kitchenclock.functions.clock import WEEKDAYS
 from kitchenclock.plans.open_time import opening_calendar, published_hours_accuracy
 from tests.builders import at, daily, fetch, menu_response, rule_response, write_tables
-from tests.comparing import KEEP_PARTITIONS, assert_same_rows, settings
+from tests.comparing import KEEP_PARTITIONS, assert_matches_sql, assert_same_rows, settings
 
 MINUTE = timedelta(minutes=1)
 
@@ -66,6 +66,20 @@ def test_the_calendar_follows_the_wall_clock_minute_by_minute(spark, tmp_path):
     assert_same_rows(calendar.drop("feed", "brand"), [period for zone in zones for period in periods(zone)])
 
 
+def test_periods_run_on_across_slices_and_changes_of_the_clock(spark, tmp_path):
+    random, zones = Random(7), ("America/New_York", "Europe/London", "Australia/Lord_Howe")
+    always = daily("00:00", "00:00")
+    weeks = [always, always, always[1:], always[:-1], daily("22:00", "02:30"), ["sunday 12:00 12:00"], []]
+    hours = [(zone, random.randrange(1700) / 2) for zone, n in zip(zones, (200, 30, 5), strict=True) for _ in range(n)]
+    fetches = [
+        fetch(number, menu_response(*random.choice(weeks)), zone, hour=hour)
+        for number, (zone, hour) in enumerate(hours)
+    ]
+    data_dir = write_tables(tmp_path, menu_feed=fetches, **places(*zones))
+    with settings(spark, KEEP_PARTITIONS):
+        assert_matches_sql(opening_calendar(spark, data_dir), "opening_calendar", data_dir)
+
+
 def test_the_end_of_the_calendar_must_be_an_instant(spark, empty_dir):
     with pytest.raises(ValueError, match="time zone"):
         opening_calendar(spark, empty_dir, until=datetime(2024, 4, 8))

@@ -112,6 +112,11 @@ def test_a_history_parses_each_response_once(spark):
     assert reads.value == 3500
 
 
+def test_the_calendar_sorts_fetches_but_never_holds_its_periods(spark, sample_dir):
+    after_unnesting, unnesting, _ = plan_of(QUERIES["opening_calendar"](spark, sample_dir)).partition("inline(spans")
+    assert unnesting and not re.search("Sort|Window|Aggregate|Exchange", after_unnesting)
+
+
 def test_the_latest_report_shuffles_each_feed_once_and_then_sorts(spark, sample_dir):
     assert plan_of(QUERIES["latest_mismatch_report"](spark, sample_dir)).count("Exchange") == 3
 
