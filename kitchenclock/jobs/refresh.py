@@ -1,6 +1,7 @@
 """Keeping a stored report up to date at the cost of what is new."""
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ INTAKE_SCHEMA = (
 HOUR = timedelta(hours=1)
 INCREMENT = "increment-"
 
+# The job's working tables are read by whole dates or buckets, so value ranges per column would be gathered in vain.
+NO_STATISTICS = {"parquet.column.statistics.enabled": "false", "parquet.size.statistics.enabled": "false"}
+
 
 class Intake:
     """The feed rows taken in so far, reduced to their windows and counted per feed and hour of loading.
@@ -42,7 +46,9 @@ class Intake:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/intake", INTAKE_SCHEMA, partition_by="load_date")
+        self.table = VersionedTable(
+            spark, f"{folder}/intake", INTAKE_SCHEMA, partition_by="load_date", write_options=NO_STATISTICS
+        )
         self.sizes = VersionedTable(spark, f"{folder}/hour_sizes", "feed string, hour bigint, copies bigint")
 
     def take_in(self, feeds: Feeds) -> None:
@@ -67,14 +73,20 @@ class WindowCounts:
     """How often each window has been published so far, which is all that the report needs to know of the past."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/window_counts", WINDOW_COUNTS_SCHEMA, keys=LISTING)
+        self.table = VersionedTable(
+            spark, f"{folder}/window_counts", WINDOW_COUNTS_SCHEMA, keys=LISTING, write_options=NO_STATISTICS
+        )
 
     def add(self, counts: DataFrame, tag: str) -> None:
         """Add stored or cached windows with their ``copies``, unless the last addition had the same tag."""
+        self.add_lists(_as_lists(counts), tag)
+
+    def add_lists(self, lists: DataFrame, tag: str) -> None:
+        """``add`` for rows with an array of ``windows``. They are shuffled once, and only then unnested and summed."""
         if not self.table.has(tag):
-            counts = with_listing(counts.select(*WINDOW_COLUMNS, "copies"))
-            combined = self.table.read_keys(counts).unionByName(counts)
-            self.table.upsert(with_listing(combined.groupBy(*WINDOW_COLUMNS).agg(F.sum("copies").alias("copies"))), tag)
+            lists = lists.where(F.size("windows") > 0).select("feed", *NAMES, "windows", "copies")
+            combined = _as_lists(self.table.read_keys(with_listing(lists))).unionByName(lists)
+            self.table.upsert(with_listing(combined), tag, per_bucket=_summed_windows)
 
     def touched_report(self, tag: str) -> DataFrame:
         """The counted report, over everything counted up to this tag, of just the listings that it touched."""
@@ -100,14 +112,18 @@ class IncrementalReport:
         self.intake.take_in(feeds if loaded_before is None else feeds.where(F.col("loaded_at") < F.lit(loaded_before)))
 
         before = self.table.head()
-        touched = self.table.no_rows()
+        written = []
         # An interrupted refresh may have left an earlier increment taken in but not yet reported.
         for number in range(_increments(self.table), _increments(self.intake.table)):
             tag = f"{INCREMENT}{number + 1}"
-            self.counts.add(self.intake.table.read_written(tag).select("*", F.inline("windows")), tag)
-            self.table.upsert(distinct_rows(self.counts.touched_report(tag)).select(*report_listing(), "*"), tag)
-            touched = touched.unionByName(self.table.read_written(tag))
-        return _net_change(self.table.read_keys(touched, as_of=before), self.table.read_keys(touched))
+            self.counts.add_lists(self.intake.table.read_written(tag), tag)
+            report = self.counts.touched_report(tag).select(*report_listing(), "*")
+            self.table.upsert(report, tag, per_bucket=_summed_report)
+            written.append(self.table.read_written(tag))
+        touched = reduce(DataFrame.unionByName, written, self.table.no_rows())
+        # What one write holds is all that its listings have now. Of several, a later one may replace an earlier's rows.
+        after = self.table.read_keys(touched) if len(written) > 1 else touched
+        return _net_change(self.table.read_keys(touched, as_of=before), after)
 
     def read(self, ordered: bool = False) -> DataFrame:
         """The report over all feed rows taken in so far, with its copies written out."""
@@ -118,6 +134,20 @@ def _increments(table: VersionedTable) -> int:
     return int((table.last_tag() or "0").removeprefix(INCREMENT))
 
 
+def _as_lists(counts: DataFrame) -> DataFrame:
+    return counts.select("feed", *NAMES, F.array(F.struct("day", "open_time", "close_time")).alias("windows"), "copies")
+
+
+def _summed_windows(lists: DataFrame) -> DataFrame:
+    # Sorting the lists, which are few, brings equal windows together and leaves the write's own sort little to do.
+    windows = lists.sortWithinPartitions(*LISTING).select("*", F.inline("windows"))
+    return with_listing(windows.groupBy("bucket", *WINDOW_COLUMNS).agg(F.sum("copies").alias("copies")))
+
+
+def _summed_report(counted: DataFrame) -> DataFrame:
+    return distinct_rows(counted, "bucket").select(*report_listing(), "*")
+
+
 def _surplus(present: DataFrame, taken: DataFrame) -> DataFrame:
     """The counted rows that are present more often than they were taken, with the difference as their copies."""
     both = present.unionByName(taken.select(*present.columns).withColumn("copies", -F.col("copies")))

@@ -44,12 +44,14 @@ def join_windows(rule_counts: DataFrame, menu_counts: DataFrame) -> DataFrame:
 
     Slugs must be equal exactly, names and weekdays up to case. Nothing is trimmed and a null matches nothing.
     """
+    # Left in the condition, these would be computed anew for each comparison while the join sorts.
+    keys = {"name_key": F.lower("virtual_restaurant_name"), "day_key": F.lower("day")}
+    rule, menu = rule_counts.withColumns(keys).alias("rule"), menu_counts.withColumns(keys).alias("menu")
     same_store_and_day = [
         F.col("rule_slug") == F.col("menu_slug"),
-        F.lower("rule.virtual_restaurant_name") == F.lower("menu.virtual_restaurant_name"),
-        F.lower("rule.day") == F.lower("menu.day"),
+        *(F.col(f"rule.{key}") == F.col(f"menu.{key}") for key in keys),
     ]
-    return rule_counts.alias("rule").join(menu_counts.alias("menu"), same_store_and_day, "full_outer")
+    return rule.join(menu, same_store_and_day, "full_outer").drop(*keys)
 
 
 def merged_keys() -> list[Column]:
@@ -90,9 +92,9 @@ def reconcile_stacked_counts(window_counts: DataFrame, tolerance_minutes: int =
     return reconcile_counts(side("rule"), side("menu"), tolerance_minutes)
 
 
-def distinct_rows(counted: DataFrame) -> DataFrame:
-    """The counted report with each distinct report row exactly once."""
-    return counted.groupBy(*REPORT_COLUMNS).agg(F.sum("copies").alias("copies"))
+def distinct_rows(counted: DataFrame, *keep: str) -> DataFrame:
+    """The counted report with each distinct report row exactly once, and any further columns that follow from it."""
+    return counted.groupBy(*keep, *REPORT_COLUMNS).agg(F.sum("copies").alias("copies"))
 
 
 def report_listing() -> list[Column]:

@@ -12,7 +12,7 @@ readers nor writers have to list the table's history.
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -50,6 +50,7 @@ class Commit(NamedTuple):
 
 
 Parts = Mapping[str, Sequence[Commit]]
+Step = Callable[[DataFrame], DataFrame]
 
 
 class Head(NamedTuple):
@@ -131,11 +132,15 @@ class VersionedTable:
     def append(self, rows: DataFrame, tag: str) -> Commit:
         return self._write(rows, "append", tag, self._merge_crowded_parts())
 
-    def upsert(self, rows: DataFrame, tag: str) -> Commit:
-        """Replace all stored rows of the keys that occur in the given rows. Only the given rows are written."""
+    def upsert(self, rows: DataFrame, tag: str, per_bucket: Step | None = None) -> Commit:
+        """Replace all stored rows of the keys that occur in the given rows. Only the given rows are written.
+
+        ``per_bucket`` turns them into the table's rows once they are dealt to their buckets. It must keep the column
+        ``bucket`` and the keys' values. If it groups by ``bucket`` among others, it needs no shuffle of its own.
+        """
         if not self.keys:
             raise ValueError(f"the table at {self.path} has no keys to upsert by")
-        return self._write(rows, "upsert", tag, self._merge_crowded_parts())
+        return self._write(rows, "upsert", tag, self._merge_crowded_parts(), per_bucket)
 
     def read(self) -> DataFrame:
         """The whole table. Without commits it is empty."""
@@ -208,17 +213,20 @@ class VersionedTable:
             rows = rows if self.keys else rows.hint("rebalance", *filter(None, [self.partition_by]))
             self._write(rows, f"merge{level + 1}", head.commit.tag, head._replace(parts=kept))
 
-    def _write(self, rows: DataFrame, kind: str, tag: str, base: Head) -> Commit:
+    def _write(self, rows: DataFrame, kind: str, tag: str, base: Head, per_bucket: Step | None = None) -> Commit:
         """Record what the commit builds on, and then write it."""
         if not re.fullmatch(r"[A-Za-z0-9_-]+", tag):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-', got {tag!r}")
         commit = Commit(f"{base.number + 1:09d}", kind, tag, uuid.uuid4().hex[:12])
         record = json.dumps([base.parts, base.n_buckets]).encode()
         write_bytes(self.spark, f"{self._records(base.number + 1)}/{commit.name}", record)
-        rows = rows.select(*StructType.fromDDL(self.schema).names)
+        columns = StructType.fromDDL(self.schema).names
         if self.keys:
             rows = rows.withColumn("bucket", self._bucket(base)).repartitionById(base.n_buckets, "bucket")
-            rows = rows.sortWithinPartitions("bucket", *self.keys)
+            rows = per_bucket(rows) if per_bucket else rows
+            rows = rows.select(*columns, "bucket").sortWithinPartitions("bucket", *self.keys)
+        else:
+            rows = rows.select(*columns)
         writer = rows.write.format(self.file_format).options(**self.write_options)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(self.folder(commit), partitionBy=self._part_column)

@@ -3,19 +3,21 @@
 import re
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from kitchenclock import counted_report, hours_mismatch_report, read_feeds
 from kitchenclock.jobs.load_periods import loaded_in
+from kitchenclock.jobs.refresh import IncrementalReport
 from kitchenclock.operators.current import brand_standard_hours
 from kitchenclock.operators.fetches import fetched_schedules, menu_schedules, rule_schedules
 from kitchenclock.operators.history import as_of_comparison, change_propagation_lag
 from kitchenclock.plans.catalog import named_queries
 from kitchenclock.streaming.comparison import FetchPairStream
-from tests.builders import menu_response, rule_response
+from tests.builders import at, feed, fetch, menu_response, rule_response
 from tests.comparing import KEEP_PARTITIONS, rows_of, settings
 
 QUERIES = named_queries()
@@ -121,6 +123,26 @@ def test_the_latest_report_shuffles_each_feed_once_and_then_sorts(spark, sample_
     assert plan_of(QUERIES["latest_mismatch_report"](spark, sample_dir)).count("Exchange") == 3
 
 
+def test_a_refresh_sums_within_buckets_and_looks_up_only_the_old_rows(spark, tmp_path, monkeypatch):
+    shuffles, save = {}, DataFrameWriter.save
+
+    def count_shuffles(writer, path, **options):
+        shuffles[Path(path).parent.name] = plan_of(writer._df).count("Exchange")
+        save(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", count_shuffles)
+    rule_feed = feed(spark, fetch(1, RULE), fetch(2, RULE), fetch(3, RULE, "untouched"))
+    menu_feed = feed(spark, fetch(1, MENU), fetch(10, MENU, name="BRAND"), fetch(11, menu_response(), "untouched"))
+    job = IncrementalReport(spark, str(tmp_path))
+    with settings(spark, AS_ON_A_CLUSTER):
+        job.refresh(rule_feed, menu_feed, loaded_before=at(10))
+        assert (shuffles["window_counts"], shuffles["counted_report"]) == (1, 3)
+        change = job.refresh(rule_feed, menu_feed)
+        assert plan_of(change).count("Join") == 1
+        assert rows_of(change.select("rule_slug", "copies_before", "copies_after")) == [("k", 2, 4)]
+    assert rows_of(job.table.read_written(job.table.last_tag()).select("slug", "copies")) == [("k", 4)]
+
+
 def test_only_counted_skeletons_reach_python(spark, sample_dir):
     below_python = plan_of(QUERIES["payload_shape_drift"](spark, sample_dir)).partition("ArrowEvalPython")[2]
     assert re.match(r".*\n.*HashAggregate\(keys=\[feed#\d+, skeleton#", below_python)
